@@ -1,6 +1,7 @@
 """The five exception reports: their layouts and the steps that finish them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tieout.functions.amounts import MONEY, QUANTITY, notional
 from tieout.operators.compare import HOLDER_DAY, INSTRUMENT_DAY
@@ -77,6 +78,12 @@ def shape_report(rows: DataFrame, report: str) -> DataFrame:
     return rows.selectExpr(*REPORT_LAYOUTS[report])
 
 
+def order_report(report: DataFrame) -> DataFrame:
+    """Sort by date and code. The other columns break ties, so the order is always the same."""
+    leading = ["as_of_date", "instrument_code"]
+    return report.orderBy(*map(F.asc_nulls_last, dict.fromkeys(leading + report.columns)))
+
+
 def fund_breaks(
     breaks: DataFrame, holders: DataFrame, instruments: DataFrame, rules: Rules
 ) -> DataFrame:

@@ -1,6 +1,11 @@
 """Models learnt from the books and the breaks."""
 
-
+from tieout.plans.models.anomalies import score_position_anomalies
+from tieout.plans.models.instrument_types import classify_instrument_type
+from tieout.plans.models.persistence import predict_break_persistence
 
 __all__ = [
+    "classify_instrument_type",
+    "predict_break_persistence",
+    "score_position_anomalies",
 ]

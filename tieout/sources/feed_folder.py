@@ -51,13 +51,18 @@ def list_feed_files(
 
 
 def scan_dated_feed(
-    spark: SparkSession, folder: str, feed: Feed, participant: str, as_of: date
+    spark: SparkSession,
+    folder: str,
+    feed: Feed,
+    dates: Sequence[date] | None = None,
+    participants: Sequence[str] | None = None,
+    encoding: str = LATIN_1,
 ) -> DataFrame:
-    """The lines of one participant's file for one day. A missing file is an error."""
-    files = list_feed_files(spark, folder, feed, [as_of], [participant])
-    if not files:
-        raise MissingFeedError(f"no {feed.name} file of participant {participant} for {as_of}")
-    return read_lines(spark, files)
+    """The lines of a feed's files, chosen by name. A requested date without a file is an error."""
+    files = list_feed_files(spark, folder, feed, dates, participants)
+    if absent := set(dates or ()) - {file.as_of_date for file in files}:
+        raise MissingFeedError(f"no {feed.name} file for {min(absent)} in {folder}")
+    return read_lines(spark, files, encoding)
 
 
 def read_lines(spark: SparkSession, files: Sequence[FeedFile], encoding: str = LATIN_1) -> DataFrame:
@@ -91,8 +96,8 @@ class FeedFolders:
     def read(self, table: str, dates: Sequence[date] | None = None) -> DataFrame:
         for feed in FEEDS:
             if feed.table == table:
-                files = list_feed_files(self.spark, f"{self.path}/{feed.name}", feed, dates)
-                return read_lines(self.spark, files, self.encoding)
+                folder = f"{self.path}/{feed.name}"
+                return scan_dated_feed(self.spark, folder, feed, dates, encoding=self.encoding)
         return self.books.read(table, dates)
 
     def check(self, table: str) -> None:
