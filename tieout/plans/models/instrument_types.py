@@ -64,7 +64,7 @@ def classify_instrument_type(spark: SparkSession, data_dir: str) -> DataFrame:
     training = securities.where("known_type IS NOT NULL AND NOT held_out")
     if training.isEmpty():
         predicted = securities.selectExpr(
-            "*", "string(NULL) AS predicted_type", "double(NULL) AS confidence"
+            "*", "string(NULL) AS predicted_type", "0D AS confidence"
         )
     else:
         scored = fit_type_model(training).transform(securities)
