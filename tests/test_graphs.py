@@ -37,7 +37,7 @@ def clusters(links):
 
 def computed(spark, links, **options):
     table = frame(spark, links, member="int", value="int")
-    groups = connected_groups(table, "member", "value")
+    groups = connected_groups(table, "member", "value", **options)
     hops = hops_to_group_id(table, groups, "member", "value", **options)
     return bag(hops.select("member", "group_id", "group_members", "hops"))
 
@@ -49,6 +49,17 @@ def test_a_long_chain_and_a_hub(spark):
     assert computed(spark, links) == clusters(links)
 
 
+def test_contraction_alone_joins_a_chain_within_each_scope(spark):
+    chain = random.Random(0).sample(range(300), 300)
+    links = [("whole", member, place + side) for place, member in enumerate(chain) for side in (0, 1)]
+    links += [("cut", member, value) for _, member, value in links if value != 100]
+    table = frame(spark, links, scope="string", member="int", value="int")
+    groups = connected_groups(table, "member", "value", ["scope"], links_per_shard=0)
+    found = search(((scope, member), (scope, value)) for scope, member, value in links)
+    expected = [(*member, root[1]) for member, (root, _) in found.items()]
+    assert bag(groups.select("scope", "member", "group_id")) == bag(expected)
+
+
 def test_groups_larger_than_a_shard(spark):
     rng = random.Random(1)
     links = [(rng.randrange(60), rng.randrange(40)) for _ in range(110)]

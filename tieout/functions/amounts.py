@@ -3,18 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tieout.functions.text import strip
+from tieout.functions.text import matches_when_trimmed
 
 QUANTITY = "decimal(28,8)"
 MONEY = "decimal(38,6)"
 
 # The custodian's number format: empty, or up to 15 digits and 8 decimals, ungrouped.
-QUANTITY_FORMAT = r"\A(-?[0-9]{1,15}([,.][0-9]{1,8})?)?\z"
+QUANTITY_FORMAT = "(?:-?[0-9]{1,15}(?:[,.][0-9]{1,8})?)?"
 
 
 def is_readable_quantity(text: Column | str) -> Column:
     """Whether a feed field is blank or a number in the custodian's format."""
-    return strip(text).rlike(QUANTITY_FORMAT)
+    return matches_when_trimmed(text, QUANTITY_FORMAT)
 
 
 def parse_decimal_comma(text: Column | str) -> Column:
@@ -23,7 +23,7 @@ def parse_decimal_comma(text: Column | str) -> Column:
     It never raises, because the optimizer may evaluate it ahead of the filter that sets
     unreadable lines aside.
     """
-    return F.replace(strip(text), F.lit(","), F.lit(".")).try_cast(QUANTITY)
+    return F.replace(text, F.lit(","), F.lit(".")).try_cast(QUANTITY)
 
 
 def or_zero(amount: Column | str) -> Column:

@@ -3,10 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tieout.functions.text import strip
+from tieout.functions.text import matches_when_trimmed, strip
 
 MONDAY, FRIDAY = 0, 4
-EIGHT_DIGIT_DATE = r"\A(?!0000)[0-9]{8}\z"
+EIGHT_DIGIT_DATE = "(?!0000)[0-9]{8}"
 
 
 def is_weekday(day: Column | str) -> Column:
@@ -48,13 +48,13 @@ def date_stamp(day: Column | str, short: bool = False) -> Column:
 def format_compact_date(stamp: Column, separator: str = "-") -> Column:
     """Separate the year, month and day of a ``yyyyMMdd`` stamp."""
     gap = F.lit(separator)
-    return F.concat(stamp.substr(1, 4), gap, stamp.substr(5, 2), gap, stamp.substr(7, 2))
+    return F.overlay(F.overlay(stamp, gap, 7, 0), gap, 5, 0)
 
 
 def parse_compact_date(text: Column | str) -> Column:
     """The date of a ``yyyyMMdd`` field; null for anything else, impossible dates included."""
-    stamp = strip(text)
-    return F.when(stamp.rlike(EIGHT_DIGIT_DATE), format_compact_date(stamp).try_cast("date"))
+    day = format_compact_date(strip(text)).try_cast("date")
+    return F.when(matches_when_trimmed(text, EIGHT_DIGIT_DATE), day)
 
 
 def maturity_verdict(custody: Column | str, book: Column | str) -> Column:

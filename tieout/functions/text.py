@@ -29,6 +29,12 @@ def has_content(text: Column | str) -> Column:
     return F.ltrim(text, F.lit(WHITESPACE)) != ""
 
 
+def matches_when_trimmed(text: Column | str, pattern: str) -> Column:
+    """Whether the whole text, outer whitespace aside, matches a regular expression."""
+    padding = f"[{WHITESPACE}]*+"
+    return F.regexp_like(text, F.lit(rf"\A{padding}(?:{pattern}){padding}\z"))
+
+
 def clean_code(code: Column | str, drop_hash: bool = False) -> Column:
     """A trimmed instrument code, optionally without the ``#`` marks that operators type in."""
     return trimmed(F.replace(code, F.lit(OPERATOR_MARK)) if drop_hash else code)

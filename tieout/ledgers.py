@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators import book, custody, holders, instruments
 from tieout.operators.calendar import Calendar
-from tieout.operators.compare import (
-    INSTRUMENT_DAY,
-    POSITION_DAY,
-    breaks_only,
-    flag_one_sided,
-    reconcile,
-)
+from tieout.operators.compare import POSITION_DAY, breaks_only, reconcile
 from tieout.operators.joins import lookup_table
 from tieout.operators.rows import union_all
 from tieout.rules import Rules
@@ -211,8 +205,8 @@ class Ledgers:
 
     @cached_property
     def by_instrument(self) -> DataFrame:
-        """Custody against books per date and instrument."""
-        return flag_one_sided(reconcile(self.account_positions, self.book_side, INSTRUMENT_DAY))
+        """Custody against books per date and instrument, with each side's terms."""
+        return instruments.compare_instruments(self.account_positions, self.book_side)
 
     @cached_property
     def by_fund(self) -> DataFrame:
@@ -236,18 +230,33 @@ class Ledgers:
     @cached_property
     def instrument_dimension(self) -> DataFrame:
         """Each instrument's daily terms on both sides."""
-        return instruments.instrument_dimension(
-            self.account_positions, self.book_side, self.securities
+        return instruments.attach_short_name(self.by_instrument, self.securities).select(
+            "as_of_date",
+            "instrument_code",
+            "custody_type",
+            "custody_issue_date",
+            "custody_maturity_date",
+            "short_name",
+            "book_maturity_date",
         )
 
+    @cached_property
+    def custody_names(self) -> DataFrame:
+        """Each day's tax ids at the custodian, with the name that it uses."""
+        return holders.custody_names(*self._together("holder_positions", "fund_holdings"))
+
+    @cached_property
+    def holding_clients(self) -> DataFrame:
+        """Each day's clients with a position in scope."""
+        return self.book_side.select("as_of_date", "tax_id", "client_id").distinct()
+
     @cached_property
     def holder_pairs(self) -> DataFrame:
         """Each day's tax ids with their clients and custody names, active or not."""
-        calendar = Calendar.of(self.book_side, self.holder_positions, self.fund_holdings)
-        return holders.pair_holders(
-            holders.holder_clients(self.book_side, self.directory, calendar),
-            holders.custody_names(self.holder_positions, self.fund_holdings),
-        )
+        self.stage("holding_clients", "custody_names")
+        calendar = Calendar.of(self.holding_clients, self.custody_names)
+        clients = holders.holder_clients(self.holding_clients, self.directory, calendar)
+        return holders.pair_holders(clients, self.custody_names)
 
     @cached_property
     def holder_dimension(self) -> DataFrame:
@@ -255,11 +264,6 @@ class Ledgers:
         active = holders.keep_active_holders(self.holder_pairs, self.directory)
         return holders.backfill_client_id(active)
 
-    @cached_property
-    def one_sided_instruments(self) -> DataFrame:
-        """The instruments that one side holds and the other lacks."""
-        return self.by_instrument.where("book_only OR custody_only")
-
     @cached_property
     def fund_break_list(self) -> DataFrame:
         """The funds' positions that do not reconcile."""

@@ -6,22 +6,26 @@ never paired with each other, so a value shared by millions costs one row per li
 
 import heapq
 from collections.abc import Sequence
-from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import lookup, lookup_table
+from tieout.operators.joins import lookup
 from tieout.operators.rows import union_all
-from tieout.workspace import checkpointed, measured
+from tieout.workspace import measured, staged
 
+# The most links that one task is asked to hold in memory.
 LINKS_PER_SHARD = 200_000
 
 
 def connected_groups(
-    links: DataFrame, member: str, via: str, within: Sequence[str] = ()
+    links: DataFrame,
+    member: str,
+    via: str,
+    within: Sequence[str] = (),
+    links_per_shard: int = LINKS_PER_SHARD,
 ) -> DataFrame:
     """One row per member with ``group_id``, its group's lowest member, and the group's size.
 
@@ -29,28 +33,23 @@ def connected_groups(
     only inside equal values of ``within``. ``links`` is read several times, so store it first.
 
     The graph is shrunk by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): every
-    node merges into the neighbour with the lowest hash. A constant share of the nodes goes in
-    each step, so the number of steps is logarithmic however long the chains are.
+    node merges into the neighbour with the lowest hash. About half of the nodes go in each step,
+    however long the chains are. Once what is left has been counted to fit in a shard, it is
+    finished in memory, which saves the last dozen steps.
     """
     node = ["node", *within]
-    edges = _star_edges(links, member, via, within)
+    edges = staged(_star_edges(links, member, via, within), "edges")
     merges = []
-    for step in count():
-        edges, remaining = measured(edges, F.count("*"))
-        if not remaining:
-            break
-        merges.append(_choose_parents(edges, node, step))
-        edges = _contract(edges, merges[-1], within)
+    while edges.count() > links_per_shard:
+        merges.append(_choose_parents(edges, node, step=len(merges)))
+        edges = staged(_contract(edges, merges[-1], within), "edges")
+    roots = _finish_in_memory(edges, within)
+    # Composed from the smallest table up, so that each is joined once at its own size.
+    for parents in reversed(merges):
+        roots = _follow(parents, "parent", roots, within)
 
     members = links.groupBy(member, *within).agg(F.count("*").alias("links"))
-    members = members.withColumn("node", F.col(member))
-    if merges:
-        # Composed from the smallest table up, so that each is joined once at its own size.
-        roots = merges.pop()
-        for parents in reversed(merges):
-            roots = _follow(parents, "parent", roots, within)
-        members = _follow(members, "node", roots, within)
-    members = checkpointed(members)
+    members = staged(_follow(members.withColumn("node", F.col(member)), "node", roots, within))
     groups = members.groupBy(*node).agg(
         F.min(member).alias("group_id"),
         F.count("*").alias("group_members"),
@@ -100,7 +99,7 @@ def _choose_parents(edges: DataFrame, node: Sequence[str], step: int) -> DataFra
         return F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("id"))
 
     lowest = F.least(F.min(ranked("neighbour")), ranked("node"))
-    return lookup_table(edges.groupBy(*node).agg(lowest["id"].alias("parent")))
+    return edges.groupBy(*node).agg(lowest["id"].alias("parent"))
 
 
 def _contract(edges: DataFrame, parents: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -110,6 +109,24 @@ def _contract(edges: DataFrame, parents: DataFrame, within: Sequence[str]) -> Da
     return edges.where("node <> neighbour").distinct()
 
 
+def _finish_in_memory(edges: DataFrame, within: Sequence[str]) -> DataFrame:
+    """One ``parent`` for all connected nodes of a graph that is known to be small."""
+
+    def join_trees(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
+        ends, nodes = pd.factorize(pd.concat([shard["node"], shard["neighbour"]]))
+        near, far = np.split(ends, 2)
+        root = np.arange(len(nodes))
+        while (root[near] != root[far]).any():
+            np.minimum.at(root, root[near], root[far])
+            while (root[root] != root).any():
+                root = root[root]
+        scope = dict(zip(within, key, strict=True))
+        return pd.DataFrame({**scope, "node": nodes, "parent": nodes[root]})
+
+    schema = edges.withColumnRenamed("neighbour", "parent").schema
+    return edges.groupBy(*within).applyInPandas(join_trees, schema)
+
+
 def _follow(rows: DataFrame, column: str, parents: DataFrame, within: Sequence[str]) -> DataFrame:
     """Replace the nodes in ``column`` by their parents, where they have one."""
     moves = parents.selectExpr(f"node AS {column}", *within, "parent AS moved_to")
@@ -128,7 +145,7 @@ def _settle(state: DataFrame, member: str, via: str) -> DataFrame:
         if not improved:
             return state
         state = swapped.withColumn("hops", offered).drop("best_hops", "via_hops")
-        state = checkpointed(_walk_shards(state, member, via))
+        state = staged(_walk_shards(state, member, via), "hops")
 
 
 def _walk_shards(state: DataFrame, member: str, via: str) -> DataFrame:

@@ -35,30 +35,22 @@ def client_directory(clients: DataFrame, persons: DataFrame, rules: Rules) -> Da
 
 
 def custody_names(holders: DataFrame, fund_holdings: DataFrame) -> DataFrame:
-    """Each day's first name per tax id: from the holder files, else from the fund registry."""
+    """Each day's first name per tax id: from the holder files, else from the fund registry.
+
+    The null tax id keeps its row, because its dates are business dates too.
+    """
     sightings = union_sources(holders, fund_holdings.withColumnRenamed("fund_name", "holder_name"))
-    return (
-        sightings.where("tax_id IS NOT NULL")
-        .groupBy(*HOLDER_DAY)
-        .agg(first_non_null("holder_name", FILE_ORDER).alias("holder_name"))
-    )
+    first_name = first_non_null("holder_name", FILE_ORDER).alias("holder_name")
+    return sightings.groupBy(*HOLDER_DAY).agg(first_name)
 
 
-def holder_clients(book: DataFrame, directory: DataFrame, calendar: Calendar) -> DataFrame:
+def holder_clients(holding: DataFrame, directory: DataFrame, calendar: Calendar) -> DataFrame:
     """Each day's clients per tax id: those with positions (``in_book``) and all active funds."""
-    holding = book.selectExpr("client_id", *HOLDER_DAY, "true AS in_book", "false AS is_fund")
-    funds = directory.where("is_fund").select(
-        "client_id",
-        "tax_id",
-        F.explode(calendar.as_array()).alias("as_of_date"),
-        F.lit(False).alias("in_book"),
-        "is_fund",
-    )
+    funds = directory.where("is_fund").withColumn("as_of_date", F.explode(calendar.as_array()))
     return (
-        union_all(holding, funds)
-        .where("tax_id IS NOT NULL")
+        union_all(holding.withColumn("in_book", F.lit(True)), funds)
         .groupBy("client_id", *HOLDER_DAY)
-        .agg(F.bool_or("in_book").alias("in_book"), F.bool_or("is_fund").alias("is_fund"))
+        .agg(*((F.count(flag) > 0).alias(flag) for flag in ("in_book", "is_fund")))
     )
 
 

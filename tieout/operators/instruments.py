@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.text import clean_code, short_description, trimmed
-from tieout.operators.compare import INSTRUMENT_DAY
+from tieout.operators.compare import INSTRUMENT_DAY, flag_one_sided, reconcile
 from tieout.operators.joins import lookup
-from tieout.operators.rows import dedupe_first, first_non_null, union_all
+from tieout.operators.rows import dedupe_first, first_non_null
 from tieout.rules import Rules
 
 FILE_ORDER = ("source_rank", "file_name", "line_no")
@@ -62,44 +62,41 @@ def attach_master_type(rows: DataFrame, live: DataFrame) -> DataFrame:
     return lookup(rows, first, ["instrument_code"])
 
 
-def instrument_dimension(custody: DataFrame, book: DataFrame, securities: DataFrame) -> DataFrame:
-    """One row per date and code, with the first known value of each term on either side.
+def compare_instruments(custody: DataFrame, book: DataFrame) -> DataFrame:
+    """Both sides' totals per date and code, with the first known value of each of their terms.
 
-    Custody rows count in file order and book positions in client order. Descriptions can run to
-    kilobytes, so the aggregate picks a security id and only that security's text is fetched.
+    Custody rows count in file order and book positions in client order. Totals and terms come
+    from one aggregation, of which Spark computes only the columns that a query goes on to use.
+    Descriptions can run to kilobytes, so it picks ``described_id`` for `attach_short_name`.
     """
-    custody_terms = custody.select(
-        *INSTRUMENT_DAY, *FILE_ORDER, "instrument_type", "issue_date", "maturity_date"
-    )
     book_terms = book.selectExpr(
         *INSTRUMENT_DAY,
+        "quantity",
         "client_id",
         "security_id",
         "maturity_date AS book_maturity_date",
         "IF(has_description, security_id, NULL) AS described_id",
     )
-    terms = (
-        union_all(custody_terms, book_terms)
-        .where("instrument_code IS NOT NULL")
-        .groupBy(*INSTRUMENT_DAY)
-        .agg(
-            first_non_null("instrument_type", FILE_ORDER).alias("custody_type"),
-            first_non_null("issue_date", FILE_ORDER).alias("custody_issue_date"),
-            first_non_null("maturity_date", FILE_ORDER).alias("custody_maturity_date"),
-            first_non_null("described_id", BOOK_ORDER).alias("security_id"),
-            first_non_null("book_maturity_date", BOOK_ORDER).alias("book_maturity_date"),
-        )
+    compared = reconcile(
+        custody,
+        book_terms,
+        INSTRUMENT_DAY,
+        first_non_null("instrument_type", FILE_ORDER).alias("custody_type"),
+        first_non_null("issue_date", FILE_ORDER).alias("custody_issue_date"),
+        first_non_null("maturity_date", FILE_ORDER).alias("custody_maturity_date"),
+        first_non_null("described_id", BOOK_ORDER).alias("described_id"),
+        first_non_null("book_maturity_date", BOOK_ORDER).alias("book_maturity_date"),
     )
-    names = securities.select("security_id", short_description("description").alias("short_name"))
-    return lookup(terms, names, ["security_id"]).select(
-        "as_of_date",
-        "instrument_code",
-        "custody_type",
-        "custody_issue_date",
-        "custody_maturity_date",
-        "short_name",
-        "book_maturity_date",
+    return flag_one_sided(compared)
+
+
+def attach_short_name(rows: DataFrame, securities: DataFrame) -> DataFrame:
+    """Replace ``described_id`` by that security's shortened description."""
+    names = securities.select(
+        F.col("security_id").alias("described_id"),
+        short_description("description").alias("short_name"),
     )
+    return lookup(rows, names, ["described_id"]).drop("described_id")
 
 
 def enrich_instruments(rows: DataFrame, dimension: DataFrame) -> DataFrame:

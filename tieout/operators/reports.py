@@ -7,9 +7,8 @@ from tieout.functions.amounts import MONEY, QUANTITY, notional
 from tieout.operators.compare import HOLDER_DAY, INSTRUMENT_DAY
 from tieout.operators.custody import exclude_fund_shares, own_account_positions
 from tieout.operators.holders import backfill_holder_name, enrich_holders
-from tieout.operators.instruments import attach_master_type, enrich_instruments
+from tieout.operators.instruments import attach_master_type, attach_short_name, enrich_instruments
 from tieout.operators.joins import flag_listed, keep_listed, lookup
-from tieout.operators.rows import dedupe_first
 from tieout.rules import Rules
 from tieout.sources.schemas import Layout
 
@@ -88,9 +87,8 @@ def fund_breaks(
     breaks: DataFrame, holders: DataFrame, instruments: DataFrame, rules: Rules
 ) -> DataFrame:
     """Label fund breaks. A fund with several clients is shown once, under the lowest."""
-    named = holders.select(*HOLDER_DAY, "client_id", "holder_name")
-    labelled = enrich_holders(breaks, dedupe_first(named, HOLDER_DAY, ["client_id"]))
-    described = enrich_instruments(labelled, instruments)
+    lowest = holders.groupBy(*HOLDER_DAY, "holder_name").agg(F.min("client_id").alias("client_id"))
+    described = enrich_instruments(enrich_holders(breaks, lowest), instruments)
     return shape_report(exclude_fund_shares(described, rules, "custody_type"), "fund_breaks")
 
 
@@ -128,17 +126,15 @@ def keep_held_securities(rows: DataFrame, history: DataFrame) -> DataFrame:
     return keep_listed(rows, history, ["security_id", "as_of_date"])
 
 
-def missing_at_custodian(
-    flagged: DataFrame, instruments: DataFrame, securities: DataFrame, history: DataFrame
-) -> DataFrame:
+def missing_at_custodian(flagged: DataFrame, securities: DataFrame, history: DataFrame) -> DataFrame:
     """Value the flagged book-only codes, once per held security. Don't sum across securities."""
-    priced = attach_unit_price(enrich_instruments(flagged, instruments), securities)
+    priced = attach_unit_price(attach_short_name(flagged, securities), securities)
     return shape_report(keep_held_securities(priced, history), "missing_at_custodian")
 
 
-def missing_in_book(custody_only: DataFrame, instruments: DataFrame, rules: Rules) -> DataFrame:
-    """Describe the custody-only codes in the custodian's terms."""
-    described = enrich_instruments(custody_only, instruments).withColumnsRenamed(
+def missing_in_book(custody_only: DataFrame, rules: Rules) -> DataFrame:
+    """Show the custody-only codes in the custodian's terms."""
+    described = custody_only.withColumnsRenamed(
         {
             "custody_type": "instrument_type",
             "custody_issue_date": "issue_date",

@@ -23,9 +23,8 @@ def instrument_dimension(
 
 def holder_dimension(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per date, each active tax id's clients and the name that the custodian uses for it."""
-    ledgers = Ledgers.open(spark, data_dir, rules)
-    ledgers.stage("book_side", "holder_positions", "fund_holdings")
-    return ledgers.holder_dimension.select("as_of_date", "tax_id", "client_id", "holder_name")
+    holders = Ledgers.open(spark, data_dir, rules).holder_dimension
+    return holders.select("as_of_date", "tax_id", "client_id", "holder_name")
 
 
 def maturity_check(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

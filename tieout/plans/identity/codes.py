@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.text import fold_code
-from tieout.ledgers import Ledgers
 from tieout.operators.joins import lookup
 from tieout.operators.similarity import within_one_edit
+from tieout.plans.comparisons import reconcile_instruments
 from tieout.rules import DEFAULT_RULES, Rules
+from tieout.workspace import checkpointed
 
 
 def miscoded_instrument_pairs(
@@ -17,9 +18,10 @@ def miscoded_instrument_pairs(
 
     Codes are compared by their letters and digits alone, ignoring case. No pair is missed.
     """
-    ledgers = Ledgers.open(spark, data_dir, rules).stage("one_sided_instruments")
+    compared = reconcile_instruments(spark, data_dir, rules)
+    one_sided = checkpointed(compared.where("book_only OR custody_only"))
     book, custody = (
-        ledgers.one_sided_instruments.where(f"{side}_only").select(
+        one_sided.where(f"{side}_only").select(
             "as_of_date",
             F.col("instrument_code").alias(f"{side}_code"),
             fold_code("instrument_code").alias(f"{side}_folded"),

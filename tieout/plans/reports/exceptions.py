@@ -36,18 +36,15 @@ def _own_account_report(ledgers: Ledgers) -> DataFrame:
 
 def _missing_at_custodian(ledgers: Ledgers) -> DataFrame:
     flagged = reports.break_membership_flags(
-        ledgers.one_sided_instruments.where("book_only"),
+        ledgers.by_instrument.where("book_only"),
         ledgers.managed_break_list,
         ledgers.fund_break_list,
     )
-    return reports.missing_at_custodian(
-        flagged, ledgers.instrument_dimension, ledgers.securities, ledgers.history
-    )
+    return reports.missing_at_custodian(flagged, ledgers.securities, ledgers.history)
 
 
 def _missing_in_book(ledgers: Ledgers) -> DataFrame:
-    custody_only = ledgers.one_sided_instruments.where("custody_only")
-    return reports.missing_in_book(custody_only, ledgers.instrument_dimension, ledgers.rules)
+    return reports.missing_in_book(ledgers.by_instrument.where("custody_only"), ledgers.rules)
 
 
 BUILDERS: dict[str, Callable[[Ledgers], DataFrame]] = {
@@ -61,17 +58,14 @@ BUILDERS: dict[str, Callable[[Ledgers], DataFrame]] = {
 
 def all_reports(ledgers: Ledgers) -> dict[str, DataFrame]:
     """The five reports by name, with everything that they share computed once."""
-    ledgers.stage(*HOLDER_INPUTS, "account_positions")
-    ledgers.stage(
-        "instrument_dimension", "holder_dimension", "one_sided_instruments", "fund_break_list"
-    )
-    ledgers.stage("managed_break_list")
+    ledgers.stage(*HOLDER_INPUTS)
+    ledgers.stage("by_instrument", "holder_dimension", "fund_break_list", "managed_differences")
     return {name: build(ledgers) for name, build in BUILDERS.items()}
 
 
 def fund_breaks(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Quantity mismatches per fund and instrument, with fund and instrument details."""
-    return _fund_breaks(Ledgers.open(spark, data_dir, rules).stage(*HOLDER_INPUTS))
+    return _fund_breaks(Ledgers.open(spark, data_dir, rules).stage("book_side", "fund_holdings"))
 
 
 def managed_breaks(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -98,5 +92,4 @@ def missing_at_custodian(
 
 def missing_in_book(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Instruments at the custodian whose book total is absent or zero, fund shares aside."""
-    ledgers = Ledgers.open(spark, data_dir, rules)
-    return _missing_in_book(ledgers.stage("book_side", "account_positions"))
+    return _missing_in_book(Ledgers.open(spark, data_dir, rules))

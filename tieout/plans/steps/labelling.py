@@ -32,7 +32,7 @@ def enrich_instruments(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each instrument difference with the instrument's terms on both sides."""
-    ledgers = Ledgers.open(spark, data_dir, rules).stage("book_side", "account_positions")
+    ledgers = Ledgers.open(spark, data_dir, rules).stage("by_instrument")
     dimension = ledgers.instrument_dimension
     described = instruments.enrich_instruments(breaks_only(ledgers.by_instrument), dimension)
     return described.select(*dimension.columns, "diff")
@@ -115,7 +115,7 @@ def keep_held_securities(
 
 
 def _active_holders(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    ledgers = Ledgers.open(spark, data_dir, rules).stage(*HOLDER_INPUTS)
+    ledgers = Ledgers.open(spark, data_dir, rules)
     return holders.keep_active_holders(ledgers.holder_pairs, ledgers.directory)
 
 

@@ -9,7 +9,6 @@ from tieout.ledgers import Ledgers
 from tieout.operators import book, rows
 from tieout.operators.compare import HOLDER_DAY, INSTRUMENT_DAY, POSITION_DAY, totals
 from tieout.operators.custody import LINE_ORDER, exclude_fund_shares
-from tieout.operators.holders import custody_names
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sources.tables import TableFolder
 
@@ -62,8 +61,7 @@ def totals_by_holder(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
 
 def first_non_null(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The first name that each day's custody files give for each tax id."""
-    ledgers = Ledgers.open(spark, data_dir, rules)
-    return custody_names(ledgers.holder_positions, ledgers.fund_holdings)
+    return Ledgers.open(spark, data_dir, rules).custody_names.where("tax_id IS NOT NULL")
 
 
 def dedupe_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +72,7 @@ def dedupe_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The distinct clients, with their tax ids, that hold a position in scope on each date."""
-    positions = Ledgers.open(spark, data_dir, rules).book_side
-    return positions.select("as_of_date", "tax_id", "client_id").distinct()
+    return Ledgers.open(spark, data_dir, rules).holding_clients
 
 
 def _totals_per_source(keys: Sequence[str], **sources: DataFrame) -> DataFrame:

@@ -47,7 +47,11 @@ def staged(rows: DataFrame, label: str = "stage") -> DataFrame:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage. Cheaper than `staged` if read whole."""
+    """Compute ``rows`` once and cut their lineage. Cheaper than `staged` if they are read whole.
+
+    Loops must use `staged`: a checkpoint inherits its plan's size estimate, which every join
+    multiplies, until merely computing the estimate stalls the planner.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
