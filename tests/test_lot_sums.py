@@ -19,7 +19,9 @@ def computed(spark, groups, **options):
         for quantity, copies in Counter(lots).items()
     ]
     sizes = frame(spark, rows, key="int", target=QUANTITY, quantity=QUANTITY, copies="bigint")
-    return bag(fewest_lots(sizes, ["key"], **options))
+    found = sorted(fewest_lots(sizes, ["key"], **options).collect())
+    assert [row.lot_count for row in found] == [len(lots) for _, lots in groups]
+    return bag((row.key, row.lots_needed, row.largest_lot) for row in found if any(row[2:]))
 
 
 def tried(groups):

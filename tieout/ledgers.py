@@ -36,6 +36,7 @@ class Ledgers:
         self.rules = rules
         self.dates = dates
         self._tables = tables
+        self._staged: set[str] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, rules: Rules) -> "Ledgers":
@@ -57,7 +58,9 @@ class Ledgers:
         return self
 
     def _stage(self, name: str) -> None:
-        setattr(self, name, staged(getattr(self, name), name))
+        if name not in self._staged:
+            setattr(self, name, staged(getattr(self, name), name))
+            self._staged.add(name)
 
     def _together(self, *names: str) -> list[DataFrame]:
         """Plan attributes side by side: some have to find their files' headers first."""

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import QUANTITY
-from tieout.operators.joins import drop_listed, keep_listed, lookup
+from tieout.operators.joins import lookup
 from tieout.operators.rows import union_all
-from tieout.workspace import checkpointed
+from tieout.workspace import checkpointed, staged
 
 SIZES_PER_BUCKET = 1024
 HASH_PRIME = 2_147_483_647
@@ -27,54 +27,68 @@ LARGEST_OF_THREE = f"""
 def fewest_lots(
     sizes: DataFrame, keys: Sequence[str], sizes_per_bucket: int = SIZES_PER_BUCKET
 ) -> DataFrame:
-    """Per key that has an exact choice: ``lots_needed`` and the ``largest_lot`` in such a choice.
+    """Per key: its ``lot_count``, ``lots_needed`` and the ``largest_lot`` in such a choice.
 
-    ``sizes`` has one row per key and distinct positive ``quantity``, with the number of lots of
-    that size in ``copies`` and the key's ``target``. It is read several times, so store it first.
+    The last two are null if no choice adds up. ``sizes`` has one row per key and distinct positive
+    ``quantity``, with the number of lots of that size in ``copies`` and the key's ``target``. It
+    is read several times, so store it first.
     """
-    usable = sizes.where("quantity <= target")
-    simple = checkpointed(_with_two_sizes_at_most(usable, keys))
-    unsolved = drop_listed(usable, simple.where("lots_needed < 3"), keys)
-    choices = union_all(simple, _with_three_sizes(unsolved, keys, sizes_per_bucket))
-    return choices.groupBy(*keys).agg(
-        F.min("lots_needed").alias("lots_needed"),
-        F.expr("max_by(largest_lot, struct(-lots_needed, largest_lot))").alias("largest_lot"),
+    keys = list(keys)
+    fits = F.col("quantity") <= F.col("target")
+    # Choices and sizes are stacked, so that one aggregation gives all that is known of a key.
+    known = staged(
+        union_all(sizes, _with_two_sizes_at_most(sizes.where(fits), keys))
+        .groupBy(*keys)
+        .agg(
+            F.sum("copies").alias("lot_count"),
+            F.expr("min(choice) AS choice"),
+            F.count_if(fits).alias("sizes"),
+            F.bool_or(fits & F.expr("quantity * 3 > target")).alias("within_reach"),
+        )
+    )
+    open_keys = known.where("sizes >= 3 AND within_reach AND ifnull(choice.lots, 3) = 3").select(
+        *keys, F.ceil(F.col("sizes") / sizes_per_bucket).alias("buckets")
+    )
+    triples = _with_three_sizes(lookup(sizes.where(fits), open_keys, keys, "inner"), keys)
+    return known.join(triples, keys, "left").selectExpr(
+        *keys,
+        "lot_count",
+        "least(choice, triple).lots AS lots_needed",
+        "-least(choice, triple).negated_largest AS largest_lot",
     )
 
 
+def _choice(lots: str, largest: str) -> Column:
+    """A choice of lots, built so that the best one is the least."""
+    return F.expr(f"struct({lots} AS lots, -{largest} AS negated_largest)")
+
+
 def _with_two_sizes_at_most(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Take one to three copies of a size, and look the remainder up among the other sizes."""
     attempts = sizes.selectExpr("*", "explode(sequence(1, int(least(copies, 3)))) AS taken")
-    attempts = attempts.selectExpr("*", "target - quantity * CAST(taken AS decimal(1)) AS rest")
-    alone = attempts.where("rest = 0").selectExpr(
-        *keys, "taken AS lots_needed", "quantity AS largest_lot"
+    rest = F.expr("target - quantity * CAST(taken AS decimal(1))").try_cast(QUANTITY)
+    attempts = attempts.withColumn("rest", rest)
+    alone = attempts.where("rest = 0").select(*keys, _choice("taken", "quantity").alias("choice"))
+    completed = (
+        attempts.where("rest > 0 AND (taken = 1 AND rest < quantity OR taken = 2)")
+        .where("rest <> quantity")
+        .join(sizes.withColumnRenamed("quantity", "rest"), [*keys, "rest"], "left_semi")
+        .select(*keys, _choice("taken + 1", "greatest(quantity, rest)").alias("choice"))
     )
-    short = attempts.where("taken < 3 AND rest > 0 AND rest <> quantity")
-    completed = keep_listed(
-        short.withColumn("rest", F.col("rest").try_cast(QUANTITY)),
-        sizes.withColumnRenamed("quantity", "rest"),
-        [*keys, "rest"],
-    ).selectExpr(*keys, "taken + 1 AS lots_needed", "greatest(quantity, rest) AS largest_lot")
     return union_all(alone, completed)
 
 
-def _with_three_sizes(sizes: DataFrame, keys: Sequence[str], sizes_per_bucket: int) -> DataFrame:
-    """Search for three different sizes, in cells of bounded size.
+def _with_three_sizes(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The best ``triple`` of different sizes per key, searched in cells of bounded size.
 
     Nothing much faster than quadratic is known for this search, so a large group is spread out
     with an almost linear hash (Baran, Demaine and Patrascu, 2005): the buckets of two sizes fix
     the bucket of the third to within three neighbours. An ordinary group is a single cell.
     """
-    feasible = (
-        sizes.groupBy(*keys, "target")
-        .agg(F.count("*").alias("sizes"), F.max("quantity").alias("top"))
-        .where("sizes >= 3 AND top * 3 > target")
-        .select(*keys, F.ceil(F.col("sizes") / sizes_per_bucket).alias("buckets"))
-    )
     buckets = checkpointed(
-        lookup(sizes, feasible, keys, "inner")
-        .groupBy(*keys, "target", "buckets", _bucket_of("quantity").alias("bucket"))
-        .agg(F.collect_list("quantity").alias("sizes"))
+        sizes.groupBy(*keys, "target", "buckets", _bucket_of("quantity").alias("bucket")).agg(
+            F.collect_list("quantity").alias("sizes")
+        )
     )
     cells = (
         buckets.withColumn("largest", F.expr("filter(sizes, a -> a * 3 > target)"))
@@ -100,7 +114,7 @@ def _with_three_sizes(sizes: DataFrame, keys: Sequence[str], sizes_per_bucket: i
         .groupBy(*keys)
         .agg(F.max(F.expr(LARGEST_OF_THREE)).alias("largest_lot"))
         .where("largest_lot IS NOT NULL")
-        .withColumn("lots_needed", F.lit(3))
+        .select(*keys, _choice("3", "largest_lot").alias("triple"))
     )
 
 

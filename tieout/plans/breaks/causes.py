@@ -122,16 +122,11 @@ def explain_breaks_by_lots(
         .groupBy(*POSITION_DAY, "target", "quantity")
         .agg(F.count("*").alias("copies"))
     )
-    counts = sizes.groupBy(*POSITION_DAY).agg(F.sum("copies").alias("lot_count"))
-    return (
-        surpluses.join(counts, list(POSITION_DAY), "left")
-        .join(fewest_lots(sizes, POSITION_DAY), list(POSITION_DAY), "left")
-        .selectExpr(
-            "as_of_date",
-            *POSITION,
-            "target AS surplus",
-            "zeroifnull(lot_count) AS lot_count",
-            "lots_needed",
-            "largest_lot",
-        )
+    return surpluses.join(fewest_lots(sizes, POSITION_DAY), list(POSITION_DAY), "left").selectExpr(
+        "as_of_date",
+        *POSITION,
+        "target AS surplus",
+        "zeroifnull(lot_count) AS lot_count",
+        "lots_needed",
+        "largest_lot",
     )

@@ -86,8 +86,8 @@ def approx_position_overlap(
 ) -> DataFrame:
     """About how many positions each side has per date, and how many they have in common.
 
-    Only sketches are shuffled to count them, which makes this a cheap warning of a wrong or cut
-    file ahead of the full comparison.
+    Positions are sketched instead of being grouped and joined, which makes this a cheap warning
+    of a wrong or cut file ahead of the full comparison.
     """
     ledgers = Ledgers.open(spark, data_dir, rules)
     sides = {"custody": ledgers.custody_holdings, "book": ledgers.in_scope(ledgers.history)}

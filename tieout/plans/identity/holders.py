@@ -11,7 +11,7 @@ from tieout.operators.joins import drop_listed, lookup, lookup_table
 from tieout.operators.rows import first_non_null
 from tieout.operators.similarity import similar_names
 from tieout.rules import DEFAULT_RULES, Rules
-from tieout.workspace import checkpointed
+from tieout.workspace import staged
 
 
 def unmatched_holders(
@@ -85,10 +85,10 @@ def match_holders_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     ledgers = Ledgers.open(spark, data_dir, DEFAULT_RULES)
     named = ledgers.holder_positions.where("tax_id IS NOT NULL AND holder_name IS NOT NULL")
     latest_name = first_non_null("holder_name", [_latest_first(), *LINE_ORDER])
-    strangers = checkpointed(
-        drop_listed(named, ledgers.persons, ["tax_id"])
-        .groupBy("tax_id")
+    strangers = staged(
+        named.groupBy("tax_id")
         .agg(latest_name.alias("holder_name"))
+        .transform(drop_listed, ledgers.persons, ["tax_id"])
         .select("tax_id", fold_name("holder_name").alias("custody_name"))
     )
     persons = _book_names(ledgers).drop("tax_id")

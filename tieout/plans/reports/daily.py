@@ -11,7 +11,7 @@ from tieout.functions.amounts import QUANTITY
 from tieout.ledgers import Ledgers
 from tieout.operators.reports import REPORT_LAYOUTS
 from tieout.operators.rows import union_all
-from tieout.plans.reports.exceptions import all_reports
+from tieout.plans.reports.exceptions import HOLDER_INPUTS, all_reports
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sinks.partitions import replace_partitions
 from tieout.sinks.reports import read_report, write_reports
@@ -73,8 +73,7 @@ def feeds_by_date(ledgers: Ledgers) -> dict[date, set[str]]:
 
 def write_dates(ledgers: Ledgers, output_dir: str, strict: bool = False) -> None:
     """Replace the reports and the quarantined lines of the ledgers' dates."""
-    ledgers.stage("parsed_omnibus", "parsed_funds", "parsed_holders", "parsed_registry")
-    rejects = ledgers.rejected_lines
+    rejects = ledgers.stage(*HOLDER_INPUTS).rejected_lines
     if strict:
         fail_on_rejected(rejects)
     covered = [(day,) for day in ledgers.dates]

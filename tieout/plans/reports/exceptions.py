@@ -8,7 +8,8 @@ from tieout.ledgers import Ledgers
 from tieout.operators import reports
 from tieout.rules import DEFAULT_RULES, Rules
 
-HOLDER_INPUTS = ("book_side", "fund_holdings", "holder_positions")
+# What the break lists and the dimensions all start from.
+HOLDER_INPUTS = ("book_side", "fund_holdings", "parsed_holders")
 
 
 def _fund_breaks(ledgers: Ledgers) -> DataFrame:

@@ -11,13 +11,17 @@ SESSION_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streaming totals accept rows however late they are, so their state belongs on disk.
+    # Streaming aggregates accept rows however late they are, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site costs a dozen JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The daily job alone generates more classes than the default cache of 100 holds, and with a
+    # class loader per session each would be compiled again for every stream.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -1,7 +1,5 @@
 """Watching the custodian's files as they arrive, in whatever order."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,10 +68,7 @@ class LatestCustody(UpsertJob):
         "quantity": QUANTITY,
     }
     keys = (*POSITION, "participant")
-
-    @property
-    def table(self) -> KeyedTable:
-        return replace(super().table, newest_by=["as_of_date"])
+    newest_by = ("as_of_date",)
 
     @property
     def latest_dates(self) -> KeyedTable:

@@ -58,10 +58,13 @@ class UpsertJob(StreamJob):
 
     layout: Layout
     keys: Sequence[str]
+    partition_by: Sequence[str] = ()
+    newest_by: Sequence[str] = ()
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/table", self.layout, self.keys)
+        path = f"{self.folder}/table"
+        return KeyedTable(self.spark, path, self.layout, self.keys, self.partition_by, self.newest_by)
 
     @abstractmethod
     def changes(self) -> DataFrame:

@@ -1,13 +1,24 @@
-"""Live totals of both sides, kept current as files and postings arrive."""
+"""Live totals of both sides, kept current as files and postings arrive.
+
+These totals are kept in their stored tables and not in Spark's state store. A stateful stream runs
+without adaptive execution, so a widely held security could not be split in the joins that come
+first; and without a watermark the state would grow by a whole book every day.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import MONEY, QUANTITY, notional, or_zero
+from tieout.functions.amounts import MONEY, QUANTITY, notional, or_zero, side_total, total
 from tieout.functions.dates import is_after_day
 from tieout.ledgers import Ledgers
-from tieout.operators.compare import INSTRUMENT_DAY, breaks_only, reconcile
+from tieout.operators.calendar import Calendar, with_calendar
+from tieout.operators.compare import INSTRUMENT_DAY, breaks_only, reconcile, with_diff
+from tieout.operators.joins import lookup
+from tieout.operators.rows import union_all
 from tieout.rules import DEFAULT_RULES, Rules
+from tieout.sinks.keyed import KeyedTable
 from tieout.streaming.job import UpsertJob
 from tieout.workspace import checkpointed
 
@@ -24,15 +35,35 @@ class InstrumentDifferences(UpsertJob):
     }
     keys = INSTRUMENT_DAY
 
+    @property
+    def totals(self) -> KeyedTable:
+        """Both sides of every instrument, including those that reconcile for now."""
+        return replace(self.table, path=f"{self.folder}/totals", partition_by=["as_of_date"])
+
     def changes(self) -> DataFrame:
-        streamed = ("omnibus_lines", "fund_lines", "position_history")
-        streams = {table: self.source.stream(table) for table in streamed}
-        ledgers = Ledgers(self.source, self.rules, **streams)
-        return reconcile(ledgers.account_positions, ledgers.in_scope(ledgers.history), self.keys)
+        feeds = {table: self.source.stream(table) for table in ("omnibus_lines", "fund_lines")}
+        custody = Ledgers(self.source, self.rules, **feeds).account_positions
+        lots = self.source.stream("position_history").drop("maturity_date", "posted_at")
+        return union_all(custody.select(*INSTRUMENT_DAY, "quantity"), lots)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        changed = checkpointed(rows)
-        self.table.upsert(breaks_only(changed), batch, removed=changed.where("diff = 0"))
+        arrived, calendar = with_calendar(
+            rows.groupBy(*INSTRUMENT_DAY, "client_id", "security_id").agg(
+                total("quantity").alias("quantity")
+            )
+        )
+        book = Ledgers(self.source, self.rules).in_scope(arrived.drop("instrument_code"))
+        added = checkpointed(reconcile(arrived.where("security_id IS NULL"), book, self.keys))
+        sums = (
+            union_all(added, _stored_rows(self.totals, added, calendar))
+            .groupBy(*self.keys)
+            .agg(*(side_total(side).alias(side) for side in ("custody_qty", "book_qty")))
+        )
+        self.totals.upsert(with_diff(sums), batch)
+        # Read back, since after a stop the totals may already have held this batch.
+        changed = _stored_rows(self.totals, added, calendar)
+        cleared = _stored_rows(self.table, changed.where("diff = 0"), calendar)
+        self.table.upsert(breaks_only(changed), batch, removed=cleared)
 
 
 class BookHoldings(UpsertJob):
@@ -48,22 +79,37 @@ class BookHoldings(UpsertJob):
         "last_posted_at": "timestamp_ntz",
     }
     keys = ("client_id", "as_of_date")
+    partition_by = ("as_of_date",)
 
     def changes(self) -> DataFrame:
+        return self.source.stream("position_history").drop("maturity_date")
+
+    def merge(self, rows: DataFrame, batch: int) -> None:
         prices = self.source.read("securities").select("security_id", "unit_price")
-        return (
-            self.source.stream("position_history")
-            .join(prices, "security_id", "left")
-            .withColumn("value", notional("unit_price", "quantity"))
-            .groupBy(*self.keys)
-            .agg(
-                F.count("*").alias("lots"),
-                F.count_if(is_after_day("posted_at", "as_of_date")).alias("late_lots"),
-                F.count_if(F.isnull("value")).alias("unvalued_lots"),
-                or_zero(F.sum("value")).alias("notional"),
-                F.max("posted_at").alias("last_posted_at"),
-            )
+        value = notional("unit_price", "quantity")
+        lots = lookup(rows, prices, ["security_id"]).select(
+            *self.keys,
+            F.lit(1).alias("lots"),
+            is_after_day("posted_at", "as_of_date").cast("int").alias("late_lots"),
+            value.isNull().cast("int").alias("unvalued_lots"),
+            or_zero(value).alias("notional"),
+            F.col("posted_at").alias("last_posted_at"),
         )
+        added, calendar = with_calendar(self._add_up(lots))
+        stored = _stored_rows(self.table, added, calendar)
+        self.table.upsert(self._add_up(union_all(added, stored)), batch)
+
+    def _add_up(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*self.keys).agg(
+            *(F.sum(name).alias(name) for name in ("lots", "late_lots", "unvalued_lots", "notional")),
+            F.max("last_posted_at").alias("last_posted_at"),
+        )
+
+
+def _stored_rows(table: KeyedTable, wanted: DataFrame, calendar: Calendar) -> DataFrame:
+    """The table's rows for the keys in ``wanted``. Only the calendar's dates are read."""
+    stored = table.read().where(F.col("as_of_date").isin(calendar.dates))
+    return stored.join(wanted, list(table.keys), "left_semi")
 
 
 def stream_reconcile_instruments(

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,11 +22,12 @@ Result = TypeVar("Result")
 def shared_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder. Only a local session may use a temporary one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
-            raise WorkspaceError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tieout-"))
+    named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if current and (not named or urlparse(named).path in current):
+        return current
+    if not named and context.master.partition("[")[0] != "local":
+        raise WorkspaceError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tieout-"))
     return context.getCheckpointDir()
 
 
