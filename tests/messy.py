@@ -17,13 +17,47 @@ BOOK_CODES = [*CODES, " AB1\t", "CD9#", "XY1", "XY3", "760199 ", "100000", "", "
 CUSTODY_CODES = [*CODES, "AB1  ", "XY2", "xy1", "XY", "210100", ""]
 TYPES = ["CDB", "DEB", "CDCA ", "CFF", "ntn-b", "Compromissada LFT", "cff", " ", None, "CDB"]
 TAX_IDS = ["01111111111", "22222222222", "33333333333", "10000000000110", "11000000000111"]
-DIRTY_TAX_IDS = [*TAX_IDS * 2, "011.111.111-11", " 10.000.000/0001-10\t", "1111111111", "AB1", "..-"]
-NAMES = ["Ana Lima", "ANA  LIMA.", "João Açaí Peçanha", "JOAO ACAI PECANHA", 'Zé "Z" Straße', "", "Li"]
-DESCRIPTIONS = ["CDB - X - 26", "-lead", " - ", "a\nb - c\n", "semi;colon", "😀-😀", "plain ", "", None]
+DIRTY_TAX_IDS = [
+    *TAX_IDS * 2,
+    "011.111.111-11",
+    " 10.000.000/0001-10\t",
+    "1111111111",
+    "AB1",
+    "..-",
+]
+NAMES = [
+    "Ana Lima",
+    "ANA  LIMA.",
+    "João Açaí Peçanha",
+    "JOAO ACAI PECANHA",
+    'Zé "Z" Straße',
+    "",
+    "Li",
+]
+DESCRIPTIONS = [
+    "CDB - X - 26",
+    "-lead",
+    " - ",
+    "a\nb - c\n",
+    "semi;colon",
+    "😀-😀",
+    "plain ",
+    "",
+    None,
+]
 QUANTITIES = ["1", "1", "2", "3", "10", "0.1", "0.2", "0.00000001", "0", "-1", "12345.6789", None]
 QUANTITY_FIELDS = ["1", "2", "3", "10", "100", "0,3", "1.001", " 2\t", "0", "-1", "-2,0", ""]
 UNREADABLE = ["1.234,5", "1e3", "+1", "1,", ",5", "١", "1 2", "0,123456789", "1" * 16, "NaN"]
-DATE_FIELDS = ["20260112", " 20250602 ", "20230230", "00000101", "2026011", "2026-1-1", "15821010", ""]
+DATE_FIELDS = [
+    "20260112",
+    " 20250602 ",
+    "20230230",
+    "00000101",
+    "2026011",
+    "2026-1-1",
+    "15821010",
+    "",
+]
 MOMENTS = ["2026-01-12", "2026-01-12 15:30", "2025-06-02", "2030-01-01", "2023-04-10", None]
 SHORT_NAMES = ["ALFA", "ALFA ", "alfa", "BETA", "007", "GAMA", ""]
 BODIES = ['{"fundo": "ação"}', "x" * 200, "😀\r\n", " ", "", None]
@@ -55,7 +89,9 @@ def tables(seed):
             for client_id in range(1, 17)
         ],
         "excluded_clients": [(3, None), (3, "twice"), (500, "unknown")],
-        "position_history": [lot for _ in range(500) for lot in [_lot(rng)] * pick([1, 1, 1, 2, 3])],
+        "position_history": [
+            lot for _ in range(500) for lot in [_lot(rng)] * pick([1, 1, 1, 2, 3])
+        ],
         **{feed.table: _files(rng, feed) for feed in (OMNIBUS, FUND, HOLDER, REGISTRY)},
         "fund_requests": [
             (
@@ -71,13 +107,14 @@ def tables(seed):
 
 def _lot(rng):
     day = rng.choice(DAYS)
+    last_second = datetime.combine(day, time(23, 59, 59))
     return (
         day,
         rng.randrange(-1, 17),
         rng.choice([0, 1, rng.randrange(-2, 40), rng.randrange(-2, 40)]),
         rng.choice(QUANTITIES),
         rng.choice([*MOMENTS, "2023-03-20"]),
-        datetime.combine(day, time(23, 59, 59)) + timedelta(seconds=rng.choice([0, 0, 0, 1, 10**6])),
+        last_second + timedelta(seconds=rng.choice([0, 0, 0, 1, 10**6])),
     )
 
 
@@ -97,7 +134,8 @@ def _files(rng, feed):
                     for _, number, text, _ in framed
                 ]
     for stray in ("60001_230324_{}.tmp", "60001_230230_{}", "6001_230324_{}", "60001_230324_{}\n"):
-        rows += feed_file(feed, DAYS[-1], [_line(rng, feed, "60001")], name=stray.format(feed.ending))
+        lines = [_line(rng, feed, "60001")]
+        rows += feed_file(feed, DAYS[-1], lines, name=stray.format(feed.ending))
     rng.shuffle(rows)
     return rows
 

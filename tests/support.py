@@ -37,7 +37,7 @@ FROM_TEXT = {
 def typed(layout, row):
     """A row with its text values converted to the layout's types."""
     pairs = zip(layout.values(), row, strict=True)
-    return tuple(FROM_TEXT[kind](value) if isinstance(value, str) else value for kind, value in pairs)
+    return tuple(FROM_TEXT[kind](cell) if isinstance(cell, str) else cell for kind, cell in pairs)
 
 
 def parse_rows(layout, text):

@@ -39,8 +39,8 @@ def test_ingest_prints_control_totals(tmp_path, capsys):
 
 
 def test_a_missing_feed_is_a_message_and_a_failure_status(golden_dir, tmp_path, capsys):
-    command = ["daily", "--run-date", "2023-03-28", "--input", golden_dir, "--output", str(tmp_path)]
-    assert main(command) == 1
+    folders = ["--input", golden_dir, "--output", str(tmp_path)]
+    assert main(["daily", "--run-date", "2023-03-28", *folders]) == 1
     assert "registry file for 2023-03-27" in capsys.readouterr().err
 
 

@@ -106,7 +106,8 @@ def test_a_second_client_repeats_a_managed_break_but_not_a_fund_break(spark, tmp
 
 def test_scope_follows_the_rules(spark, golden_dir):
     rules = replace(MONDAY_RUN, excluded_book_types=(), fund_share_type="LCI")
-    assert bag(missing_in_book(spark, golden_dir, rules).select("instrument_code")) == bag([["FFF"]])
+    missing = missing_in_book(spark, golden_dir, rules)
+    assert [row.instrument_code for row in missing.collect()] == ["FFF"]
 
 
 def test_a_backfill_resumes_without_redoing_finished_dates(spark, tmp_path, monkeypatch):
@@ -127,7 +128,8 @@ def test_a_backfill_resumes_without_redoing_finished_dates(spark, tmp_path, monk
     assert dict(progress.read().collect()) == {WEDNESDAY: "finished", THURSDAY: "skipped"}
     finished_files = {path for path in data_files(output) if str(WEDNESDAY) in str(path)}
 
-    write_tables(tmp_path / "in", part=1, registry_lines=golden.tables([THURSDAY])["registry_lines"])
+    late_registry = golden.tables([THURSDAY])["registry_lines"]
+    write_tables(tmp_path / "in", part=1, registry_lines=late_registry)
     assert backfill.run_backfill(tables, output, MONDAY_RUN, last=WEDNESDAY) == []
     assert backfill.run_backfill(tables, output, MONDAY_RUN) == [THURSDAY, FRIDAY]
     assert finished_files < data_files(output)
@@ -143,7 +145,8 @@ def test_sheets_have_a_header_and_are_replaced_by_date(spark, tmp_path):
     output = tmp_path / "out"
     tables = source(spark, tmp_path / "in", **golden.tables([THURSDAY, FRIDAY]))
     publish_sheets(Ledgers(tables, MONDAY_RUN), str(output))
-    assert sheet_text(output / "sheet=missing_at_custodian/date_stamp=20230324").splitlines()[:2] == [
+    sheet = sheet_text(output / "sheet=missing_at_custodian/date_stamp=20230324")
+    assert sheet.splitlines()[:2] == [
         "instrument_code;short_name;in_managed_breaks;in_fund_breaks;book_qty;security_id;"
         "issue_date;maturity_date;unit_price;notional",
         "CCC;CDB Solo;Sim;Não;4.00000000;103;2022-06-01;2025-06-02;250.50000000;1002.000000",

@@ -20,7 +20,7 @@ def crowded_dir(tmp_path_factory):
         feed_file(
             HOLDER,
             day,
-            [feed_line(HOLDER, f"{n:011}", "", "CDB", "A", "1") for n in range(first, first + 30000)],
+            [feed_line(HOLDER, f"{first + n:011}", "", "CDB", "A", "1") for n in range(30000)],
         )
         for day, first in zip(days, (0, 10000, 25000), strict=True)
     ]
@@ -55,7 +55,8 @@ def test_distinct_holders(spark, data_dir):
 def test_position_quantiles(spark, data_dir):
     _, groups = run_sql(
         data_dir,
-        f"""SELECT as_of_date, coalesce(instrument_type, 'NA'), list_sort(list(quantity * unit_price))
+        f"""SELECT as_of_date, coalesce(instrument_type, 'NA'),
+                   list_sort(list(quantity * unit_price))
             FROM position_history JOIN ({spec_sql("typed_securities")}) USING (security_id)
             WHERE quantity * unit_price > 0 GROUP BY ALL""",
     )

@@ -67,7 +67,8 @@ def test_loading_a_file_again_replaces_its_rows_only(spark, tmp_path):
     totals = ingest_feeds(spark, str(inbox), output, participants=["60001"])
     assert totals.collect() == [("holder", "60001_230324_HOLDERS.TXT", DAY, 2, 0, 5, 2)]
     stored = spark.read.parquet(f"{output}/holder").select("tax_id", "holder_name", "quantity")
-    assert bag(stored) == bag(("01111111111", *row) for row in [("JOÃO", 2), ("JOÃO", 3), ("ANA", 7)])
+    expected = [("JOÃO", 2), ("JOÃO", 3), ("ANA", 7)]
+    assert bag(stored) == bag(("01111111111", *row) for row in expected)
     assert not list((tmp_path / "out/quarantine").rglob("part-*"))
 
 
@@ -79,7 +80,8 @@ def test_a_registry_without_records_is_still_counted(spark, tmp_path):
 
 def test_strict_reading_ignores_framing_and_stray_files(spark, tmp_path):
     rows = feed_file(HOLDER, DAY, [holding("1")]) + feed_file(HOLDER, DAY, ["cut"], name="copy.tmp")
-    folder = write_tables(tmp_path, holder_lines=rows, omnibus_lines=feed_file(OMNIBUS, DAY, ["a;b"]))
+    cut = feed_file(OMNIBUS, DAY, ["a;b"])
+    folder = write_tables(tmp_path, holder_lines=rows, omnibus_lines=cut)
     assert read_holder_positions(spark, folder, strict=True).count() == 1
     assert read_omnibus_positions(spark, folder).isEmpty()
     with pytest.raises(RejectedLinesError, match="field_count"):

@@ -3,6 +3,7 @@
 import base64
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def test_tax_ids_lose_punctuation_and_keep_zeros(spark):
 
 def test_hash_marks_are_dropped_only_on_request(spark):
     assert_maps(spark, text.clean_code, {" #a1 ": "#a1"})
-    assert_maps(spark, lambda code: text.clean_code(code, drop_hash=True), {"# a#1": "a1", "#": None})
+    assert_maps(spark, partial(text.clean_code, drop_hash=True), {"# a#1": "a1", "#": None})
 
 
 def test_short_description_cuts_at_the_last_hyphen(spark):

@@ -51,7 +51,7 @@ def test_a_long_chain_and_a_hub(spark):
 
 def test_contraction_alone_joins_a_chain_within_each_scope(spark):
     chain = random.Random(0).sample(range(300), 300)
-    links = [("whole", member, place + side) for place, member in enumerate(chain) for side in (0, 1)]
+    links = [("whole", member, at + side) for at, member in enumerate(chain) for side in (0, 1)]
     links += [("cut", member, value) for _, member, value in links if value != 100]
     table = frame(spark, links, scope="string", member="int", value="int")
     groups = connected_groups(table, "member", "value", ["scope"], links_per_shard=0)
@@ -86,5 +86,5 @@ def test_fund_identity_clusters(spark, request, tables):
     records = specified(
         data_dir, "read_fund_registry", "tax_id, account, fund_short_name", "tax_id IS NOT NULL"
     )
-    links = [(row[0], (field, value)) for row in records for field, value in enumerate(row) if value]
+    links = [(row[0], (kind, value)) for row in records for kind, value in enumerate(row) if value]
     assert bag(fund_identity_clusters(spark, data_dir)) == clusters(links)

@@ -46,7 +46,8 @@ def test_random_groups(spark, sizes_per_bucket):
 
 
 def test_a_lot_is_used_once(spark):
-    groups = [(10, [5]), (10, [5, 5]), (15, [5, 5]), (15, [5] * 1000), (11, [5, 1]), (11, [5, 5, 1])]
+    groups = [(10, [5]), (10, [5, 5]), (15, [5, 5]), (15, [5] * 1000)]
+    groups += [(11, [5, 1]), (11, [5, 5, 1])]
     assert computed(spark, groups) == bag([(1, 2, 5), (3, 3, 5), (5, 3, 5)])
 
 

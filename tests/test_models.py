@@ -78,7 +78,9 @@ def test_types_beat_the_most_frequent_one(types):
 
 def test_types_ignore_held_out_labels(spark, sample_dir, types, tmp_path):
     scrambled = "if(security_id % 5 = 0, 13, type_id) AS type_id"
-    folder = altered(sample_dir, tmp_path, securities=f"SELECT * REPLACE ({scrambled}) FROM securities")
+    folder = altered(
+        sample_dir, tmp_path, securities=f"SELECT * REPLACE ({scrambled}) FROM securities"
+    )
     again = classify_instrument_type(spark, folder).drop("known_type")
     assert bag(again) == bag((row[0], *row[2:]) for row in types)
 
@@ -98,7 +100,7 @@ def test_anomalies_that_both_sides_share_are_found(spark, tmp_path):
     days = [date(2023, 3, day) for day in (21, 22, 23)]
     # Made-up holders of similar size who trade a little, and three planted slips.
     sizes = {holder: rng.lognormvariate(9, 1) for holder in range(300)}
-    held = {(day, n): int(size * rng.uniform(0.9, 1.1)) for day in days for n, size in sizes.items()}
+    held = {(day, n): int(sizes[n] * rng.uniform(0.9, 1.1)) for day in days for n in sizes}
     held.update({(day, 1): 10**12 for day in days})
     held[days[2], 2] = held[days[1], 2] * 10
     held[days[2], 3] = -held[days[1], 3]

@@ -31,10 +31,11 @@ def plan_of(capsys, configure):
 
 def test_the_business_date_reaches_the_scans(spark, small_dir, plan_of):
     ledgers = Ledgers(TableFolder(spark, small_dir), DEFAULT_RULES, [date(2023, 3, 24)])
-    plan = plan_of(ledgers.by_instrument)
+    plan = plan_of(ledgers.by_instrument.select("instrument_code", "diff"))
     assert "EqualTo(as_of_date,2023-03-24)" in plan
     assert "StringEndsWith(file_name,_230324_POSITIONS.TXT)" in plan
     assert "description" not in plan and "posted_at" not in plan
+    assert "SortAggregate" not in plan
 
 
 @pytest.mark.parametrize("name", ["read_holder_positions", "own_account_report", "fund_holdings"])

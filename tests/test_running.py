@@ -19,8 +19,8 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 def test_a_group_that_spans_partitions_carries_its_state(spark, operator, step):
     rng = random.Random(0)
     rows = [
-        (rng.choice(["hot", "hot", f"g{place % 40}"]), place, Decimal(rng.randint(-999, 999)) / 10**8)
-        for place in range(1000)
+        (rng.choice(["hot", "hot", f"g{at % 40}"]), at, Decimal(rng.randint(-999, 999)) / 10**8)
+        for at in range(1000)
     ]
     expected = []
     for group in {row[0] for row in rows}:
@@ -33,7 +33,8 @@ def test_a_group_that_spans_partitions_carries_its_state(spark, operator, step):
 
 
 def test_equal_rows_are_numbered_consecutively(spark):
-    table = frame(spark, [("g", "b")] * 500 + [("g", "a"), ("h", "b")], name="string", line="string")
+    rows = [("g", "b")] * 500 + [("g", "a"), ("h", "b")]
+    table = frame(spark, rows, name="string", line="string")
     numbered = number_rows(table, ["name"], ["line"], "row_no").select("name", "line", "row_no")
     expected = [("g", "a", 1), *(("g", "b", number) for number in range(2, 502)), ("h", "b", 1)]
     assert bag(numbered) == bag(expected)

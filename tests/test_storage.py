@@ -154,7 +154,8 @@ def test_two_exports_both_hold_the_whole_table(spark, request, tables):
     _, totals = run_sql(
         data_dir,
         f"""SELECT strftime(as_of_date, '%Y%m%d'), count(*), sum(quantity),
-                   strftime(min(maturity_date), '%Y/%m/%d'), strftime(max(maturity_date), '%Y/%m/%d')
+                   strftime(min(maturity_date), '%Y/%m/%d'),
+                   strftime(max(maturity_date), '%Y/%m/%d')
             FROM ({spec_sql("book_positions")}) GROUP BY as_of_date""",
     )
     exports = export_book_positions(spark, data_dir)

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import golden, messy
 from tests.support import bag, feed_file, feed_line, specified, write_tables
+from tieout.plans.books.storage import load_books
 from tieout.sinks.keyed import KeyedTable
 from tieout.sources.feeds import FEEDS, HOLDER, OMNIBUS
 from tieout.sources.tables import TableFolder
@@ -60,7 +61,8 @@ def test_a_stop_between_storing_and_committing_changes_nothing(spark, tmp_path,
         patch.setattr(KeyedTable, "upsert", stop_in_second_batch)
         new_job(spark, UPSERT_JOBS[name], tmp_path).catch_up()
     folder = deliver(tmp_path / "in", 2)
-    assert bag(new_job(spark, UPSERT_JOBS[name], tmp_path).catch_up()) == bag(specified(folder, name))
+    resumed = new_job(spark, UPSERT_JOBS[name], tmp_path).catch_up()
+    assert bag(resumed) == bag(specified(folder, name))
 
 
 def test_each_request_is_forwarded_once_across_restarts(spark, tmp_path):
@@ -70,6 +72,12 @@ def test_each_request_is_forwarded_once_across_restarts(spark, tmp_path):
         assert bag(outbox) == bag(specified(folder, "forward_requests"))
 
 
+def test_a_history_that_is_stored_by_date_can_be_streamed(spark, messy_dir, tmp_path):
+    load_books(TableFolder(spark, messy_dir), str(tmp_path))
+    holdings = BookHoldings.replay(spark, str(tmp_path))
+    assert bag(holdings) == bag(specified(messy_dir, "stream_book_holdings"))
+
+
 def test_a_difference_that_later_input_cancels_is_removed(spark, tmp_path):
     job = new_job(spark, InstrumentDifferences, tmp_path)
     write_tables(tmp_path / "in", **golden.tables())

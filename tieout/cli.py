@@ -46,7 +46,8 @@ Arguments = argparse.Namespace
 
 def daily(spark: SparkSession, args: Arguments) -> None:
     """Reconcile one business date and write its five reports."""
-    day = run_daily(_source(spark, args), args.output, _rules(args), args.business_date, args.strict)
+    source, rules = _source(spark, args), _rules(args)
+    day = run_daily(source, args.output, rules, args.business_date, args.strict)
     counts = report_digest(spark, args.output, [day]).groupBy("as_of_date", "report").count()
     counts.show(truncate=False)
 

@@ -14,7 +14,7 @@ class RejectedLinesError(TieoutError):
 
 
 class SchemaMismatchError(TieoutError):
-    """A source table does not have its declared columns."""
+    """A table does not have the columns that it should."""
 
 
 class WorkspaceError(TieoutError):

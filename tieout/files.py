@@ -28,7 +28,16 @@ def literal_path(path: str) -> str:
 
 def list_entries(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
     """The entries below ``folder`` that match a Hadoop glob; none if the folder is absent."""
+    found = _glob(spark, f"{literal_path(folder)}/{pattern}")
+    return [Entry(status.getPath().toString(), status.getLen()) for status in found]
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists and is no folder."""
+    return any(status.isFile() for status in _glob(spark, literal_path(path)))
+
+
+def _glob(spark: SparkSession, pattern: str) -> list:
     context = spark.sparkContext
-    glob = context._jvm.org.apache.hadoop.fs.Path(f"{literal_path(folder)}/{pattern}")
-    found = glob.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(glob)
-    return [Entry(status.getPath().toString(), status.getLen()) for status in found or ()]
+    path = context._jvm.org.apache.hadoop.fs.Path(pattern)
+    return list(path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path) or ())

@@ -44,7 +44,8 @@ def fund_identities(registry: DataFrame) -> DataFrame:
 
 def attach_fund_identity(positions: DataFrame, identities: DataFrame) -> DataFrame:
     """Add ``tax_id`` and ``fund_name`` from that day's registry. Unregistered funds stay."""
-    return lookup(positions, identities.select(*FUND_NAME_DAY, "tax_id", "fund_name"), FUND_NAME_DAY)
+    funds = identities.select(*FUND_NAME_DAY, "tax_id", "fund_name")
+    return lookup(positions, funds, FUND_NAME_DAY)
 
 
 def restrict_to_custody_funds(book: DataFrame, fund_holdings: DataFrame) -> DataFrame:

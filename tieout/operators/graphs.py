@@ -42,7 +42,7 @@ def connected_groups(
     merges = []
     while edges.count() > links_per_shard:
         merges.append(_choose_parents(edges, node, step=len(merges)))
-        edges = staged(_contract(edges, merges[-1], within), "edges")
+        edges = staged(_merge_nodes(edges, merges[-1], within), "edges")
     roots = _finish_in_memory(edges, within)
     # Composed from the smallest table up, so that each is joined once at its own size.
     for parents in reversed(merges):
@@ -102,7 +102,7 @@ def _choose_parents(edges: DataFrame, node: Sequence[str], step: int) -> DataFra
     return edges.groupBy(*node).agg(lowest["id"].alias("parent"))
 
 
-def _contract(edges: DataFrame, parents: DataFrame, within: Sequence[str]) -> DataFrame:
+def _merge_nodes(edges: DataFrame, parents: DataFrame, within: Sequence[str]) -> DataFrame:
     """The distinct edges that remain between different parents."""
     for end in ("node", "neighbour"):
         edges = _follow(edges, end, parents, within)

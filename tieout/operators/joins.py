@@ -49,9 +49,9 @@ def flag_listed(rows: DataFrame, listed: DataFrame, keys: Sequence[str], flag: s
 def lookup_table(dimension: DataFrame) -> DataFrame:
     """Compute a derived dimension of flat columns now, and broadcast it if it measures small.
 
-    Spark takes an aggregate of a large table to be large, and shuffles the other side of a join
-    before it learns better. Measuring first saves that shuffle. A dimension beyond the limit is
-    returned without a hint and joins by shuffle, as it does when broadcasts are switched off.
+    Spark's own estimates err both ways. It takes an aggregate of a large table to be large, and
+    shuffles the other side before it learns better; it takes an exploded table to be no larger
+    than before. Beyond the limit, or with broadcasts switched off, the join is a sort-merge.
     """
     types = dimension.dtypes
     row_bytes = [str(FIXED_FIELD_BYTES * len(types))]
@@ -60,4 +60,4 @@ def lookup_table(dimension: DataFrame) -> DataFrame:
     threshold = dimension.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     if size <= BROADCAST_LIMIT_BYTES and not threshold.startswith("-"):
         return F.broadcast(table)
-    return table
+    return table.hint("merge")

@@ -126,7 +126,9 @@ def keep_held_securities(rows: DataFrame, history: DataFrame) -> DataFrame:
     return keep_listed(rows, history, ["security_id", "as_of_date"])
 
 
-def missing_at_custodian(flagged: DataFrame, securities: DataFrame, history: DataFrame) -> DataFrame:
+def missing_at_custodian(
+    flagged: DataFrame, securities: DataFrame, history: DataFrame
+) -> DataFrame:
     """Value the flagged book-only codes, once per held security. Don't sum across securities."""
     priced = attach_unit_price(attach_short_name(flagged, securities), securities)
     return shape_report(keep_held_securities(priced, history), "missing_at_custodian")

@@ -75,7 +75,9 @@ def _running(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    own = ranges.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
+    own = ranges.withColumns(
+        {name: aggregate(value).over(so_far) for name, value in values.items()}
+    )
     # Spark widens sums, and would drop a decimal place when it adds two widened ones.
     combined = {
         name: combine(F.col(name).cast(kind), F.col(f"carried_{name}").cast(kind)).cast(kind)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.text import trigrams
+from tieout.operators.joins import lookup_table
 
 # With 48 bands of 6 hashes, a pair of similarity 0.7 shares a band 99.75% of the time, a pair of
 # similarity 0.8 all but always, and a pair of similarity 0.2 only 0.3% of the time.
@@ -25,7 +26,7 @@ def within_one_edit(
     texts share a pattern exactly when one edit separates them, so the join meets no other pairs.
     """
     candidates = _edit_patterns(left, left_text, within).join(
-        _edit_patterns(right, right_text, within), ["pattern", *within]
+        lookup_table(_edit_patterns(right, right_text, within)), ["pattern", *within]
     )
     return (
         candidates.select(*within, left_text, right_text)
@@ -40,9 +41,10 @@ def similar_names(left: DataFrame, right: DataFrame, left_name: str, right_name:
 
     Candidates come from MinHash bands and are then measured exactly. So every pair returned
     qualifies, equal sets are always found, and a pair right at the threshold is missed about once
-    in 400. Each distinct name is hashed once, however many rows carry it.
+    in 400. Each distinct name is hashed once, however many rows carry it. Pass the side with
+    fewer names as ``left``.
     """
-    candidates = _bands(left, left_name).join(_bands(right, right_name), "band")
+    candidates = _bands(right, right_name).join(lookup_table(_bands(left, left_name)), "band")
     pieces = trigrams(left_name), trigrams(right_name)
     similarity = F.size(F.array_intersect(*pieces)) / F.size(F.array_union(*pieces))
     return (

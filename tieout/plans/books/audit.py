@@ -29,7 +29,7 @@ def book_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ambiguous_instrument_codes(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Codes that several securities share, and whether those disagree on type, maturity or price."""
+    """Codes that several securities share, and whether their type, maturity or price differs."""
     ledgers = Ledgers.open(spark, data_dir, rules)
     coded = exclude_generic_codes(ledgers.securities, rules)
     sharing = keep_listed(coded, _repeated(coded, "instrument_code"), ["instrument_code"])
@@ -106,7 +106,7 @@ def _person_findings(ledgers: Ledgers) -> DataFrame:
 
 
 def _findings(entities: DataFrame, id_column: str, **offending: str) -> DataFrame:
-    """One row per entity and rule; a rule is SQL for its count of offending rows, or a condition."""
+    """One row per entity and rule; a rule is a SQL condition, or a count of offending rows."""
     pairs = ", ".join(f"'{rule}', CAST({sql} AS bigint)" for rule, sql in offending.items())
     stacked = f"stack({len(offending)}, {pairs}) AS (rule, row_count)"
     return entities.selectExpr(id_column, stacked).selectExpr(

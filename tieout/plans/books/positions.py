@@ -12,7 +12,7 @@ from tieout.rules import DEFAULT_RULES, Rules
 
 
 def live_instruments(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The coded securities that mature after the run date, with their types, bar government bonds."""
+    """The coded, typed securities that mature after the run date, government bonds aside."""
     return Ledgers.open(spark, data_dir, rules).live.select(
         "security_id",
         "instrument_code",
@@ -51,12 +51,13 @@ def scope_exclusions(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
     """Per date, how much each scope rule removes. Every lot counts under exactly one outcome."""
     ledgers = Ledgers.open(spark, data_dir, rules)
     excluded_types = codes_of_types(ledgers.live, rules.excluded_book_types)
-    securities = flag_listed(ledgers.securities, excluded_types, ["instrument_code"], "by_type")
-    verdict = (
-        F.when(F.isnull("instrument_code"), "blank_code")
-        .when(F.col("instrument_code").isin(list(rules.excluded_codes)), "excluded_code")
-        .alias("code_fault")
+    code = F.col("instrument_code")
+    code_fault = F.when(code.isNull(), "blank_code").when(
+        code.isin(list(rules.excluded_codes)), "excluded_code"
     )
+    securities = flag_listed(
+        ledgers.securities, excluded_types, ["instrument_code"], "by_type"
+    ).select("security_id", code_fault.alias("code_fault"), "by_type")
     clients = flag_listed(
         ledgers.persons.select("client_id"),
         ledgers.table("excluded_clients"),
@@ -64,7 +65,7 @@ def scope_exclusions(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
         "by_client",
     )
     holdings = lookup(holdings_by_security(ledgers.history), clients, ["client_id"])
-    holdings = lookup(holdings, securities.select("security_id", verdict, "by_type"), ["security_id"])
+    holdings = lookup(holdings, securities, ["security_id"])
     outcome = F.expr("""
         CASE WHEN by_type IS NULL THEN 'unknown_security'
              WHEN by_client IS NULL THEN 'unknown_person'

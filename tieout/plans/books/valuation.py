@@ -58,7 +58,7 @@ def monetary_unit_sample(holdings: DataFrame, points: int) -> DataFrame:
 def confirmation_sample(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, points: int = 200
 ) -> DataFrame:
-    """A repeatable sample of each day's holdings, weighted by face value, for auditors to confirm."""
+    """A repeatable, value-weighted sample of each day's holdings, for auditors to confirm."""
     ledgers = Ledgers.open(spark, data_dir, rules)
     holdings = ledgers.in_scope(holdings_by_security(ledgers.history)).select(
         "as_of_date",

@@ -10,8 +10,9 @@ WITH prices AS (
     WHERE diff <> 0
 )
 SELECT as_of_date,
-       row_number() OVER (PARTITION BY as_of_date
-                          ORDER BY abs(notional) DESC, tax_id, instrument_code)::INTEGER AS priority,
+       row_number() OVER (
+           PARTITION BY as_of_date ORDER BY abs(notional) DESC, tax_id, instrument_code
+       )::INTEGER AS priority,
        tax_id, instrument_code, diff, unit_price, notional
 FROM valued
 QUALIFY priority <= 100

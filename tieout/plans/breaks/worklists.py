@@ -26,7 +26,7 @@ def largest_valued_breaks(
         .agg(F.min_by("unit_price", "security_id").alias("unit_price"))
     )
     valued = lookup(breaks_only(ledgers.by_holder), prices, ["instrument_code"], "inner")
-    # Spark applies the limit in every task before the shuffle, so a day's breaks are never gathered.
+    # Spark applies the limit in every task before the shuffle, so no day is ever gathered whole.
     by_value = Window.partitionBy("as_of_date").orderBy(F.abs("notional").desc(), *POSITION)
     return (
         valued.withColumn("notional", notional("unit_price", "diff"))

@@ -92,11 +92,8 @@ def approx_position_overlap(
     ledgers = Ledgers.open(spark, data_dir, rules)
     sides = {"custody": ledgers.custody_holdings, "book": ledgers.in_scope(ledgers.history)}
     positions = union_all(
-        *(
-            rows.dropna(subset=list(POSITION)).select("as_of_date", F.xxhash64(*POSITION).alias(side))
-            for side, rows in sides.items()
-        )
-    )
+        *(rows.withColumn(side, F.xxhash64(*POSITION)) for side, rows in sides.items())
+    ).dropna(subset=list(POSITION))
 
     def distinct(position: Column | str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(position, POSITION_SKETCH_BITS))

@@ -10,7 +10,8 @@ WITH calendar AS (
     WHERE tax_id IS NOT NULL AND instrument_code IS NOT NULL
     GROUP BY ALL
 ), marked AS (
-    SELECT *, lag(as_of_date) OVER dates = day_before AND lag(quantity) OVER dates = quantity AS same
+    SELECT *,
+           lag(as_of_date) OVER dates = day_before AND lag(quantity) OVER dates = quantity AS same
     FROM daily JOIN calendar USING (participant, as_of_date)
     WINDOW dates AS (PARTITION BY participant, tax_id, instrument_code ORDER BY as_of_date)
 ), periods AS (

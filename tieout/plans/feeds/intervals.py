@@ -23,9 +23,8 @@ def constant_periods(records: DataFrame) -> DataFrame:
     calendars = (
         daily.select("participant", "as_of_date")
         .distinct()
-        .withColumns(
-            {"day_no": F.row_number().over(by_date), "next_date": F.lead("as_of_date").over(by_date)}
-        )
+        .withColumn("day_no", F.row_number().over(by_date))
+        .withColumn("next_date", F.lead("as_of_date").over(by_date))
     )
     placed = lookup(
         daily.dropna(subset=list(POSITION)), lookup_table(calendars), ["participant", "as_of_date"]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tieout.ledgers import Ledgers
 from tieout.operators.graphs import connected_groups, hops_to_group_id
-from tieout.operators.rows import union_all
 from tieout.plans.feeds.readers import read_fund_registry
 from tieout.rules import DEFAULT_RULES
 from tieout.sinks.daily import date_batch, pending_days

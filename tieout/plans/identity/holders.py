@@ -22,8 +22,9 @@ def unmatched_holders(
     ``status`` is ``inactive_client``, ``person_only`` or ``unknown``.
     """
     ledgers = Ledgers.open(spark, data_dir, rules)
+    clients = ledgers.directory.select("client_id", "is_active")
     standing = (
-        ledgers.persons.join(ledgers.directory.select("client_id", "is_active"), "client_id", "left")
+        ledgers.persons.join(clients, "client_id", "left")
         .groupBy("tax_id")
         .agg(
             F.expr("""

@@ -34,7 +34,7 @@ def security_tokens() -> Column:
 
 
 def fit_type_model(training: DataFrame) -> PipelineModel:
-    """Learn ``known_type`` from ``tokens``. The model adds ``predicted_type`` and ``probability``."""
+    """Learn ``known_type`` from ``tokens``, to add ``predicted_type`` and ``probability``."""
     indexer, hasher, classifier = (
         Pipeline(
             stages=[

@@ -10,12 +10,11 @@ from tieout.functions.amounts import or_zero, total
 from tieout.ledgers import Ledgers
 from tieout.operators.calendar import Calendar
 from tieout.operators.reports import REPORT_LAYOUTS
-from tieout.plans.reports.daily import feeds_by_date, report_digest, write_dates
+from tieout.plans.reports.daily import input_dates, report_digest, write_dates
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sinks.keyed import KeyedTable
-from tieout.sources.feeds import FEEDS
 from tieout.sources.tables import Source, TableFolder
-from tieout.workspace import fresh_path, in_parallel
+from tieout.workspace import fresh_path
 
 FINISHED, SKIPPED = "finished", "skipped"
 
@@ -39,20 +38,12 @@ def run_backfill(
     Several dates share one pass over the inputs, and are recorded as finished only once all
     their reports are written. A skipped date is tried again by the next run.
     """
-    ledgers = Ledgers(source, rules)
     progress = backfill_progress(source.spark, output_dir)
-    delivered, booked, recorded = in_parallel(
-        source.spark,
-        lambda: feeds_by_date(ledgers),
-        lambda: Calendar.of(ledgers.history).dates,
-        lambda: dict(progress.read().collect()),
-    )
-    unfinished = sorted(
-        day
-        for day in {*delivered, *booked}
-        if first <= day <= last and recorded.get(day) != FINISHED
-    )
-    complete = [day for day in unfinished if len(delivered.get(day, ())) == len(FEEDS)]
+    recorded = dict(progress.read().collect())
+    is_complete = input_dates(source)
+    in_range = (day for day in is_complete if first <= day <= last)
+    unfinished = [day for day in in_range if recorded.get(day) != FINISHED]
+    complete = [day for day in unfinished if is_complete[day]]
     if skipped := [day for day in unfinished if day not in complete and day not in recorded]:
         _record(progress, skipped, SKIPPED)
     for start in range(0, len(complete), dates_per_pass):

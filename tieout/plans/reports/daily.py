@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 from tieout.errors import MissingFeedError
 from tieout.functions.amounts import QUANTITY
 from tieout.ledgers import Ledgers
+from tieout.operators.calendar import Calendar
 from tieout.operators.reports import REPORT_LAYOUTS
 from tieout.operators.rows import union_all
 from tieout.plans.reports.exceptions import HOLDER_INPUTS, all_reports
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sinks.partitions import replace_partitions
 from tieout.sinks.reports import read_report, write_reports
-from tieout.sources.feeds import FEEDS, fail_on_rejected, with_file_identity
+from tieout.sources.feeds import FEEDS, fail_on_rejected
 from tieout.sources.schemas import Layout, conform_types
 from tieout.sources.tables import Source, TableFolder
 from tieout.workspace import fresh_path, in_parallel
@@ -51,24 +53,25 @@ def run_daily(
     rejected. Running again replaces that date's reports and touches no other date.
     """
     day = business_date or rules.business_date
-    ledgers = Ledgers(source, rules, [day])
-    delivered = feeds_by_date(ledgers).get(day, set())
-    if absent := [feed.name for feed in FEEDS if feed.name not in delivered]:
+    delivered = delivered_dates(source, [day])
+    if absent := [feed for feed, dates in delivered.items() if day not in dates]:
         raise MissingFeedError(f"no {', '.join(absent)} file for {day}")
-    write_dates(ledgers, output_dir, strict)
+    write_dates(Ledgers(source, rules, [day]), output_dir, strict)
     return day
 
 
-def feeds_by_date(ledgers: Ledgers) -> dict[date, set[str]]:
-    """Which feeds have a well-named file on each date. Only the file names are read."""
-    files = union_all(
-        *(
-            with_file_identity(ledgers.table(feed.table).select("file_name").distinct(), feed)
-            for feed in FEEDS
-        )
-    )
-    one_row_per_day = files.groupBy("as_of_date").agg(F.collect_set("feed")).collect()
-    return {day: set(feeds) for day, feeds in one_row_per_day}
+def delivered_dates(source: Source, dates: Sequence[date] | None = None) -> dict[str, set[date]]:
+    """By feed name, the dates that have a file."""
+    lookups = (partial(source.delivered_dates, feed, dates) for feed in FEEDS)
+    found = in_parallel(source.spark, *lookups)
+    return {feed.name: days for feed, days in zip(FEEDS, found, strict=True)}
+
+
+def input_dates(source: Source) -> dict[date, bool]:
+    """Every date with any lot or file, in order, and whether all four feeds have a file for it."""
+    delivered = delivered_dates(source).values()
+    dates = set(Calendar.of(source.read("position_history")).dates).union(*delivered)
+    return {day: all(day in days for days in delivered) for day in sorted(dates)}
 
 
 def write_dates(ledgers: Ledgers, output_dir: str, strict: bool = False) -> None:

@@ -22,7 +22,8 @@ WITH labelled_missing AS (
     SELECT sheet, as_of_date, instrument_code,
            array_to_string([
                CASE WHEN cell IS NULL THEN 'NA'
-                    WHEN regexp_matches(cell, '[;"\r\n]') THEN '"' || replace(cell, '"', '""') || '"'
+                    WHEN regexp_matches(cell, '[;"\r\n]')
+                        THEN '"' || replace(cell, '"', '""') || '"'
                     ELSE cell END
                FOR cell IN texts], ';') AS line
     FROM cells

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.ledgers import Ledgers
-from tieout.operators.calendar import Calendar
-from tieout.plans.reports.daily import feeds_by_date
+from tieout.plans.reports.daily import input_dates
 from tieout.plans.reports.exceptions import all_reports
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sinks.reports import sheet_rows, write_sheets
@@ -16,9 +15,9 @@ def publish_sheets(ledgers: Ledgers, output_dir: str) -> DataFrame:
     rows, dates = in_parallel(
         ledgers.spark,
         lambda: checkpointed(sheet_rows(all_reports(ledgers))),
-        lambda: ledgers.dates or {*feeds_by_date(ledgers), *Calendar.of(ledgers.history).dates},
+        lambda: ledgers.dates or list(input_dates(ledgers.source)),
     )
-    write_sheets(rows, output_dir, sorted(dates))
+    write_sheets(rows, output_dir, dates)
     return rows
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.ledgers import Ledgers
 from tieout.operators import custody, holders, instruments, reports
-from tieout.operators.compare import POSITION, breaks_only
+from tieout.operators.compare import INSTRUMENT_DAY, POSITION, breaks_only
 from tieout.plans.reports.exceptions import HOLDER_INPUTS
 from tieout.rules import DEFAULT_RULES, Rules
 
@@ -34,8 +34,8 @@ def enrich_instruments(
     """Each instrument difference with the instrument's terms on both sides."""
     ledgers = Ledgers.open(spark, data_dir, rules).stage("by_instrument")
     dimension = ledgers.instrument_dimension
-    described = instruments.enrich_instruments(breaks_only(ledgers.by_instrument), dimension)
-    return described.select(*dimension.columns, "diff")
+    breaks = breaks_only(ledgers.by_instrument).select(*INSTRUMENT_DAY, "diff")
+    return instruments.enrich_instruments(breaks, dimension).select(*dimension.columns, "diff")
 
 
 def attach_master_type(

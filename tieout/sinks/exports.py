@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.errors import SchemaMismatchError
 from tieout.functions.dates import date_stamp
 from tieout.sinks.partitions import read_stored
 from tieout.sources.schemas import Layout
@@ -12,6 +13,8 @@ from tieout.sources.schemas import Layout
 
 def export_table(rows: DataFrame, root: str, name: str) -> str:
     """Write dated rows under ``root/name/date_stamp=…/run_id=…`` and return the new run id."""
+    if "as_of_date" not in rows.columns:
+        raise SchemaMismatchError(f"{name} has no as_of_date to be exported under")
     run_id = str(uuid.uuid4())
     stamped = rows.withColumns({"date_stamp": date_stamp("as_of_date"), "run_id": F.lit(run_id)})
     stamped.write.mode("append").partitionBy("date_stamp", "run_id").parquet(f"{root}/{name}")

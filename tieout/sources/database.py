@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.errors import SchemaMismatchError
+from tieout.sources.feeds import Feed, file_dates
 from tieout.sources.schemas import TABLES, conform_types
 from tieout.sources.tables import rows_of_dates
 
@@ -34,7 +35,8 @@ class DatabaseTable:
 class BookDatabase:
     """A source that reads large tables over several connections, with filters pushed down.
 
-    ``properties`` are JDBC connection properties such as the user and password.
+    ``properties`` are JDBC connection properties such as the user and password. If the feeds are
+    not in the database, pass this source to `FeedFolders` as its books.
     """
 
     spark: SparkSession
@@ -55,6 +57,9 @@ class BookDatabase:
         if absent := [name for name in TABLES[table] if remote.column(name).lower() not in found]:
             raise SchemaMismatchError(f"{remote.name} has no column for {', '.join(absent)}")
 
+    def delivered_dates(self, feed: Feed, dates: Sequence[date] | None = None) -> set[date]:
+        return file_dates(self.read(feed.table, dates), feed)
+
     def _remote(self, table: str) -> DatabaseTable:
         return self.tables.get(table, DatabaseTable(table))
 

@@ -45,7 +45,8 @@ def list_feed_files(
             day = date.fromisoformat(f"20{stamp}")
         except ValueError:
             continue
-        if (dates is None or day in dates) and (participants is None or participant in participants):
+        is_wanted_day = dates is None or day in dates
+        if is_wanted_day and (participants is None or participant in participants):
             chosen.append(FeedFile(entry.path, entry.name, entry.size, participant, day))
     return chosen
 
@@ -65,7 +66,7 @@ def scan_dated_feed(
     return read_lines(spark, files, encoding)
 
 
-def read_lines(spark: SparkSession, files: Sequence[FeedFile], encoding: str = LATIN_1) -> DataFrame:
+def read_lines(spark: SparkSession, files: Sequence[FeedFile], encoding: str) -> DataFrame:
     """Decode files of a single-byte encoding into lines, numbered from 1 in each file.
 
     Large files are read in splits, side by side. Each split counts its own lines, and the counts
@@ -104,6 +105,10 @@ class FeedFolders:
         if all(feed.table != table for feed in FEEDS):
             self.books.check(table)
 
+    def delivered_dates(self, feed: Feed, dates: Sequence[date] | None = None) -> set[date]:
+        files = list_feed_files(self.spark, f"{self.path}/{feed.name}", feed, dates)
+        return {file.as_of_date for file in files}
+
 
 def _numbered_lines(text: DataFrame, encoding: str) -> DataFrame:
     split = ["split_start", "file_name"]

@@ -17,6 +17,7 @@ from tieout.errors import RejectedLinesError
 from tieout.functions.amounts import is_readable_quantity, parse_decimal_comma
 from tieout.functions.dates import format_compact_date, parse_compact_date
 from tieout.functions.text import has_content, normalize_tax_id, trimmed
+from tieout.operators.calendar import Calendar
 from tieout.operators.joins import lookup_table
 
 FIELD_SEPARATOR = ";"
@@ -97,6 +98,12 @@ def lines_of_dates(lines: DataFrame, feed: Feed, dates: Sequence[date]) -> DataF
     return lines.where(file_date(feed).isin(list(dates)))
 
 
+def file_dates(lines: DataFrame, feed: Feed) -> set[date]:
+    """The business dates that have a well-named file. Only the file names are read."""
+    files = with_file_identity(lines.select("file_name").distinct(), feed)
+    return set(Calendar.of(files).dates)
+
+
 def delivered_files(lines: DataFrame, feed: Feed, *measures: Column) -> DataFrame:
     """One row per well-named file, with its line count, its arrival and any further aggregates."""
     files = lines.groupBy("file_name").agg(

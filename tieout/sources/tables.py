@@ -8,8 +8,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.files import literal_path
-from tieout.sources.feeds import FEEDS, lines_of_dates
+from tieout.files import is_file, literal_path
+from tieout.sources.feeds import FEEDS, Feed, file_dates, lines_of_dates
 from tieout.sources.schemas import TABLES, check_schema, ddl
 
 
@@ -24,6 +24,9 @@ class Source(Protocol):
     def check(self, table: str) -> None:
         """Fail if the stored table does not match its declared schema."""
 
+    def delivered_dates(self, feed: Feed, dates: Sequence[date] | None = None) -> set[date]:
+        """The business dates, of all or of those given, that have a well-named file of the feed."""
+
 
 def rows_of_dates(rows: DataFrame, table: str, dates: Sequence[date] | None) -> DataFrame:
     """Keep the given business dates of a dated table. Other tables hold for every date."""
@@ -55,13 +58,18 @@ class TableFolder:
     def check(self, table: str) -> None:
         check_schema(self.spark.read.parquet(self._location(table)), table)
 
+    def delivered_dates(self, feed: Feed, dates: Sequence[date] | None = None) -> set[date]:
+        return file_dates(self.read(feed.table, dates), feed)
+
     def stream(self, table: str) -> DataFrame:
         """The table as a stream of the files that appear in it."""
         reader = self.spark.readStream.schema(ddl(TABLES[table]))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # A file stream refuses the path of a single file, but not a pattern that matches one.
-        return reader.parquet(f"{literal_path(self.path)}/{{{table}.parquet}}")
+        if is_file(self.spark, f"{self.path}/{table}.parquet"):
+            # A file stream refuses the path of a single file, but not a pattern that matches one.
+            return reader.parquet(f"{literal_path(self.path)}/{{{table}.parquet}}")
+        return reader.parquet(self._location(table))
 
     def _location(self, table: str) -> str:
         return f"{literal_path(self.path)}/{table}.parquet"

@@ -54,7 +54,8 @@ class FeedReadiness(UpsertJob):
             F.count("*").alias("line_count"),
         )
         both = F.isnotnull("positions_at") & F.isnotnull("companion_at")
-        return pairs.withColumn("ready_at", F.when(both, F.greatest("positions_at", "companion_at")))
+        later = F.greatest("positions_at", "companion_at")
+        return pairs.withColumn("ready_at", F.when(both, later))
 
 
 class LatestCustody(UpsertJob):

@@ -64,7 +64,9 @@ class UpsertJob(StreamJob):
     @property
     def table(self) -> KeyedTable:
         path = f"{self.folder}/table"
-        return KeyedTable(self.spark, path, self.layout, self.keys, self.partition_by, self.newest_by)
+        return KeyedTable(
+            self.spark, path, self.layout, self.keys, self.partition_by, self.newest_by
+        )
 
     @abstractmethod
     def changes(self) -> DataFrame:

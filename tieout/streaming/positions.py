@@ -100,8 +100,9 @@ class BookHoldings(UpsertJob):
         self.table.upsert(self._add_up(union_all(added, stored)), batch)
 
     def _add_up(self, parts: DataFrame) -> DataFrame:
+        additive = ("lots", "late_lots", "unvalued_lots", "notional")
         return parts.groupBy(*self.keys).agg(
-            *(F.sum(name).alias(name) for name in ("lots", "late_lots", "unvalued_lots", "notional")),
+            *(F.sum(name).alias(name) for name in additive),
             F.max("last_posted_at").alias("last_posted_at"),
         )
 
