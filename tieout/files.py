@@ -1,6 +1,7 @@
 """File listings on any file system that the session can reach."""
 
 import re
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -26,10 +27,15 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def list_entries(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
+def list_entries(spark: SparkSession, folder: str, pattern: str) -> Iterator[Entry]:
     """The entries below ``folder`` that match a Hadoop glob; none if the folder is absent."""
-    found = _glob(spark, f"{literal_path(folder)}/{pattern}")
-    return [Entry(status.getPath().toString(), status.getLen()) for status in found]
+    for status in _glob(spark, f"{literal_path(folder)}/{pattern}"):
+        yield Entry(status.getPath().toString(), status.getLen())
+
+
+def first_entry(spark: SparkSession, folder: str, pattern: str) -> Entry | None:
+    """The first match in name order, without fetching the others from the JVM."""
+    return next(list_entries(spark, folder, pattern), None)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -37,7 +43,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return any(status.isFile() for status in _glob(spark, literal_path(path)))
 
 
-def _glob(spark: SparkSession, pattern: str) -> list:
+def _glob(spark: SparkSession, pattern: str) -> Iterable:
     context = spark.sparkContext
     path = context._jvm.org.apache.hadoop.fs.Path(pattern)
-    return list(path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path) or ())
+    return path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path) or ()

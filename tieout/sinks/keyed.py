@@ -84,7 +84,7 @@ class KeyedTable:
         """The finished batches of the latest base that has any, in ascending order."""
         bases = [entry.path for entry in list_entries(self.spark, self.path, "base=*")]
         for base in sorted(bases, key=_folder_number, reverse=True):
-            if markers := list_entries(self.spark, base, "batch=*/_SUCCESS"):
+            if markers := list(list_entries(self.spark, base, "batch=*/_SUCCESS")):
                 return sorted(_folder_number(marker.parent) for marker in markers)
         return []
 

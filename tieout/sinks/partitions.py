@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.files import Entry, list_entries, literal_path
+from tieout.files import Entry, first_entry, literal_path
 from tieout.sources.schemas import Layout, ddl, empty_table
 
 
@@ -26,24 +26,25 @@ def replace_partitions(
         "/".join(f"{name}={value}" for name, value in zip(partition_by, values, strict=True))
         for values in covered
     ]
-    before = _data_files(spark, path, folders)
+    before = _first_files(spark, path, folders)
     _overwrite(rows, path, partition_by, file_format, "dynamic")
-    untouched = before and before & _data_files(spark, path, folders)
+    untouched = before and before & _first_files(spark, path, folders)
     for folder in {entry.parent for entry in untouched}:
         _overwrite(rows.limit(0), folder, partition_by, file_format, "static")
 
 
 def read_stored(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """A stored Parquet table in the given layout; empty if nothing was ever written."""
-    if not list_entries(spark, path, "[^_.]*"):
+    if not first_entry(spark, path, "[^_.]*"):
         return empty_table(spark, layout)
     return spark.read.schema(ddl(layout)).parquet(literal_path(path)).selectExpr(*layout)
 
 
-def _data_files(spark: SparkSession, path: str, folders: Sequence[str]) -> set[Entry]:
-    if not folders or not list_entries(spark, path, "*=*"):
+def _first_files(spark: SparkSession, path: str, folders: Sequence[str]) -> set[Entry]:
+    """One data file of each folder that has any. Every write names its files anew."""
+    if not folders or not first_entry(spark, path, "*=*"):
         return set()
-    return {entry for folder in folders for entry in list_entries(spark, path, f"{folder}/part-*")}
+    return {first_entry(spark, path, f"{folder}/part-*") for folder in folders} - {None}
 
 
 def _overwrite(
