@@ -45,6 +45,12 @@ def test_feed_lines_are_split_once_and_never_shuffled(spark, small_dir, plan_of,
     assert "hashpartitioning" not in plan
 
 
+def test_costly_cleaning_is_not_copied_into_filters(spark, small_dir, plan_of):
+    plan = plan_of(QUERIES["holder_name_mismatches"](spark, small_dir))
+    assert plan.count("regexp_replace(cells") == 1
+    assert plan.count("translate(") == 2
+
+
 def test_a_comparison_is_one_shuffle(spark, plan_of):
     side = spark.range(100).selectExpr("id % 7 AS code", "id AS quantity")
     assert plan_of(reconcile(side, side, ["code"])).count("Exchange") == 1

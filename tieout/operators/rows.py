@@ -1,4 +1,4 @@
-"""Unions, and picking the first of many rows without sorting a whole group in one task."""
+"""General row operators: unions, and first rows found without sorting a group in one task."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -19,6 +19,15 @@ def union_sources(*frames: DataFrame) -> DataFrame:
     )
 
 
+def evaluated_once(**columns: Column) -> Column:
+    """Select costly columns through a one-row generator, so that each is computed once per row.
+
+    The optimizer copies a projected expression into every filter that uses it, and pushes the
+    copies below aggregates. It does not move filters through a generator.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
 def first_non_null(column: str, order: Sequence[Column | str]) -> Column:
     """Aggregate: the column's first value in ascending ``order``, skipping nulls."""
     return F.min_by(column, F.when(F.isnotnull(column), F.struct(*order)))

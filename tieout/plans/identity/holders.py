@@ -8,7 +8,7 @@ from tieout.functions.text import fold_name
 from tieout.ledgers import Ledgers
 from tieout.operators.custody import LINE_ORDER
 from tieout.operators.joins import drop_listed, lookup, lookup_table
-from tieout.operators.rows import first_non_null
+from tieout.operators.rows import evaluated_once, first_non_null
 from tieout.operators.similarity import similar_names
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.workspace import staged
@@ -61,7 +61,8 @@ def holder_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     spellings = (
         ledgers.holder_positions.groupBy("tax_id", "holder_name")
         .count()
-        .groupBy("tax_id", fold_name("holder_name").alias("custody_name"))
+        .select("*", evaluated_once(custody_name=fold_name("holder_name")))
+        .groupBy("tax_id", "custody_name")
         .agg(F.sum("count").alias("line_count"))
     )
     return (
@@ -101,9 +102,8 @@ def match_holders_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _book_names(ledgers: Ledgers) -> DataFrame:
-    return ledgers.persons.select(
-        F.col("client_id").alias("person_id"), "tax_id", fold_name("holder_name").alias("book_name")
-    )
+    book_name = evaluated_once(book_name=fold_name("holder_name"))
+    return ledgers.persons.select(F.col("client_id").alias("person_id"), "tax_id", book_name)
 
 
 def _latest_first() -> Column:

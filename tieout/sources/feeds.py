@@ -19,6 +19,7 @@ from tieout.functions.dates import format_compact_date, parse_compact_date
 from tieout.functions.text import has_content, normalize_tax_id, trimmed
 from tieout.operators.calendar import Calendar
 from tieout.operators.joins import lookup_table
+from tieout.operators.rows import evaluated_once
 
 FIELD_SEPARATOR = ";"
 
@@ -29,6 +30,8 @@ FIELD_PARSERS = {
     "maturity_date": parse_compact_date,
     "quantity": parse_decimal_comma,
 }
+# Nearly every job filters on these, so they are parsed up front; the others only where used.
+FILTERED_FIELDS = ("tax_id", "instrument_code", "instrument_type")
 
 
 @dataclass(frozen=True)
@@ -114,7 +117,7 @@ def delivered_files(lines: DataFrame, feed: Feed, *measures: Column) -> DataFram
 
 def with_file_identity(rows: DataFrame, feed: Feed) -> DataFrame:
     """The rows of well-named files, with ``feed``, ``participant`` and ``as_of_date``."""
-    identity = _evaluated_once(as_of_date=file_date(feed), participant=file_participant())
+    identity = evaluated_once(as_of_date=file_date(feed), participant=file_participant())
     return rows.select("*", F.lit(feed.name).alias("feed"), identity).where(
         "as_of_date IS NOT NULL"
     )
@@ -129,24 +132,24 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     body = lines.where(has_content("line_text"))
     if feed.header or feed.trailer:
         body = body.join(_framing_lines(body, feed), ["line_no", "file_name"], "left_anti")
-    split = body.select(
-        "file_name",
-        "line_no",
-        "line_text",
-        _evaluated_once(as_of_date=file_date(feed), cells=F.split("line_text", FIELD_SEPARATOR)),
-    )
-    reason = _rejection_reason(feed)
-    return split.select(
-        "file_name",
-        "line_no",
-        file_participant().alias("participant"),
-        "as_of_date",
-        *(
-            FIELD_PARSERS.get(name, trimmed)(F.get("cells", position)).alias(name)
-            for name, position in feed.fields.items()
-        ),
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
+    fields = {
+        name: FIELD_PARSERS.get(name, trimmed)(F.get("cells", position))
+        for name, position in feed.fields.items()
+    }
+    keys = {name: fields[name] for name in FILTERED_FIELDS if name in fields}
+    cells = F.split("line_text", FIELD_SEPARATOR)
+    return (
+        body.select("*", evaluated_once(as_of_date=file_date(feed), cells=cells))
+        .select("*", evaluated_once(reason=_rejection_reason(feed), **keys))
+        .select(
+            "file_name",
+            "line_no",
+            file_participant().alias("participant"),
+            "as_of_date",
+            *(name if name in keys else value.alias(name) for name, value in fields.items()),
+            "reason",
+            F.expr("IF(reason IS NULL, NULL, line_text) AS line_text"),
+        )
     )
 
 
@@ -206,12 +209,3 @@ def _rejection_reason(feed: Feed) -> Column:
         readable = is_readable_quantity(F.get("cells", feed.fields["quantity"]))
         reason = reason.when(~readable, "bad_quantity")
     return reason
-
-
-def _evaluated_once(**columns: Column) -> Column:
-    """Emit columns through a one-row generator.
-
-    The optimizer copies a projected expression into every filter that uses it, so a line would be
-    split once per predicate. It does not move filters through a generator.
-    """
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
