@@ -35,18 +35,26 @@ def clusters(links):
     return bag((member, root, sizes[root], hops) for member, (root, hops) in found.items())
 
 
-def computed(spark, links, **options):
-    table = frame(spark, links, member="int", value="int")
+def computed(spark, links, kind="int", **options):
+    table = frame(spark, links, member=kind, value=kind)
     groups = connected_groups(table, "member", "value", **options)
     hops = hops_to_group_id(table, groups, "member", "value", **options)
     return bag(hops.select("member", "group_id", "group_members", "hops"))
 
 
-def test_a_long_chain_and_a_hub(spark):
+@pytest.mark.parametrize("links_per_shard", [100_000, 5000])
+def test_a_long_chain_that_ends_in_a_hub(spark, links_per_shard):
     chain = random.Random(0).sample(range(2000), 2000)
     links = [(member, place + side) for place, member in enumerate(chain) for side in (0, 1)]
-    links += [(member, -1) for member in range(5000, 8000)] + [(9000, -2), (9000, -2)]
-    assert computed(spark, links) == clusters(links)
+    links += [(member, value) for member in range(5000, 8000) for value in (0, member)]
+    links += [(9000, -2), (9000, -2)]
+    assert computed(spark, links, links_per_shard=links_per_shard) == clusters(links)
+
+
+def test_texts_that_differ_after_a_nul_stay_apart(spark):
+    links = [("a\0x", "v\0x"), ("b", "v\0x"), ("b", "v\0y"), ("c", "v\0y")]
+    links += [("a\0y", "w"), ("d", "w")]
+    assert computed(spark, links, kind="string") == clusters(links)
 
 
 def test_contraction_alone_joins_a_chain_within_each_scope(spark):

@@ -21,9 +21,9 @@ from tieout.workspace import shared_folder
 def plan_of(capsys, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
 
-    def explain(rows):
+    def explain(rows, mode="simple"):
         capsys.readouterr()
-        rows.explain()
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -46,7 +46,9 @@ def test_feed_lines_are_split_once_and_never_shuffled(spark, small_dir, plan_of,
 
 
 def test_costly_cleaning_is_not_copied_into_filters(spark, small_dir, plan_of):
-    plan = plan_of(QUERIES["holder_name_mismatches"](spark, small_dir))
+    plans = plan_of(QUERIES["holder_name_mismatches"](spark, small_dir), "cost")
+    # The optimized logical plan, because the physical one does not print all expressions.
+    plan = plans.partition("== Physical Plan ==")[0]
     assert plan.count("regexp_replace(cells") == 1
     assert plan.count("translate(") == 2
 

@@ -12,8 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import lookup
-from tieout.operators.rows import union_all
+from tieout.operators.joins import flag_listed, keep_listed, lookup
+from tieout.operators.rows import repeated_values, union_all
 from tieout.workspace import measured, staged
 
 # The most links that one task is asked to hold in memory.
@@ -67,21 +67,18 @@ def hops_to_group_id(
 ) -> DataFrame:
     """The rows of `connected_groups` with ``hops``, the fewest links from member to group id.
 
-    Each group's links are dealt into shards of bounded size, and a task walks its shards to the
-    end. That settles a group of one shard at once, however deep it is. The shards of a larger
-    group then swap distances and walk again until none improves.
+    A group that fits in a shard is walked by one task in one go, however deep it is. Larger groups
+    are spread over several.
     """
-    shards = F.ceil(F.col("group_links") / links_per_shard)
-    state = lookup(links.select(member, via).distinct(), groups, [member], "inner").withColumns(
-        {
-            "shard": F.pmod(F.xxhash64(member, via), shards),
-            "hops": F.when(F.col(member) == F.col("group_id"), 0),
-        }
-    )
-    state, split = measured(_walk_shards(state, member, via), F.count_if(shards > 1))
-    if split:
-        state = union_all(state.where(shards <= 1), _settle(state.where(shards > 1), member, via))
-    return state.groupBy(*groups.columns).agg(F.min("hops").alias("hops"))
+    placed = lookup(links.select(member, via).distinct(), groups, [member], "inner")
+    start = F.when(F.col(member) == F.col("group_id"), 0)
+    is_large = F.col("group_links") > links_per_shard
+    state, large_links = measured(placed.withColumn("hops", start), F.count_if(is_large))
+    small = state.where(~is_large).where("group_members > 1").withColumn("shard", F.lit(0))
+    distances = [state.where("hops = 0"), _walk_shards(small, member, via)]
+    if large_links:
+        distances.append(_walk_large_groups(state.where(is_large), member, via, links_per_shard))
+    return union_all(*distances).groupBy(*groups.columns).agg(F.min("hops").alias("hops"))
 
 
 def _star_edges(links: DataFrame, member: str, via: str, within: Sequence[str]) -> DataFrame:
@@ -113,7 +110,7 @@ def _finish_in_memory(edges: DataFrame, within: Sequence[str]) -> DataFrame:
     """One ``parent`` for all connected nodes of a graph that is known to be small."""
 
     def join_trees(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([shard["node"], shard["neighbour"]]))
+        nodes, ends = np.unique(pd.concat([shard["node"], shard["neighbour"]]), return_inverse=True)
         near, far = np.split(ends, 2)
         root = np.arange(len(nodes))
         while (root[near] != root[far]).any():
@@ -134,26 +131,47 @@ def _follow(rows: DataFrame, column: str, parents: DataFrame, within: Sequence[s
     return moved.withColumn(column, F.coalesce("moved_to", column)).drop("moved_to")
 
 
+def _walk_large_groups(state: DataFrame, member: str, via: str, links_per_shard: int) -> DataFrame:
+    """Walk only the members that bridge shared values; all others lie one hop beyond those.
+
+    A group that is large because of a few widely shared values is left with very few links.
+    """
+    shared = staged(keep_listed(state, repeated_values(state, via), [via]), "links")
+    bridges = flag_listed(shared, repeated_values(shared, member), [member], "is_bridge")
+    bridges = bridges.where("is_bridge OR hops = 0")
+    shards = bridges.groupBy("group_id").agg(F.ceil(F.count("*") / links_per_shard).alias("shards"))
+    dealt = lookup(bridges, shards, ["group_id"]).withColumn(
+        "shard", F.pmod(F.xxhash64(member, via), "shards")
+    )
+    settled = _settle(dealt, member, via)
+    return union_all(settled, lookup(shared.drop("hops"), _hops_through(settled, via), [via]))
+
+
 def _settle(state: DataFrame, member: str, via: str) -> DataFrame:
-    """Swap the best known distances between shards and walk again, until nothing improves."""
+    """Walk the shards and swap the best known distances between them, until nothing improves."""
     while True:
-        best = state.groupBy(member).agg(F.min("hops").alias("best_hops"))
-        nearest = state.groupBy(via).agg(F.min("hops").alias("via_hops"))
-        swapped = lookup(lookup(state, best, [member]), nearest, [via])
-        offered = F.least("best_hops", F.col("via_hops") + 1)
-        swapped, improved = measured(swapped, F.count_if(~F.equal_null(offered, "hops")))
+        state = staged(_walk_shards(state, member, via), "hops")
+        own = state.groupBy(member).agg(F.min("hops").alias("own"))
+        through = _hops_through(state, via).withColumnRenamed("hops", "through")
+        offers = lookup(lookup(state, own, [member]), through, [via])
+        best = F.least("own", "through")
+        offers, improved = measured(offers, F.count_if(~F.equal_null(best, "hops")))
         if not improved:
             return state
-        state = swapped.withColumn("hops", offered).drop("best_hops", "via_hops")
-        state = staged(_walk_shards(state, member, via), "hops")
+        state = offers.withColumn("hops", best).drop("own", "through")
+
+
+def _hops_through(state: DataFrame, via: str) -> DataFrame:
+    """Per value, the distance at which its members can be reached through it."""
+    return state.groupBy(via).agg((F.min("hops") + 1).alias("hops"))
 
 
 def _walk_shards(state: DataFrame, member: str, via: str) -> DataFrame:
     """Lower ``hops`` as far as each shard's own links allow, breadth first."""
 
     def walk(shard: pd.DataFrame) -> pd.DataFrame:
-        members, member_ids = pd.factorize(shard[member])
-        values, _ = pd.factorize(shard[via])
+        member_ids, members = np.unique(shard[member], return_inverse=True)
+        _, values = np.unique(shard[via], return_inverse=True)
         links_of_member = shard.groupby(members).indices
         links_of_value = shard.groupby(values).indices
         hops = np.full(len(member_ids), np.inf)
@@ -170,6 +188,4 @@ def _walk_shards(state: DataFrame, member: str, via: str) -> DataFrame:
         found = hops[members]
         return shard.assign(hops=pd.array(np.where(np.isfinite(found), found, np.nan), "Int32"))
 
-    # A member alone in its group is the group's id, and has nowhere to walk.
-    linked = state.where("group_members > 1").groupBy("group_id", "shard")
-    return union_all(state.where("group_members = 1"), linked.applyInPandas(walk, state.schema))
+    return state.groupBy("group_id", "shard").applyInPandas(walk, state.schema)

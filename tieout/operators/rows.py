@@ -28,6 +28,11 @@ def evaluated_once(**columns: Column) -> Column:
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
 
 
+def repeated_values(rows: DataFrame, column: str) -> DataFrame:
+    """The values that the column has in more than one row."""
+    return rows.groupBy(column).count().where("count > 1").select(column)
+
+
 def first_non_null(column: str, order: Sequence[Column | str]) -> Column:
     """Aggregate: the column's first value in ascending ``order``, skipping nulls."""
     return F.min_by(column, F.when(F.isnotnull(column), F.struct(*order)))

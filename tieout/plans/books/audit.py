@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tieout.ledgers import Ledgers
 from tieout.operators.book import exclude_generic_codes
 from tieout.operators.joins import flag_listed, keep_listed
-from tieout.operators.rows import union_all
+from tieout.operators.rows import repeated_values, union_all
 from tieout.rules import DEFAULT_RULES, Rules
 
 # People have 11 digits, companies and funds 14.
@@ -32,7 +32,7 @@ def ambiguous_instrument_codes(
     """Codes that several securities share, and whether their type, maturity or price differs."""
     ledgers = Ledgers.open(spark, data_dir, rules)
     coded = exclude_generic_codes(ledgers.securities, rules)
-    sharing = keep_listed(coded, _repeated(coded, "instrument_code"), ["instrument_code"])
+    sharing = keep_listed(coded, repeated_values(coded, "instrument_code"), ["instrument_code"])
     return (
         flag_listed(sharing, ledgers.history, ["security_id"], "held")
         .groupBy("instrument_code")
@@ -96,7 +96,7 @@ def _person_findings(ledgers: Ledgers) -> DataFrame:
     return union_all(
         _findings(orphans, "client_id", client_without_person="true"),
         _findings(
-            flag_listed(persons, _repeated(persons, "tax_id"), ["tax_id"], "shared"),
+            flag_listed(persons, repeated_values(persons, "tax_id"), ["tax_id"], "shared"),
             "client_id",
             blank_tax_id="tax_id IS NULL",
             odd_tax_id=f"tax_id NOT RLIKE r'{WELL_FORMED_TAX_ID}'",
@@ -112,7 +112,3 @@ def _findings(entities: DataFrame, id_column: str, **offending: str) -> DataFram
     return entities.selectExpr(id_column, stacked).selectExpr(
         "rule", f"{id_column} AS entity_id", "row_count"
     )
-
-
-def _repeated(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(column).count().where("count > 1")
