@@ -108,6 +108,20 @@ def test_late_postings_add_up_and_apply_once(spark, tmp_path):
     assert bag(store.read().drop("on_time_qty")) == bag(specified(folder, "reconcile_instruments"))
 
 
+def test_the_stored_reconciliation_takes_in_new_dates(spark, tmp_path):
+    store = late_postings.reconciliation_store(spark, str(tmp_path / "store"))
+    days = [date(2023, 3, 23), date(2023, 3, 24)]
+    for arrived in (days[:1], days):
+        tables = golden.tables(arrived)
+        tables["position_history"] += [(day, 1, 101, "2", None, "2023-04-30") for day in arrived]
+        folder = write_tables(tmp_path / "in", **tables)
+        job = (TableFolder(spark, folder), DEFAULT_RULES, store)
+        late_postings.store_on_time_state(*job)
+        changes = late_postings.apply_late_postings(*job).select("as_of_date", "diff_after")
+        assert changes.collect() == [(arrived[-1], 0)]
+    assert bag(store.read().drop("on_time_qty")) == bag(specified(folder, "reconcile_instruments"))
+
+
 def test_quarantining_again_adds_no_line_twice(spark, messy_dir, golden_dir, tmp_path):
     for data_dir in (messy_dir, messy_dir, golden_dir):
         stored = write_quarantine(Ledgers.open(spark, data_dir, DEFAULT_RULES), str(tmp_path))

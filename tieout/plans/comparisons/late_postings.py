@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tieout.functions.amounts import QUANTITY, or_zero
 from tieout.functions.dates import is_after_day
 from tieout.ledgers import Ledgers
+from tieout.operators.calendar import Calendar
 from tieout.operators.compare import INSTRUMENT_DAY, flag_one_sided, totals, with_diff
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sinks.keyed import KeyedTable
@@ -35,9 +36,10 @@ def reconciliation_store(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def store_on_time_state(source: Source, rules: Rules, store: KeyedTable) -> None:
-    """Reconcile all custody files with the lots posted on time, unless the store has that."""
-    compared = _ledgers(source, rules, late=False).by_instrument
-    store.upsert(compared.withColumn("on_time_qty", F.col("book_qty")), batch=0)
+    """For the dates that the store lacks, reconcile all custody files with the on-time lots."""
+    is_stored = F.col("as_of_date").isin(Calendar.of(store.read()).dates)
+    compared = _ledgers(source, rules, late=False).by_instrument.where(~is_stored)
+    store.upsert(compared.withColumn("on_time_qty", F.col("book_qty")))
 
 
 def apply_late_postings(source: Source, rules: Rules, store: KeyedTable) -> DataFrame:
