@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 
 from tests.support import bag, frame, specified
+from tieout.operators import graphs
 from tieout.operators.graphs import connected_groups, hops_to_group_id
 from tieout.plans.breaks import break_cases
 from tieout.plans.funds import fund_identity_clusters
@@ -51,18 +53,27 @@ def test_a_long_chain_that_ends_in_a_hub(spark, links_per_shard):
     assert computed(spark, links, links_per_shard=links_per_shard) == clusters(links)
 
 
+def test_the_passes_over_a_chain_grow_with_its_shards_and_not_its_hops(spark):
+    chain = random.Random(0).sample(range(2000), 2000)
+    links = [(member, place + side) for place, member in enumerate(chain) for side in (0, 1)]
+    with patch.object(graphs, "staged", wraps=graphs.staged) as stages:
+        assert computed(spark, links, links_per_shard=500) == clusters(links)
+    passes = sum(call.args[1] == "walked" for call in stages.call_args_list)
+    assert 1 < passes <= 3 * len(links) / 500
+
+
 def test_texts_that_differ_after_a_nul_stay_apart(spark):
     links = [("a\0x", "v\0x"), ("b", "v\0x"), ("b", "v\0y"), ("c", "v\0y")]
     links += [("a\0y", "w"), ("d", "w")]
     assert computed(spark, links, kind="string") == clusters(links)
 
 
-def test_contraction_alone_joins_a_chain_within_each_scope(spark):
+def test_shards_of_one_edge_still_join_a_chain_within_each_scope(spark):
     chain = random.Random(0).sample(range(300), 300)
     links = [("whole", member, at + side) for at, member in enumerate(chain) for side in (0, 1)]
     links += [("cut", member, value) for _, member, value in links if value != 100]
     table = frame(spark, links, scope="string", member="int", value="int")
-    groups = connected_groups(table, "member", "value", ["scope"], links_per_shard=0)
+    groups = connected_groups(table, "member", "value", ["scope"], links_per_shard=1)
     found = search(((scope, member), (scope, value)) for scope, member, value in links)
     expected = [(*member, root[1]) for member, (root, _) in found.items()]
     assert bag(groups.select("scope", "member", "group_id")) == bag(expected)

@@ -1 +1,8 @@
 """Tie out a manager's fixed-income books to its custodian's daily files, on Apache Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task functions travel with the helpers that they call, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

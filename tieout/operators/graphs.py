@@ -1,25 +1,65 @@
-"""Groups of members that chains of shared values connect, and distances within them.
+"""Connected components, and distances within them.
 
-The input is a table of links: ``member`` has the value ``via``. Members that share a value are
-never paired with each other, so a value shared by millions costs one row per link.
+Most callers have a table of links: ``member`` has the value ``via``. Members that share a value
+are never paired with each other, so a value shared by millions costs one row per link. Graphs of
+every size take the same steps; a task holds one shard of links at a time.
 """
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import flag_listed, keep_listed, lookup
-from tieout.operators.rows import repeated_values, union_all
-from tieout.workspace import measured, staged
+from tieout.operators.batches import dense_ids, in_shards
+from tieout.operators.joins import keep_listed, lookup
+from tieout.operators.rows import union_all
+from tieout.workspace import staged
 
-# The most links that one task is asked to hold in memory.
 LINKS_PER_SHARD = 200_000
 
 
+def connected_nodes(
+    edges: DataFrame, within: Sequence[str] = (), links_per_shard: int = LINKS_PER_SHARD
+) -> DataFrame:
+    """Give each end of the edges (``node``, ``neighbour``) a ``root``: one node of its component.
+
+    Edges connect only inside equal values of ``within``. Ordering a component's nodes by ``path``
+    keeps neighbours close together.
+
+    The graph is shrunk by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020) until no
+    edge is left. In each step every shard of edges runs a union-find, and a node merges into the
+    lowest-hashing node that any shard connects it to. However the edges are dealt out, a constant
+    share of the nodes goes in each step, and no node's edges have to meet in one task.
+    """
+    merges = []
+    edges = edges.select(*within, "node", "neighbour").where("node <> neighbour")
+    edges = staged(edges.distinct(), "edges")
+    while not merges or not edges.isEmpty():
+        parents = _choose_parents(edges, within, len(merges), links_per_shard)
+        merges.append(staged(parents, "parents"))
+        edges = staged(_merge_nodes(edges, merges[-1], within), "edges")
+    # Composed from the smallest table up, so that each is joined once at its own size.
+    roots = merges.pop()
+    for parents in reversed(merges):
+        above = roots.selectExpr("node AS root", *within, "root AS top", "path AS top_path")
+        roots = lookup(parents, above, ["root", *within]).selectExpr(
+            *within, "node", "ifnull(top, root) AS root", "ifnull(top_path || path, path) AS path"
+        )
+    return roots
+
+
+def to_roots(
+    rows: DataFrame, column: str, roots: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
+    """Replace the nodes in ``column`` by their roots, where they have one."""
+    moves = roots.selectExpr(f"node AS {column}", *within, "root AS moved_to")
+    moved = lookup(rows, moves, [column, *within])
+    return moved.withColumn(column, F.coalesce("moved_to", column)).drop("moved_to")
+
+
 def connected_groups(
     links: DataFrame,
     member: str,
@@ -29,33 +69,19 @@ def connected_groups(
 ) -> DataFrame:
     """One row per member with ``group_id``, its group's lowest member, and the group's size.
 
-    ``group_members`` and ``group_links`` count the group's members and link rows. Links connect
-    only inside equal values of ``within``. ``links`` is read several times, so store it first.
-
-    The graph is shrunk by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): every
-    node merges into the neighbour with the lowest hash. About half of the nodes go in each step,
-    however long the chains are. Once what is left has been counted to fit in a shard, it is
-    finished in memory, which saves the last dozen steps.
+    ``group_members`` and ``group_links`` count the group's members and link rows; ``path`` is that
+    of `connected_nodes`. ``links`` is read several times, so store it first.
     """
-    node = ["node", *within]
-    edges = staged(_star_edges(links, member, via, within), "edges")
-    merges = []
-    while edges.count() > links_per_shard:
-        merges.append(_choose_parents(edges, node, step=len(merges)))
-        edges = staged(_merge_nodes(edges, merges[-1], within), "edges")
-    roots = _finish_in_memory(edges, within)
-    # Composed from the smallest table up, so that each is joined once at its own size.
-    for parents in reversed(merges):
-        roots = _follow(parents, "parent", roots, within)
-
+    roots = connected_nodes(_star_edges(links, member, via, within), within, links_per_shard)
     members = links.groupBy(member, *within).agg(F.count("*").alias("links"))
-    members = staged(_follow(members.withColumn("node", F.col(member)), "node", roots, within))
-    groups = members.groupBy(*node).agg(
+    members = lookup(members, roots.withColumnRenamed("node", member), [member, *within])
+    members = staged(members.withColumn("root", F.coalesce("root", member)), "members")
+    groups = members.groupBy("root", *within).agg(
         F.min(member).alias("group_id"),
         F.count("*").alias("group_members"),
         F.sum("links").alias("group_links"),
     )
-    return lookup(members, groups, node, "inner").drop("node", "links")
+    return lookup(members, groups, ["root", *within], "inner").drop("root", "links")
 
 
 def hops_to_group_id(
@@ -67,125 +93,141 @@ def hops_to_group_id(
 ) -> DataFrame:
     """The rows of `connected_groups` with ``hops``, the fewest links from member to group id.
 
-    A group that fits in a shard is walked by one task in one go, however deep it is. Larger groups
-    are spread over several.
+    The links are cut into shards along the members' paths, so that neighbours share a shard. A
+    pass walks every shard to its end and then swaps distances between shards; a group leaves once
+    nothing in it improves. The passes grow with the shards that a path crosses, not its length.
     """
-    placed = lookup(links.select(member, via).distinct(), groups, [member], "inner")
-    start = F.when(F.col(member) == F.col("group_id"), 0)
-    is_large = F.col("group_links") > links_per_shard
-    state, large_links = measured(placed.withColumn("hops", start), F.count_if(is_large))
-    small = state.where(~is_large).where("group_members > 1").withColumn("shard", F.lit(0))
-    distances = [state.where("hops = 0"), _walk_shards(small, member, via)]
-    if large_links:
-        distances.append(_walk_large_groups(state.where(is_large), member, via, links_per_shard))
-    return union_all(*distances).groupBy(*groups.columns).agg(F.min("hops").alias("hops"))
+    groups = staged(groups, "groups")
+    pairs = links.select(member, F.col(via).alias("via")).distinct()
+    order = ["group_id", "path", "via"]
+    state = (
+        lookup(pairs, groups.where("group_members > 1"), [member], "inner")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr(
+            "group_id",
+            f"{member} AS member",
+            "via",
+            f"monotonically_increasing_id() DIV {links_per_shard} AS shard",
+            f"IF({member} = group_id, 0, NULL) AS hops",
+        )
+    )
+    state, passes = staged(state, "shards"), []
+    while not passes or not state.isEmpty():
+        walked = state.groupBy("shard").applyInArrow(_walk_shard, state.schema)
+        passes.append(staged(walked, "walked"))
+        state = staged(_unsettled_groups(passes[-1]), "shards")
+    hops = union_all(*passes).groupBy(F.col("member").alias(member)).agg(F.min("hops").alias("hops"))
+    return lookup(groups, hops, [member]).withColumn("hops", F.zeroifnull("hops"))
+
+
+def union_find(count: int, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to ``count`` - 1, the lowest node that the edges connect each one to."""
+    root = np.arange(count)
+    while (apart := root[near] != root[far]).any():
+        near, far = root[near[apart]], root[far[apart]]
+        np.minimum.at(root, np.maximum(near, far), np.minimum(near, far))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
 
 def _star_edges(links: DataFrame, member: str, via: str, within: Sequence[str]) -> DataFrame:
-    """Tie every member to the lowest member of each of its values, in both directions."""
-    centres = links.groupBy(via, *within).agg(F.min(member).alias("centre"))
-    spokes = lookup(links, centres, [via, *within], "inner").where(f"{member} <> centre")
-    both_ways = f"stack(2, {member}, centre, centre, {member}) AS (node, neighbour)"
-    return spokes.selectExpr(*within, both_ways)
-
-
-def _choose_parents(edges: DataFrame, node: Sequence[str], step: int) -> DataFrame:
-    """Each node's ``parent``: itself or a neighbour, whichever hashes lowest in this step."""
+    """Tie every member to the lowest member of each of its values."""
+    centres = links.groupBy(via, *within).agg(F.min(member).alias("neighbour"))
+    spokes = lookup(links, centres, [via, *within], "inner")
+    return spokes.select(*within, F.col(member).alias("node"), "neighbour")
 
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("id"))
 
-    lowest = F.least(F.min(ranked("neighbour")), ranked("node"))
-    return edges.groupBy(*node).agg(lowest["id"].alias("parent"))
+def _choose_parents(
+    edges: DataFrame, within: Sequence[str], step: int, links_per_shard: int
+) -> DataFrame:
+    """Each node's ``root`` in this step, and as its ``path`` its place among that root's nodes."""
+
+    def join_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in in_shards(batches, links_per_shard):
+            names = [*within, "node", "rank"]
+            far_ends = shard.select([*within, "neighbour", "far_rank"]).rename_columns(names)
+            ends = pa.concat_tables([shard.select(names), far_ends], promote_options="default")
+            ranks = ends["rank"].to_numpy()
+            ids, first_rows = dense_ids(*ends.columns[:-1])
+            by_rank = np.argsort(ranks[first_rows])
+            nodes = ends.take(first_rows[by_rank])
+            near, far = np.split(np.argsort(by_rank)[ids], 2)
+            root = union_find(len(nodes), near, far)
+            # Starting from a hash keeps apart the places that different shards give under one root.
+            places = (ranks[0] >> 2) + (ranks[-1] >> 2) + _depth_first_places(near, far, root)
+            found = {name: nodes[name] for name in names[:-1]}
+            found |= {"root": nodes["node"].take(root), "rank": nodes["rank"].take(root)}
+            yield from pa.table(found | {"place": places}).to_batches()
+
+    ranked = edges.selectExpr(
+        "*", f"xxhash64({step}, node) AS rank", f"xxhash64({step}, neighbour) AS far_rank"
+    )
+    offered = ranked.selectExpr(*within, "node", "node AS root", "rank", "rank AS place").schema
+    return (
+        ranked.mapInArrow(join_trees, offered.toNullable())
+        .groupBy(*within, "node")
+        .agg(F.min(F.struct("rank", "root", "place")).alias("best"))
+        .selectExpr(*within, "node", "best.root", "array(best.place) AS path")
+    )
 
 
 def _merge_nodes(edges: DataFrame, parents: DataFrame, within: Sequence[str]) -> DataFrame:
     """The distinct edges that remain between different parents."""
     for end in ("node", "neighbour"):
-        edges = _follow(edges, end, parents, within)
-    return edges.where("node <> neighbour").distinct()
-
-
-def _finish_in_memory(edges: DataFrame, within: Sequence[str]) -> DataFrame:
-    """One ``parent`` for all connected nodes of a graph that is known to be small."""
-
-    def join_trees(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
-        nodes, ends = np.unique(pd.concat([shard["node"], shard["neighbour"]]), return_inverse=True)
-        near, far = np.split(ends, 2)
-        root = np.arange(len(nodes))
-        while (root[near] != root[far]).any():
-            np.minimum.at(root, root[near], root[far])
-            while (root[root] != root).any():
-                root = root[root]
-        scope = dict(zip(within, key, strict=True))
-        return pd.DataFrame({**scope, "node": nodes, "parent": nodes[root]})
-
-    schema = edges.withColumnRenamed("neighbour", "parent").schema
-    return edges.groupBy(*within).applyInPandas(join_trees, schema)
-
-
-def _follow(rows: DataFrame, column: str, parents: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Replace the nodes in ``column`` by their parents, where they have one."""
-    moves = parents.selectExpr(f"node AS {column}", *within, "parent AS moved_to")
-    moved = lookup(rows, moves, [column, *within])
-    return moved.withColumn(column, F.coalesce("moved_to", column)).drop("moved_to")
-
-
-def _walk_large_groups(state: DataFrame, member: str, via: str, links_per_shard: int) -> DataFrame:
-    """Walk only the members that bridge shared values; all others lie one hop beyond those.
-
-    A group that is large because of a few widely shared values is left with very few links.
-    """
-    shared = staged(keep_listed(state, repeated_values(state, via), [via]), "links")
-    bridges = flag_listed(shared, repeated_values(shared, member), [member], "is_bridge")
-    bridges = bridges.where("is_bridge OR hops = 0")
-    shards = bridges.groupBy("group_id").agg(F.ceil(F.count("*") / links_per_shard).alias("shards"))
-    dealt = lookup(bridges, shards, ["group_id"]).withColumn(
-        "shard", F.pmod(F.xxhash64(member, via), "shards")
-    )
-    settled = _settle(dealt, member, via)
-    return union_all(settled, lookup(shared.drop("hops"), _hops_through(settled, via), [via]))
-
-
-def _settle(state: DataFrame, member: str, via: str) -> DataFrame:
-    """Walk the shards and swap the best known distances between them, until nothing improves."""
-    while True:
-        state = staged(_walk_shards(state, member, via), "hops")
-        own = state.groupBy(member).agg(F.min("hops").alias("own"))
-        through = _hops_through(state, via).withColumnRenamed("hops", "through")
-        offers = lookup(lookup(state, own, [member]), through, [via])
-        best = F.least("own", "through")
-        offers, improved = measured(offers, F.count_if(~F.equal_null(best, "hops")))
-        if not improved:
-            return state
-        state = offers.withColumn("hops", best).drop("own", "through")
-
-
-def _hops_through(state: DataFrame, via: str) -> DataFrame:
-    """Per value, the distance at which its members can be reached through it."""
-    return state.groupBy(via).agg((F.min("hops") + 1).alias("hops"))
-
-
-def _walk_shards(state: DataFrame, member: str, via: str) -> DataFrame:
-    """Lower ``hops`` as far as each shard's own links allow, breadth first."""
-
-    def walk(shard: pd.DataFrame) -> pd.DataFrame:
-        member_ids, members = np.unique(shard[member], return_inverse=True)
-        _, values = np.unique(shard[via], return_inverse=True)
-        links_of_member = shard.groupby(members).indices
-        links_of_value = shard.groupby(values).indices
-        hops = np.full(len(member_ids), np.inf)
-        np.fmin.at(hops, members, shard["hops"].to_numpy(dtype=float))
-        reached = np.flatnonzero(np.isfinite(hops))
-        waiting = sorted(zip(hops[reached], reached, strict=True))
-        while waiting:
-            distance, current = heapq.heappop(waiting)
-            for value in values[links_of_member.pop(current, [])]:
-                others = members[links_of_value.pop(value, [])]
-                for other in others[hops[others] > distance + 1]:
+        edges = to_roots(edges, end, parents, within)
+    ends = ["greatest(node, neighbour) AS node", "least(node, neighbour) AS neighbour"]
+    return edges.where("node <> neighbour").selectExpr(*within, *ends).distinct()
+
+
+def _adjacency(sources: np.ndarray, targets: np.ndarray) -> list[list[int]]:
+    """The targets of each source, for sources numbered from 0."""
+    lists = [[] for _ in range(sources.max() + 1)]
+    for source, target in zip(sources.tolist(), targets.tolist(), strict=True):
+        lists[source].append(target)
+    return lists
+
+
+def _depth_first_places(near: np.ndarray, far: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """When a depth-first walk from the roots reaches each node."""
+    neighbours = _adjacency(np.r_[near, far], np.r_[far, near])
+    visited, waiting = {}, np.unique(root).tolist()
+    while waiting:
+        node = waiting.pop()
+        if node not in visited:
+            visited[node] = None
+            waiting += neighbours[node]
+    return np.argsort(list(visited))
+
+
+def _walk_shard(shard: pa.Table) -> pa.Table:
+    """Lower ``hops`` as far as the shard's own links allow, nearest members first."""
+    members, first_rows = dense_ids(shard["member"])
+    values, _ = dense_ids(shard["via"])
+    values_of, members_of = _adjacency(members, values), _adjacency(values, members)
+    known = np.full(len(first_rows), np.inf)
+    np.fmin.at(known, members, shard["hops"].cast(pa.float64()).to_numpy())
+    hops = known.tolist()
+    waiting = sorted((hops[node], node) for node in np.flatnonzero(np.isfinite(known)).tolist())
+    while waiting:
+        distance, current = heapq.heappop(waiting)
+        for value in values_of[current]:
+            others, members_of[value] = members_of[value], []
+            for other in others:
+                if hops[other] > distance + 1:
                     hops[other] = distance + 1
                     heapq.heappush(waiting, (distance + 1, other))
-        found = hops[members]
-        return shard.assign(hops=pd.array(np.where(np.isfinite(found), found, np.nan), "Int32"))
-
-    return state.groupBy("group_id", "shard").applyInPandas(walk, state.schema)
+    found = np.array(hops)[members]
+    column = pa.array(found, mask=np.isinf(found)).cast(pa.int32())
+    return shard.set_column(shard.column_names.index("hops"), "hops", column)
+
+
+def _unsettled_groups(state: DataFrame) -> DataFrame:
+    """The groups in which another shard knows a shorter way, with those distances filled in."""
+    own = state.groupBy("member").agg(F.min("hops").alias("own"))
+    through = state.groupBy("via").agg((F.min("hops") + 1).alias("through"))
+    offers = lookup(lookup(state, own, ["member"]), through, ["via"])
+    best = F.least("own", "through")
+    improved = offers.where(~F.equal_null(best, "hops"))
+    return keep_listed(offers.withColumn("hops", best), improved, ["group_id"]).select(state.columns)

@@ -21,8 +21,14 @@ def lookup(
     aggregated on the keys, or the result is grouped by them. Joining on a hash of the keys as
     well gives the join a partitioning of its own, and a 64-bit sort prefix. A dimension that
     Spark finds small is still broadcast.
+
+    Equal values of different types hash differently, so the keys are hashed in the type that
+    Spark widens both sides to.
     """
     key_hash = F.xxhash64(*keys)
+    if any(rows.schema[key].dataType != dimension.schema[key].dataType for key in keys):
+        widened = rows.select(*keys).union(dimension.select(*keys)).schema
+        key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in widened))
     return (
         rows.withColumn("key_hash", key_hash)
         .join(dimension.withColumn("key_hash", key_hash), ["key_hash", *keys], how)
