@@ -21,7 +21,7 @@ def in_shards(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
 
 
 def dense_ids(*columns: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the distinct rows of the columns from 0: each row's number, each number's first row."""
+    """Number the columns' distinct rows from 0: each row's number, and each number's first row."""
     ids = np.zeros(len(columns[0]), np.int64)
     for column in columns:
         encoded = pc.dictionary_encode(column.combine_chunks(), null_encoding="encode")

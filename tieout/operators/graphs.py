@@ -117,7 +117,8 @@ def hops_to_group_id(
         walked = state.groupBy("shard").applyInArrow(_walk_shard, state.schema)
         passes.append(staged(walked, "walked"))
         state = staged(_unsettled_groups(passes[-1]), "shards")
-    hops = union_all(*passes).groupBy(F.col("member").alias(member)).agg(F.min("hops").alias("hops"))
+    walks = union_all(*passes).withColumnRenamed("member", member)
+    hops = walks.groupBy(member).agg(F.min("hops").alias("hops"))
     return lookup(groups, hops, [member]).withColumn("hops", F.zeroifnull("hops"))
 
 
@@ -230,4 +231,5 @@ def _unsettled_groups(state: DataFrame) -> DataFrame:
     offers = lookup(lookup(state, own, ["member"]), through, ["via"])
     best = F.least("own", "through")
     improved = offers.where(~F.equal_null(best, "hops"))
-    return keep_listed(offers.withColumn("hops", best), improved, ["group_id"]).select(state.columns)
+    unsettled = keep_listed(offers, improved, ["group_id"])
+    return unsettled.withColumn("hops", best).select(state.columns)
