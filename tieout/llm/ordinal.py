@@ -48,7 +48,7 @@ def fit_ordinal(
     2012), so a few telling words can outweigh many idle ones. One made-up row without features
     per grade keeps the thresholds finite when a grade has no examples.
     """
-    spreads = _rate_spreads(examples, grades, dimension)
+    spreads = _rate_spreads(examples, grades, dimension) ** 2
     used = np.flatnonzero(spreads)
     anchors = SparseRows(np.arange(grades + 1), np.zeros(grades, np.int32), np.zeros(grades))
     examples = [*examples, (anchors, np.arange(grades))]

@@ -14,7 +14,7 @@ from tieout.operators.joins import keep_listed
 
 FEATURE_BITS = 20
 MAX_EXAMPLES = 12_000
-PENALTY = 0.03
+PENALTY = 0.3
 ITERATIONS = 40
 
 CHARACTER_CLASSES = (
