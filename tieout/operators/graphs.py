@@ -29,18 +29,20 @@ def connected_nodes(
     Edges connect only inside equal values of ``within``. Ordering a component's nodes by ``path``
     keeps neighbours close together.
 
-    The graph is shrunk by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020) until no
-    edge is left. In each step every shard of edges runs a union-find, and a node merges into the
-    lowest-hashing node that any shard connects it to. However the edges are dealt out, a constant
+    The graph is shrunk by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020). In each
+    step every shard of edges runs a union-find, and a node merges into the lowest-hashing node that
+    any shard connects it to, until all shards agree. However the edges are dealt out, a constant
     share of the nodes goes in each step, and no node's edges have to meet in one task.
     """
+    edges = edges.select(*within, "node", "neighbour").where("node <> neighbour").distinct()
     merges = []
-    edges = edges.select(*within, "node", "neighbour").where("node <> neighbour")
-    edges = staged(edges.distinct(), "edges")
-    while not merges or not edges.isEmpty():
-        parents = _choose_parents(edges, within, len(merges), links_per_shard)
-        merges.append(staged(parents, "parents"))
-        edges = staged(_merge_nodes(edges, merges[-1], within), "edges")
+    while True:
+        edges = staged(edges, "edges")
+        parents = staged(_choose_parents(edges, within, len(merges), links_per_shard), "parents")
+        merges.append(parents.drop("disputed"))
+        if parents.where("disputed").isEmpty():
+            break
+        edges = _merge_nodes(edges, parents, within)
     # Composed from the smallest table up, so that each is joined once at its own size.
     roots = merges.pop()
     for parents in reversed(merges):
@@ -169,8 +171,11 @@ def _choose_parents(
     return (
         ranked.mapInArrow(join_trees, offered.toNullable())
         .groupBy(*within, "node")
-        .agg(F.min(F.struct("rank", "root", "place")).alias("best"))
-        .selectExpr(*within, "node", "best.root", "array(best.place) AS path")
+        .agg(
+            F.min(F.struct("rank", "root", "place")).alias("best"),
+            (F.min("root") != F.max("root")).alias("disputed"),
+        )
+        .selectExpr(*within, "node", "best.root", "array(best.place) AS path", "disputed")
     )
 
 
