@@ -4,11 +4,13 @@ import random
 from collections import Counter
 from decimal import Decimal
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
 from tests.support import bag, frame
 from tieout.functions.amounts import QUANTITY
+from tieout.operators import lot_sums
 from tieout.operators.lot_sums import fewest_lots
 
 
@@ -54,3 +56,10 @@ def test_a_lot_is_used_once(spark):
 def test_the_only_choice_among_thousands_of_lots_is_found(spark):
     lots = [*range(1, 4000), Decimal("1000.1"), Decimal("2000.02")]
     assert computed(spark, [(Decimal("6500.12"), lots)]) == bag([(0, 3, 3500)])
+
+
+def test_one_position_with_many_sizes_is_searched_in_several_tasks(spark):
+    with patch.object(lot_sums, "search_cells", wraps=lot_sums.search_cells) as search:
+        assert computed(spark, [(17_997, range(1, 6001))]) == bag([(0, 3, 6000)])
+    cells = lot_sums.search_cells(*search.call_args.args)
+    assert len(bag(cells.selectExpr("spark_partition_id()"))) >= 3

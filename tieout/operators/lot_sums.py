@@ -1,7 +1,10 @@
 """Find up to three lots that add up to a target, for groups with any number of lots."""
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from decimal import Decimal, localcontext
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +16,7 @@ from tieout.workspace import checkpointed, staged
 SIZES_PER_BUCKET = 1024
 HASH_PRIME = 2_147_483_647
 HASH_MULTIPLIER = 1_327_217_885
-
-# Among sizes a > b > c drawn from three arrays, the greatest a that makes the target.
-LARGEST_OF_THREE = f"""
-    array_max(filter(largest, a -> arrays_overlap(
-        smallest,
-        transform(
-            filter(middle, b -> b < a AND a + b + b > target),
-            b -> CAST(target - a - b AS {QUANTITY})))))
-"""
+EXACT_DIGITS = 40
 
 
 def fewest_lots(
@@ -79,7 +74,20 @@ def _with_two_sizes_at_most(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _with_three_sizes(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The best ``triple`` of different sizes per key, searched in cells of bounded size.
+    """The best ``triple`` of different sizes per key."""
+    search = F.arrow_udf(_search_cells, QUANTITY)
+    return (
+        search_cells(sizes, keys)
+        .withColumn("found", search("target", "largest", "middle", "smallest"))
+        .groupBy(*keys)
+        .agg(F.max("found").alias("largest_lot"))
+        .where("largest_lot IS NOT NULL")
+        .select(*keys, _choice("3", "largest_lot").alias("triple"))
+    )
+
+
+def search_cells(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bounded lists of ``largest``, ``middle`` and ``smallest`` sizes that cover every triple.
 
     Nothing much faster than quadratic is known for this search, so a large group is spread out
     with an almost linear hash (Baran, Demaine and Patrascu, 2005): the buckets of two sizes fix
@@ -107,17 +115,37 @@ def _with_three_sizes(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys, "smallest_bucket")
         .agg(F.flatten(F.collect_list("sizes")).alias("smallest"))
     )
+    # Cells are small but costly: without a count, adaptive execution would give them one task.
+    partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         cells.join(middles, [*keys, "middle_bucket"])
-        .repartition(*keys, "smallest_bucket")
-        .join(smallests, [*keys, "smallest_bucket"])
-        .groupBy(*keys)
-        .agg(F.max(F.expr(LARGEST_OF_THREE)).alias("largest_lot"))
-        .where("largest_lot IS NOT NULL")
-        .select(*keys, _choice("3", "largest_lot").alias("triple"))
+        .repartition(partitions, *keys, "smallest_bucket")
+        .join(smallests.hint("shuffle_hash"), [*keys, "smallest_bucket"])
     )
 
 
+def _search_cells(
+    targets: pa.Array, largest: pa.Array, middle: pa.Array, smallest: pa.Array
+) -> pa.Array:
+    cells = zip(targets, largest, middle, smallest, strict=True)
+    found = [_largest_of_three(*(value.as_py() for value in cell)) for cell in cells]
+    return pa.array(found, largest.type.value_type)
+
+
+def _largest_of_three(
+    target: Decimal, largest: list[Decimal], middle: list[Decimal], smallest: list[Decimal]
+) -> Decimal | None:
+    """Among sizes a > b > c drawn from the three lists, the greatest a that makes the target."""
+    with localcontext(prec=EXACT_DIGITS):
+        wanted, middle = {target - c for c in smallest}, sorted(middle)
+        for a in sorted(largest, reverse=True):
+            low = bisect_right(middle, (target - a) / 2)
+            high = bisect_left(middle, min(a, target - a))
+            if any(a + b in wanted for b in middle[low:high]):
+                return a
+    return None
+
+
 def _bucket_of(quantity: str) -> Column:
     units = f"CAST({quantity} * 100000000 % {HASH_PRIME} AS bigint)"
     return F.expr(f"({units} * {HASH_MULTIPLIER} % {HASH_PRIME}) * buckets DIV {HASH_PRIME}")
