@@ -98,12 +98,14 @@ def test_types_with_one_training_row_or_none(spark, tmp_path, type_id, predicted
 def test_anomalies_that_both_sides_share_are_found(spark, tmp_path):
     rng = random.Random(0)
     days = [date(2023, 3, day) for day in (21, 22, 23)]
-    # Made-up holders of similar size who trade a little, and three planted slips.
+    # Made-up holders of similar size who trade a little, and five planted slips.
     sizes = {holder: rng.lognormvariate(9, 1) for holder in range(300)}
     held = {(day, n): int(sizes[n] * rng.uniform(0.9, 1.1)) for day in days for n in sizes}
     held.update({(day, 1): 10**12 for day in days})
     held[days[2], 2] = held[days[1], 2] * 10
     held[days[2], 3] = -held[days[1], 3]
+    held[days[1], 4] = 0
+    del held[days[1], 5]
     lines = {day: [] for day in days}
     for (day, holder), quantity in held.items():
         lines[day].append(feed_line(HOLDER, str(holder), "", "CDB", "A", str(quantity)))
@@ -120,6 +122,9 @@ def test_anomalies_that_both_sides_share_are_found(spark, tmp_path):
         *((day, "1", "size") for day in days),
         (days[2], "2", "change"),
         (days[2], "3", "negative"),
+        (days[1], "4", "to_zero"),
+        (days[2], "4", "from_zero"),
+        (days[2], "5", "gap"),
     }
 
 

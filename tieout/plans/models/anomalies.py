@@ -3,6 +3,8 @@
 A slip that reaches both the custodian and the books reconciles perfectly, so it can be found only
 against what is normal. Normal is learnt per peer group, the instrument type and the kind of
 holder, as the median and spread of logarithms. Both resist the very outliers being looked for.
+A move to or from zero has no logarithm, and a gap no quantity: those events are scored by how rare
+they are among the peers.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.display import MISSING
 from tieout.ledgers import Ledgers
+from tieout.operators.calendar import Calendar
 from tieout.operators.compare import POSITION
 from tieout.operators.joins import lookup, lookup_table
 from tieout.operators.rows import dedupe_first
@@ -19,6 +22,7 @@ from tieout.workspace import staged
 
 PEERS = ("instrument_type", "holder_kind")
 SIGNALS = ("size", "change")
+EVENTS = ("to_zero", "from_zero", "gap")
 PERSON_TAX_ID_DIGITS = 11
 # The usual limit for a robust z-score (Iglewicz and Hoaglin, 1993).
 ANOMALY_SCORE = 3.5
@@ -48,6 +52,7 @@ def position_signals(comparison: DataFrame, master: DataFrame) -> DataFrame:
         "diff = 0 AS sides_agree",
         f"{larger_side('')} AS quantity",
         f"IF(last_seen IS NULL, NULL, {larger_side('last_seen.')}) AS previous_quantity",
+        "last_seen.as_of_date AS previous_date",
     )
     return lookup(positions, lookup_table(terms), ["instrument_code"]).selectExpr(
         *positions.columns,
@@ -58,8 +63,18 @@ def position_signals(comparison: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+def with_events(signals: DataFrame, calendar: Calendar) -> DataFrame:
+    """Add ``event``: the position fell to zero, rose from it, or is back after missing a date."""
+    event = (
+        F.when(F.expr("quantity = 0 AND previous_quantity <> 0"), "to_zero")
+        .when(F.expr("quantity <> 0 AND previous_quantity = 0"), "from_zero")
+        .when(F.col("previous_date") < calendar.before("as_of_date"), "gap")
+    )
+    return signals.withColumn("event", event)
+
+
 def learn_norms(signals: DataFrame) -> DataFrame:
-    """The quartiles of each signal per peer group.
+    """The quartiles of each signal and the rate of each event per peer group.
 
     Logarithms kept to two decimals take a few thousand values at most, so the exact percentile
     counts into a small histogram however many positions a group has.
@@ -68,26 +83,33 @@ def learn_norms(signals: DataFrame) -> DataFrame:
         *(
             F.percentile(F.rint(F.col(name) * 100) / 100, [0.25, 0.5, 0.75]).alias(f"{name}_norm")
             for name in SIGNALS
-        )
+        ),
+        *(
+            F.expr(f"try_divide(count_if(event = '{name}'), count(previous_date)) AS {name}_rate")
+            for name in EVENTS
+        ),
     )
 
 
 def score_signals(signals: DataFrame, norms: DataFrame) -> DataFrame:
-    """Add a robust z-score per signal, the larger as ``score``, and ``anomaly`` if one is found."""
+    """Add a robust z-score per signal and event, the largest as ``score``, and any ``anomaly``."""
     scores = [
         f"""zeroifnull(abs({name} - {name}_norm[1]) / greatest(
                 ({name}_norm[2] - {name}_norm[0]) / {QUARTILE_SPREAD}, {LEAST_SPREAD}
             )) AS {name}_score"""
         for name in SIGNALS
     ]
+    rate = F.coalesce(*(F.when(F.col("event") == name, F.col(f"{name}_rate")) for name in EVENTS))
     return (
         lookup(signals, norms, PEERS)
         .selectExpr("*", *scores)
-        .selectExpr("*", "greatest(size_score, change_score) AS score")
+        .withColumn("event_score", F.zeroifnull(F.sqrt((1 - rate) / rate)))
+        .selectExpr("*", "greatest(size_score, change_score, event_score) AS score")
         .selectExpr(
             "*",
             f"""CASE WHEN quantity < 0 THEN 'negative'
                      WHEN score < {ANOMALY_SCORE} THEN NULL
+                     WHEN score = event_score THEN event
                      WHEN change_score > size_score THEN 'change'
                      ELSE 'size' END AS anomaly""",
         )
@@ -99,11 +121,12 @@ def score_position_anomalies(
 ) -> DataFrame:
     """Every holder position with its anomaly ``score``, in standard deviations from its peers.
 
-    ``anomaly`` is ``size``, ``change``, ``negative`` or null. Those with ``sides_agree`` are the
-    ones that no comparison would show.
+    ``anomaly`` is ``size``, ``change``, ``negative``, ``to_zero``, ``from_zero``, ``gap`` or null.
+    Those with ``sides_agree`` are the ones that no comparison would show.
     """
     ledgers = Ledgers.open(spark, data_dir, rules)
     signals = staged(position_signals(ledgers.by_holder, ledgers.master))
+    signals = with_events(signals, Calendar.of(signals))
     return score_signals(signals, lookup_table(learn_norms(signals))).select(
         "as_of_date",
         *POSITION,
@@ -112,6 +135,7 @@ def score_position_anomalies(
         "sides_agree",
         "size_score",
         "change_score",
+        "event_score",
         "score",
         "anomaly",
     )
