@@ -7,16 +7,17 @@ from pathlib import Path
 import pytest
 
 from tests import golden
-from tests.support import bag, feed_file, feed_line, write_feed_files, write_tables
+from tests.support import bag, feed_file, feed_line, frame, write_feed_files, write_tables
 from tieout.errors import MissingFeedError, RejectedLinesError
 from tieout.ledgers import Ledgers
-from tieout.operators.reports import REPORT_LAYOUTS
+from tieout.operators.reports import REPORT_LAYOUTS, order_report
 from tieout.plans.reports import backfill, fund_breaks, managed_breaks, missing_in_book
 from tieout.plans.reports.daily import run_daily
+from tieout.plans.reports.from_files import run_from_files
 from tieout.plans.reports.sheets import publish_sheets
 from tieout.rules import Rules
-from tieout.sinks.reports import read_report
-from tieout.sources.feed_folder import FeedFolders
+from tieout.sinks.reports import read_report, read_sheets
+from tieout.sources.feed_folder import FeedFolders, FeedSettings
 from tieout.sources.feeds import FEEDS, OMNIBUS
 from tieout.sources.tables import TableFolder
 
@@ -78,6 +79,36 @@ def test_a_missing_feed_fails_before_anything_is_written(spark, tmp_path, feed):
     assert not (tmp_path / "out").exists()
 
 
+def test_an_expected_participant_must_send_its_file(spark, golden_dir, tmp_path):
+    expected = {"holder": ["60001", "60003"]}
+    with pytest.raises(MissingFeedError, match="^no holder file .*: 60003_230324_HOLDERS.TXT$"):
+        run_daily(TableFolder(spark, golden_dir), str(tmp_path), MONDAY_RUN, expected=expected)
+    assert not list(tmp_path.iterdir())
+
+
+def test_days_from_files_with_their_own_folder_and_ending(spark, tmp_path):
+    rows, output = golden.tables([THURSDAY, FRIDAY]), tmp_path / "out"
+    books = source(spark, tmp_path / "books", **rows)
+    for feed in FEEDS[1:]:
+        write_feed_files(tmp_path / "in", feed, rows[feed.table])
+    friday = [(name.replace("TXT", "DAT"), *rest) for name, *rest in golden.tables()[OMNIBUS.table]]
+    elsewhere = write_feed_files(tmp_path / "elsewhere", OMNIBUS, friday)
+    settings = FeedSettings(f"{elsewhere}/omnibus", "POSITIONS.DAT", "cp1252", ["60001"])
+    files = FeedFolders(books, str(tmp_path / "in"), {"omnibus": settings})
+    missing = run_from_files(files, str(output), MONDAY_RUN, [THURSDAY, FRIDAY])
+    assert missing == [(THURSDAY, "omnibus", "60001_230323_POSITIONS.DAT")]
+    assert_reports(spark, output / "reports", [FRIDAY])
+    sheets = read_sheets(spark, str(output / "sheets")).select("sheet", "as_of_date")
+    assert bag(sheets) == {(name, FRIDAY): len(golden.report(name)) for name in REPORT_LAYOUTS}
+
+
+def test_a_report_is_ordered_by_date_code_and_then_every_column(spark):
+    ordered = [(9, "B", THURSDAY), (1, "A", FRIDAY), (1, "A", FRIDAY), (2, "A", FRIDAY)]
+    ordered += [(None, "A", FRIDAY), (0, "a", FRIDAY), (0, None, FRIDAY)]
+    rows = frame(spark, ordered[::-1], client_id="int", instrument_code="string", as_of_date="date")
+    assert order_report(rows).collect() == ordered
+
+
 def test_a_rejected_line_is_quarantined_or_fails_a_strict_run(spark, tmp_path):
     # Corrupted for the test: the custodian never groups thousands.
     line = feed_line(OMNIBUS, "60002003", "CDB", "AAA", "", "", "1.234,5")

@@ -1,11 +1,13 @@
 """The database source, with Spark's JDBC reader replaced by a recorder. No database is started."""
 
+import json
 from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameReader
 
 from tests.support import frame
+from tieout import cli
 from tieout.errors import SchemaMismatchError
 from tieout.sources.database import BookDatabase, DatabaseTable
 from tieout.sources.schemas import TABLES
@@ -49,6 +51,30 @@ def test_a_table_is_read_in_id_ranges_under_our_names_and_types(spark, reads):
     assert reads[-1] == ("Lots", split)
 
 
+def test_dates_reach_the_stored_column_and_the_bounds(spark, reads, tmp_path, monkeypatch, capsys):
+    books, days = database(spark, REMOTE_NAMES), [date(2023, 3, 23), date(2023, 3, 24)]
+    books.read("position_history", days)
+    assert "WHERE Day >= {d '2023-03-23'} AND Day < {d '2023-03-25'}" in reads[0][0]
+
+    # A Parquet table stands in for the database, to show which filters a source is handed.
+    spark.read.jdbc("", "Lots", {}).write.parquet(str(tmp_path / "lots"))
+    monkeypatch.setattr(BookDatabase, "_split", lambda *_: {})
+    monkeypatch.setattr(BookDatabase, "_load", lambda *_: spark.read.parquet(f"{tmp_path}/lots"))
+    books.read("position_history", days).explain("formatted")
+    assert "GreaterThanOrEqual(Day,2023-03-23" in capsys.readouterr().out
+
+
+def test_the_command_line_can_name_the_database(spark, tmp_path, monkeypatch):
+    settings = {"url": "jdbc:none", "tables": {"persons": {"name": "People"}}, "connections": 2}
+    (tmp_path / "books.json").write_text(json.dumps(settings))
+    sources = []
+    monkeypatch.setattr(cli, "run_from_files", lambda source, *_: sources.append(source))
+    options = f"--books-database {tmp_path}/books.json --feed-files in --output out"
+    assert cli.main(f"daily-from-files --run-date 2023-03-27 {options}".split()) == 0
+    tables = {"persons": DatabaseTable("People")}
+    assert sources[0].books == BookDatabase(spark, "jdbc:none", tables, connections=2)
+
+
 def test_a_missing_column_is_reported_without_the_password(spark, reads):
     books = database(spark, {"as_of_date": "day"})
     with pytest.raises(SchemaMismatchError, match="Lots has no column for client_id, quantity$"):

@@ -8,7 +8,8 @@ from tests.support import bag, feed_file, feed_line, write_feed_files, write_tab
 from tieout.errors import MissingFeedError, RejectedLinesError
 from tieout.plans.feeds import read_holder_positions, read_omnibus_positions
 from tieout.plans.feeds.ingest import ingest_feeds
-from tieout.sources.feed_folder import scan_dated_feed
+from tieout.plans.feeds.intervals import PositionHistory
+from tieout.sources.feed_folder import Inbox, scan_dated_feed
 from tieout.sources.feeds import HOLDER, OMNIBUS, REGISTRY
 
 DAY = date(2023, 3, 24)
@@ -41,19 +42,45 @@ def test_files_are_chosen_by_name(spark, tmp_path):
         scan_dated_feed(spark, folder, OMNIBUS, [date(2023, 3, 22)])
 
 
-def test_the_windows_code_page_can_be_chosen(spark, tmp_path, configure):
-    configure({"spark.sql.legacy.javaCharsets": "true"})
+def test_the_windows_code_page_can_be_chosen(spark, tmp_path):
     (tmp_path / "60001_230324_POSITIONS.TXT").write_bytes("d’Ávila".encode("cp1252"))
     lines = scan_dated_feed(spark, str(tmp_path), OMNIBUS, encoding="windows-1252")
     assert lines.first().line_text == "d’Ávila"
 
 
+def test_an_encoding_of_several_bytes_is_refused(spark, tmp_path):
+    (tmp_path / "60001_230324_POSITIONS.TXT").write_bytes("é".encode())
+    with pytest.raises(ValueError, match="single-byte"):
+        scan_dated_feed(spark, str(tmp_path), OMNIBUS, encoding="utf-8")
+
+
+def test_leading_bytes_that_look_like_a_byte_order_mark_count(spark, tmp_path):
+    rows = feed_file(OMNIBUS, DAY, ["ï»¿", ""]) + feed_file(OMNIBUS, DAY, ["", "ï»¿"], "60002")
+    inbox = write_feed_files(tmp_path / "in", OMNIBUS, rows)
+    (tmp_path / "in/omnibus/60003_230324_POSITIONS.TXT").write_bytes(b"\xef\xbb\xbfno line end")
+    totals = ingest_feeds(Inbox(spark, inbox), str(tmp_path / "out"))
+    assert totals.select("rejected", "accented_chars").collect() == [(1, 1)] * 3
+
+
+def test_any_day_is_looked_up_in_the_stored_periods(spark, tmp_path):
+    monday, tuesday = date(2023, 3, 27), date(2023, 3, 28)
+    rows = feed_file(HOLDER, DAY, [holding("1")]) + feed_file(HOLDER, tuesday, [holding("2")])
+    records = read_holder_positions(spark, write_tables(tmp_path / "in", holder_lines=rows))
+    PositionHistory(spark, str(tmp_path / "out")).rebuild(records)
+    days = [date(2023, 3, 1), monday, monday, tuesday, date(2030, 1, 1)]
+    found = PositionHistory(spark, str(tmp_path / "out")).as_of(days)
+    assert not any("holder_lines" in path for path in found.inputFiles())
+    assert bag(found.select("lookup_date", "quantity", "file_date")) == bag(
+        [(monday, 1, DAY), (tuesday, 2, tuesday), (days[-1], 2, tuesday)]
+    )
+
+
 def test_loading_a_file_again_replaces_its_rows_only(spark, tmp_path):
     inbox, output = tmp_path / "in", str(tmp_path / "out")
     write_feed_files(inbox, HOLDER, feed_file(HOLDER, DAY, [holding("1,5"), "", holding("x")]))
     write_feed_files(inbox, HOLDER, feed_file(HOLDER, DAY, [holding("7", "ANA")], "00002"))
     (inbox / "holder/60003_230324_HOLDERS.TXT").touch()
-    assert bag(ingest_feeds(spark, str(inbox), output)) == bag(
+    assert bag(ingest_feeds(Inbox(spark, str(inbox)), output)) == bag(
         [
             ("holder", "60001_230324_HOLDERS.TXT", DAY, 1, 1, 1.5, 2),
             ("holder", "00002_230324_HOLDERS.TXT", DAY, 1, 0, 7, 0),
@@ -64,7 +91,7 @@ def test_loading_a_file_again_replaces_its_rows_only(spark, tmp_path):
     assert rejects.select("feed", "line_no", "reason").collect() == [("holder", 4, "bad_quantity")]
 
     write_feed_files(inbox, HOLDER, feed_file(HOLDER, DAY, [holding("2"), holding("3")]))
-    totals = ingest_feeds(spark, str(inbox), output, participants=["60001"])
+    totals = ingest_feeds(Inbox(spark, str(inbox)), output, participants=["60001"])
     assert totals.collect() == [("holder", "60001_230324_HOLDERS.TXT", DAY, 2, 0, 5, 2)]
     stored = spark.read.parquet(f"{output}/holder").select("tax_id", "holder_name", "quantity")
     expected = [("JOÃO", 2), ("JOÃO", 3), ("ANA", 7)]
@@ -74,7 +101,7 @@ def test_loading_a_file_again_replaces_its_rows_only(spark, tmp_path):
 
 def test_a_registry_without_records_is_still_counted(spark, tmp_path):
     inbox = write_feed_files(tmp_path / "in", REGISTRY, feed_file(REGISTRY, DAY, []))
-    totals = ingest_feeds(spark, inbox, str(tmp_path / "out"))
+    totals = ingest_feeds(Inbox(spark, inbox), str(tmp_path / "out"))
     assert totals.collect() == [("registry", "60001_230324_REGISTRY.TXT", DAY, 0, 0, 0, 0)]
 
 

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from itertools import takewhile
 from types import SimpleNamespace
 
 import pytest
@@ -13,6 +14,7 @@ from tieout.ledgers import Ledgers
 from tieout.operators import joins
 from tieout.operators.compare import reconcile
 from tieout.rules import DEFAULT_RULES
+from tieout.sources.feeds import FEEDS
 from tieout.sources.tables import TableFolder
 from tieout.workspace import shared_folder
 
@@ -38,6 +40,31 @@ def test_the_business_date_reaches_the_scans(spark, small_dir, plan_of):
     assert "SortAggregate" not in plan
 
 
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_several_dates_reach_the_scan_of_each_feed(spark, small_dir, plan_of, feed):
+    parsed = TableFolder(spark, small_dir).parsed(feed, [date(2023, 3, 23), date(2023, 3, 24)])
+    tests = (f"StringEndsWith(file_name,_2303{day}_{feed.ending})" for day in (23, 24))
+    assert f"Or({','.join(tests)})" in plan_of(parsed)
+
+
+@pytest.mark.parametrize(
+    "name", ["fund_breaks", "managed_breaks", "missing_at_custodian", "missing_in_book"]
+)
+def test_first_terms_are_taken_only_after_the_rows_are_narrowed(spark, small_dir, plan_of, name):
+    steps = re.findall(r"^(\W*)(\w.*)$", plan_of(QUERIES[name](spark, small_dir)), re.MULTILINE)
+    sorts = [at for at, (_, step) in enumerate(steps) if "partial_min_by" in step]
+    assert sorts
+    for at in sorts:
+        below = takewhile(lambda step, top=steps[at]: len(step[0]) > len(top[0]), steps[at + 1 :])
+        inputs = " ".join(step for _, step in below)
+        assert re.search("LeftSemi|LeftAnti", inputs)
+
+
+def test_keys_of_different_types_still_match(spark):
+    narrow = spark.range(5).selectExpr("CAST(id AS int) AS id")
+    assert joins.lookup(spark.range(5), narrow, ["id"], "inner").count() == 5
+
+
 @pytest.mark.parametrize("name", ["read_holder_positions", "own_account_report", "fund_holdings"])
 def test_feed_lines_are_split_once_and_never_shuffled(spark, small_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, small_dir))

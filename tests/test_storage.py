@@ -44,6 +44,16 @@ def test_a_keyed_table_behaves_like_a_dict(spark, tmp_path, partition_by):
     assert {path.name for path in tmp_path.iterdir()} == {"base=0", "base=3", "base=6"}
 
 
+def test_compaction_leaves_untouched_partitions_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], ["key"], compact_every=2)
+    table.upsert(frame(spark, [(1, 1), (2, 2), (3, 3)], **PAIRS))
+    for value in range(4):
+        table.upsert(frame(spark, [(2, value)], **PAIRS), removed=frame(spark, [(3,)], key="int"))
+    assert bag(table.read()) == bag([(1, 1), (2, 3)])
+    assert list(tmp_path.glob("*/*/key=1")) == [tmp_path / "base=0/batch=0/key=1"]
+    assert len(table.read().inputFiles()) == 2
+
+
 def test_a_keyed_table_ignores_unfinished_and_repeated_batches(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.upsert(frame(spark, [(1, 1)], **PAIRS), batch=0)

@@ -111,3 +111,25 @@ def test_a_late_request_joins_two_bursts(spark, tmp_path):
 
     assert bursts_after(0, [0, 300, 900, 1200, 1501]) == [(0, 2), (900, 2)]
     assert bursts_after(1, [600]) == [(0, 5)]
+
+
+def test_a_request_reads_only_its_own_day_yet_bursts_span_midnight(spark, tmp_path):
+    job, midnight = new_job(spark, RequestRetries, tmp_path), datetime(2023, 3, 24)
+    write_tables(tmp_path / "in", fund_requests=[(1, midnight - timedelta(minutes=1), "{}")])
+    job.catch_up()
+    (earlier_day,) = (tmp_path / "out").rglob("as_of_date=2023-03-23/part-*")
+    content = earlier_day.read_bytes()
+    # Corrupted for the test: the next batch fails if it opens this file.
+    earlier_day.write_bytes(b"x" * len(content))
+    write_tables(tmp_path / "in", 1, fund_requests=[(2, midnight, "{}")])
+    job.start().awaitTermination()
+    earlier_day.write_bytes(content)
+    assert job.result().select("first_request_id", "requests").collect() == [(1, 2)]
+
+
+def test_a_holder_file_that_is_cut_between_batches_stops_the_stream(spark, tmp_path):
+    lines = golden.tables()[HOLDER.table]
+    write_tables(tmp_path / "in", 0, holder_lines=lines[:3])
+    write_tables(tmp_path / "in", 1, holder_lines=lines[3:])
+    with pytest.raises(StreamingQueryException, match="came in two batches"):
+        new_job(spark, LatestCustody, tmp_path).catch_up()

@@ -19,3 +19,7 @@ class SchemaMismatchError(TieoutError):
 
 class WorkspaceError(TieoutError):
     """The session names no folder that all executors share."""
+
+
+class SplitFileError(TieoutError):
+    """A file that must be read whole reached a stream in several batches."""

@@ -1,17 +1,19 @@
-"""File listings on any file system that the session can reach."""
+"""File listings and small notes on any file system that the session can reach."""
 
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
 class Entry(NamedTuple):
-    """A file or folder, with its size in bytes."""
+    """A file or folder, with its size in bytes and its modification time in milliseconds."""
 
     path: str
     size: int
+    modified: int
 
     @property
     def name(self) -> str:
@@ -30,7 +32,7 @@ def literal_path(path: str) -> str:
 def list_entries(spark: SparkSession, folder: str, pattern: str) -> Iterator[Entry]:
     """The entries below ``folder`` that match a Hadoop glob; none if the folder is absent."""
     for status in _glob(spark, f"{literal_path(folder)}/{pattern}"):
-        yield Entry(status.getPath().toString(), status.getLen())
+        yield Entry(status.getPath().toString(), status.getLen(), status.getModificationTime())
 
 
 def first_entry(spark: SparkSession, folder: str, pattern: str) -> Entry | None:
@@ -43,7 +45,26 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return any(status.isFile() for status in _glob(spark, literal_path(path)))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def _glob(spark: SparkSession, pattern: str) -> Iterable:
+    file_system, location = _resolve(spark, pattern)
+    return file_system.globStatus(location) or ()
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple:
     context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(pattern)
-    return path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path) or ()
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location

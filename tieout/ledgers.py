@@ -8,11 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators import book, custody, holders, instruments
 from tieout.operators.calendar import Calendar
-from tieout.operators.compare import POSITION_DAY, breaks_only, reconcile
-from tieout.operators.joins import lookup_table
+from tieout.operators.compare import (
+    HOLDER_DAY,
+    INSTRUMENT_DAY,
+    POSITION_DAY,
+    breaks_only,
+    reconcile,
+)
+from tieout.operators.joins import keep_listed, lookup_table
 from tieout.operators.rows import union_all
 from tieout.rules import Rules
-from tieout.sources.feeds import FUND, HOLDER, OMNIBUS, REGISTRY, accepted, parse_lines, rejected
+from tieout.sources.feeds import (
+    FUND,
+    HOLDER,
+    OMNIBUS,
+    REGISTRY,
+    Feed,
+    accepted,
+    parse_lines,
+    rejected,
+)
 from tieout.sources.tables import Source, TableFolder
 from tieout.workspace import in_parallel, staged
 
@@ -66,6 +81,11 @@ class Ledgers:
         """Plan attributes side by side: some have to find their files' headers first."""
         return in_parallel(self.spark, *(partial(getattr, self, name) for name in names))
 
+    def _parsed(self, feed: Feed) -> DataFrame:
+        if feed.table in self._tables:
+            return parse_lines(self._tables[feed.table], self.source.named(feed))
+        return self.source.parsed(feed, self.dates)
+
     # The books
 
     @cached_property
@@ -131,22 +151,22 @@ class Ledgers:
     @cached_property
     def parsed_omnibus(self) -> DataFrame:
         """The omnibus lines, accepted and rejected."""
-        return parse_lines(self.table(OMNIBUS.table), OMNIBUS)
+        return self._parsed(OMNIBUS)
 
     @cached_property
     def parsed_funds(self) -> DataFrame:
         """The fund lines, accepted and rejected."""
-        return parse_lines(self.table(FUND.table), FUND)
+        return self._parsed(FUND)
 
     @cached_property
     def parsed_holders(self) -> DataFrame:
         """The holder lines, accepted and rejected."""
-        return parse_lines(self.table(HOLDER.table), HOLDER)
+        return self._parsed(HOLDER)
 
     @cached_property
     def parsed_registry(self) -> DataFrame:
         """The registry lines, accepted and rejected."""
-        return parse_lines(self.table(REGISTRY.table), REGISTRY)
+        return self._parsed(REGISTRY)
 
     @cached_property
     def rejected_lines(self) -> DataFrame:
@@ -211,6 +231,12 @@ class Ledgers:
         """Custody against books per date and instrument, with each side's terms."""
         return instruments.compare_instruments(self.account_positions, self.book_side)
 
+    @cached_property
+    def one_sided(self) -> DataFrame:
+        """The instruments that one side lacks. Totals alone need no sort, unlike first terms."""
+        flags = self.by_instrument.select(*INSTRUMENT_DAY, "book_qty", "book_only", "custody_only")
+        return flags.where("book_only OR custody_only")
+
     @cached_property
     def by_fund(self) -> DataFrame:
         """The fund feed against the books of the funds that it reports."""
@@ -233,7 +259,11 @@ class Ledgers:
     @cached_property
     def instrument_dimension(self) -> DataFrame:
         """Each instrument's daily terms on both sides."""
-        return instruments.attach_short_name(self.by_instrument, self.securities).select(
+        return self.described(self.by_instrument)
+
+    def described(self, compared: DataFrame) -> DataFrame:
+        """The instrument dimension of some rows of `by_instrument`."""
+        return instruments.attach_short_name(compared, self.securities).select(
             "as_of_date",
             "instrument_code",
             "custody_type",
@@ -282,3 +312,22 @@ class Ledgers:
         """Those differences per client, without the funds, which the holder feed never lists."""
         enriched = holders.enrich_holders(self.managed_differences, self.holder_dimension)
         return holders.exclude_fund_clients(enriched)
+
+    # The same dimensions for a few stored rows, built from only the input that concerns them
+
+    def instruments_of(self, rows: DataFrame) -> DataFrame:
+        """`by_instrument` for the codes and dates of ``rows``."""
+        accounts = custody.account_positions(self.omnibus_positions, self.fund_holdings, self.rules)
+        sides = (keep_listed(side, rows, INSTRUMENT_DAY) for side in (accounts, self.book_side))
+        return instruments.compare_instruments(*sides)
+
+    def clients_of(self, rows: DataFrame) -> DataFrame:
+        """The holding clients and the active funds of the tax ids and dates of ``rows``."""
+        return holders.clients_of(rows, self.book_side, self.directory)
+
+    def holders_of(self, rows: DataFrame) -> DataFrame:
+        """`holder_dimension` for the tax ids and dates of some breaks."""
+        feeds = self.holder_positions, self.fund_holdings
+        names = holders.custody_names(*(keep_listed(feed, rows, HOLDER_DAY) for feed in feeds))
+        pairs = holders.pair_listed_holders(rows, self.clients_of(rows), names)
+        return holders.backfill_client_id(holders.keep_active_holders(pairs, self.directory))

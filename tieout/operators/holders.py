@@ -7,7 +7,7 @@ from tieout.functions.text import normalize_tax_id, trimmed
 from tieout.operators.calendar import Calendar
 from tieout.operators.compare import HOLDER_DAY
 from tieout.operators.instruments import FILE_ORDER
-from tieout.operators.joins import drop_listed, lookup
+from tieout.operators.joins import drop_listed, keep_listed, lookup
 from tieout.operators.rows import first_non_null, union_all, union_sources
 from tieout.rules import Rules
 
@@ -47,6 +47,17 @@ def custody_names(holders: DataFrame, fund_holdings: DataFrame) -> DataFrame:
 def holder_clients(holding: DataFrame, directory: DataFrame, calendar: Calendar) -> DataFrame:
     """Each day's clients per tax id: those with positions (``in_book``) and all active funds."""
     funds = directory.where("is_fund").withColumn("as_of_date", F.explode(calendar.as_array()))
+    return _flag_clients(holding, funds)
+
+
+def clients_of(rows: DataFrame, book: DataFrame, directory: DataFrame) -> DataFrame:
+    """`holder_clients` for the tax ids and dates of ``rows`` only."""
+    listed = rows.select(*HOLDER_DAY).distinct()
+    funds = lookup(directory.where("is_fund"), listed, ["tax_id"], "inner")
+    return _flag_clients(keep_listed(book, rows, HOLDER_DAY), funds)
+
+
+def _flag_clients(holding: DataFrame, funds: DataFrame) -> DataFrame:
     return (
         union_all(holding.withColumn("in_book", F.lit(True)), funds)
         .groupBy("client_id", *HOLDER_DAY)
@@ -62,6 +73,12 @@ def pair_holders(clients: DataFrame, names: DataFrame) -> DataFrame:
     return union_all(lookup(clients, names, HOLDER_DAY), drop_listed(names, clients, HOLDER_DAY))
 
 
+def pair_listed_holders(breaks: DataFrame, clients: DataFrame, names: DataFrame) -> DataFrame:
+    """`pair_holders` for the holders of some breaks, each of whom one side or the other knows."""
+    named = lookup(breaks.select(*HOLDER_DAY).distinct(), names, HOLDER_DAY)
+    return lookup(named, clients, HOLDER_DAY)
+
+
 def keep_active_holders(holders: DataFrame, directory: DataFrame) -> DataFrame:
     """Keep the tax ids that have an active client, adding the lowest as ``active_client_id``."""
     active = (

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.text import clean_code, short_description, trimmed
@@ -69,7 +69,36 @@ def compare_instruments(custody: DataFrame, book: DataFrame) -> DataFrame:
     from one aggregation, of which Spark computes only the columns that a query goes on to use.
     Descriptions can run to kilobytes, so it picks ``described_id`` for `attach_short_name`.
     """
-    book_terms = book.selectExpr(
+    terms = [*_custody_terms(), *_book_terms()]
+    return flag_one_sided(reconcile(custody, _book_rows(book), INSTRUMENT_DAY, *terms))
+
+
+def custody_terms(custody: DataFrame) -> DataFrame:
+    """The custodian's terms of `compare_instruments` alone."""
+    coded = custody.where("instrument_code IS NOT NULL")
+    return coded.groupBy(*INSTRUMENT_DAY).agg(*_custody_terms())
+
+
+def book_terms(book: DataFrame) -> DataFrame:
+    """The books' terms of `compare_instruments` alone."""
+    return _book_rows(book).groupBy(*INSTRUMENT_DAY).agg(*_book_terms())
+
+
+def _custody_terms() -> list[Column]:
+    return [
+        first_non_null("instrument_type", FILE_ORDER).alias("custody_type"),
+        first_non_null("issue_date", FILE_ORDER).alias("custody_issue_date"),
+        first_non_null("maturity_date", FILE_ORDER).alias("custody_maturity_date"),
+    ]
+
+
+def _book_terms() -> list[Column]:
+    names = ("described_id", "book_maturity_date")
+    return [first_non_null(name, BOOK_ORDER).alias(name) for name in names]
+
+
+def _book_rows(book: DataFrame) -> DataFrame:
+    return book.selectExpr(
         *INSTRUMENT_DAY,
         "quantity",
         "client_id",
@@ -77,17 +106,6 @@ def compare_instruments(custody: DataFrame, book: DataFrame) -> DataFrame:
         "maturity_date AS book_maturity_date",
         "IF(has_description, security_id, NULL) AS described_id",
     )
-    compared = reconcile(
-        custody,
-        book_terms,
-        INSTRUMENT_DAY,
-        first_non_null("instrument_type", FILE_ORDER).alias("custody_type"),
-        first_non_null("issue_date", FILE_ORDER).alias("custody_issue_date"),
-        first_non_null("maturity_date", FILE_ORDER).alias("custody_maturity_date"),
-        first_non_null("described_id", BOOK_ORDER).alias("described_id"),
-        first_non_null("book_maturity_date", BOOK_ORDER).alias("book_maturity_date"),
-    )
-    return flag_one_sided(compared)
 
 
 def attach_short_name(rows: DataFrame, securities: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ from tieout.functions.amounts import QUANTITY
 from tieout.ledgers import Ledgers
 from tieout.operators.compare import IS_BREAK, POSITION, POSITION_DAY
 from tieout.rules import DEFAULT_RULES, Rules
-from tieout.sinks.daily import date_batch, pending_days
+from tieout.sinks.daily import date_batch, dates_to_merge, day_by_day
+from tieout.sinks.inputs import input_versions
 from tieout.sinks.keyed import KeyedTable
+from tieout.sources.feeds import FUND, HOLDER, REGISTRY
 from tieout.sources.schemas import Layout
 from tieout.workspace import fresh_path
 
@@ -53,15 +55,20 @@ def merge_breaks(register: KeyedTable, breaks: DataFrame, day: date) -> None:
         "zeroifnull(times_opened) + int(NOT was_open) AS times_opened",
         "coalesce(diff, last_diff) AS last_diff",
     )
-    register.upsert(entries, date_batch(day))
+    register.upsert(entries, date_batch(register, day))
 
 
 def update_break_register(ledgers: Ledgers, path: str) -> DataFrame:
-    """Merge, in order, the business dates after the register's last one; return the register."""
+    """Merge the business dates that the register lacks, in order, and return the register.
+
+    If a file or a lot has come for a merged date, all dates from that one are merged again.
+    """
     register = break_register(ledgers.spark, path)
-    differences = ledgers.by_holder.select(*POSITION_DAY, "diff")
-    for day, breaks in pending_days(register, differences, keep=IS_BREAK):
-        merge_breaks(register, breaks, day)
+    versions = input_versions(ledgers.source, [FUND, HOLDER, REGISTRY], ledgers.history)
+    if dates := dates_to_merge(register, versions, ledgers.dates):
+        compared = Ledgers(ledgers.source, ledgers.rules, dates).by_holder
+        for day, breaks in day_by_day(compared.select(*POSITION_DAY, "diff"), keep=IS_BREAK):
+            merge_breaks(register, breaks, day)
     return register.read()
 
 

@@ -4,18 +4,22 @@ The store keeps each row's on-time book total. Applying late lots sets the book
 plus all late lots so far, so applying them again changes nothing and no feed is read again.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import QUANTITY, or_zero
 from tieout.functions.dates import is_after_day
 from tieout.ledgers import Ledgers
-from tieout.operators.calendar import Calendar
 from tieout.operators.compare import INSTRUMENT_DAY, flag_one_sided, totals, with_diff
 from tieout.rules import DEFAULT_RULES, Rules
+from tieout.sinks.inputs import InputLog, input_versions
 from tieout.sinks.keyed import KeyedTable
+from tieout.sources.feeds import FUND, OMNIBUS
 from tieout.sources.schemas import Layout
-from tieout.sources.tables import Source, TableFolder
+from tieout.sources.tables import Source, TableFolder, of_dates
 from tieout.workspace import fresh_path, measured
 
 STORE: Layout = {
@@ -36,16 +40,26 @@ def reconciliation_store(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def store_on_time_state(source: Source, rules: Rules, store: KeyedTable) -> None:
-    """For the dates that the store lacks, reconcile all custody files with the on-time lots."""
-    is_stored = F.col("as_of_date").isin(Calendar.of(store.read()).dates)
-    compared = _ledgers(source, rules, late=False).by_instrument.where(~is_stored)
-    store.upsert(compared.withColumn("on_time_qty", F.col("book_qty")))
+    """Reconcile all custody files with the on-time lots, for the dates on which either changed."""
+    log = _log(store, "on_time")
+    versions = input_versions(source, [OMNIBUS, FUND], _lots(source, late=False))
+    if dates := log.changed(versions):
+        compared = _ledgers(source, rules, dates, late=False).by_instrument
+        rows = compared.withColumn("on_time_qty", F.col("book_qty"))
+        store.upsert(rows, removed=of_dates(store.read(), dates))
+        log.record(versions, dates)
 
 
 def apply_late_postings(source: Source, rules: Rules, store: KeyedTable) -> DataFrame:
     """Upsert the rows that late lots change, and return them before and after."""
-    late = totals(_ledgers(source, rules, late=True).book_side, INSTRUMENT_DAY)
-    stored = store.read().withColumnsRenamed({"book_qty": "book_qty_before", "diff": "diff_before"})
+    # A date whose on-time state was computed anew needs its late lots again.
+    log, on_time = _log(store, "late"), _log(store, "on_time").versions
+    versions = input_versions(source, [], _lots(source, late=True))
+    versions = {day: version ^ on_time.get(day, 0) for day, version in versions.items()}
+    dates = log.changed(versions)
+    late = totals(_ledgers(source, rules, dates, late=True).book_side, INSTRUMENT_DAY)
+    stored = of_dates(store.read(), dates)
+    stored = stored.withColumnsRenamed({"book_qty": "book_qty_before", "diff": "diff_before"})
     revised = (
         late.join(stored, list(INSTRUMENT_DAY), "left")
         .withColumn("book_qty", (or_zero("on_time_qty") + F.col("quantity")).cast(QUANTITY))
@@ -54,6 +68,8 @@ def apply_late_postings(source: Source, rules: Rules, store: KeyedTable) -> Data
     revised, changes = measured(flag_one_sided(with_diff(revised)), F.count("*"))
     if changes:
         store.upsert(revised)
+    if dates:
+        log.record(versions, dates)
     return revised.selectExpr(
         "as_of_date",
         "instrument_code",
@@ -75,6 +91,14 @@ def rerun_after_late_postings(
     return apply_late_postings(source, rules, store)
 
 
-def _ledgers(source: Source, rules: Rules, late: bool) -> Ledgers:
-    lots = source.read("position_history").where(is_after_day("posted_at", "as_of_date") == late)
-    return Ledgers(source, rules, position_history=lots)
+def _log(store: KeyedTable, name: str) -> InputLog:
+    return InputLog(store.spark, f"{store.path}/{name}_inputs")
+
+
+def _lots(source: Source, late: bool, dates: Sequence[date] | None = None) -> DataFrame:
+    is_late = is_after_day("posted_at", "as_of_date")
+    return source.read("position_history", dates).where(is_late == late)
+
+
+def _ledgers(source: Source, rules: Rules, dates: Sequence[date], late: bool) -> Ledgers:
+    return Ledgers(source, rules, dates, position_history=_lots(source, late, dates))

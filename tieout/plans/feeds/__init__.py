@@ -1,6 +1,6 @@
 """The custodian's files: reading, loading and checking them."""
 
-from tieout.plans.feeds.intervals import custody_position_intervals
+from tieout.plans.feeds.intervals import custody_position_as_of, custody_position_intervals
 from tieout.plans.feeds.quality import feed_completeness, omnibus_vs_holders, quarantine_feed_lines
 from tieout.plans.feeds.readers import (
     read_fund_positions,
@@ -10,6 +10,7 @@ from tieout.plans.feeds.readers import (
 )
 
 __all__ = [
+    "custody_position_as_of",
     "custody_position_intervals",
     "feed_completeness",
     "omnibus_vs_holders",

@@ -1,76 +1,148 @@
-"""Load the custodian's text files into typed tables."""
+"""Load the custodian's text files into typed tables, which other jobs can read in their place."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import total
+from tieout.functions.amounts import QUANTITY, total
 from tieout.operators.rows import union_all
+from tieout.sinks.keyed import KeyedTable
 from tieout.sinks.partitions import read_stored, replace_partitions
-from tieout.sources.feed_folder import LATIN_1, list_feed_files, read_lines
-from tieout.sources.feeds import FEEDS, Feed, accepted, delivered_files, parse_lines, rejected
-from tieout.workspace import in_parallel
+from tieout.sources.feed_folder import FeedFile, Inbox, read_lines
+from tieout.sources.feeds import FEEDS, Feed, accepted, parse_lines, record_layout, rejected
+from tieout.sources.schemas import Layout, literal_table
+from tieout.sources.tables import Source, of_dates
+from tieout.workspace import checkpointed, in_parallel
 
 ACCENTED_LETTER = "[À-ÿ]"
 
 # A feed has one file per date and participant, so a partition holds exactly one file's rows.
 FILE_PARTITION = ("as_of_date", "participant")
+FILE: Layout = {
+    "feed": "string",
+    "file_name": "string",
+    "as_of_date": "date",
+    "participant": "string",
+}
+REJECTS: Layout = {**FILE, "line_no": "bigint", "reason": "string", "line_text": "string"}
+LISTING: Layout = {**FILE, "version": "bigint"}
+TOTALS: Layout = {
+    "records": "bigint",
+    "rejected": "bigint",
+    "total_quantity": QUANTITY,
+    "accented_chars": "bigint",
+}
 
 
 def ingest_feeds(
-    spark: SparkSession,
-    feed_dir: str,
+    inbox: Inbox,
     output_dir: str,
     dates: Sequence[date] | None = None,
     participants: Sequence[str] | None = None,
-    encoding: str = LATIN_1,
 ) -> DataFrame:
-    """Load the well-named files in ``feed_dir/{feed}`` and return control totals per file.
+    """Load the inbox's well-named files, parsing each once, and return control totals per file.
 
-    Records go to ``output_dir/{feed}`` and unusable lines to ``output_dir/quarantine``. Loading a
-    file again replaces its rows in both. The totals are taken from what was stored;
+    Records go to ``output_dir/{feed}``, unusable lines to ``output_dir/quarantine`` and, last, the
+    totals to ``output_dir/files``. Loading a file again replaces its rows in all three.
     ``accented_chars`` exposes a file that arrived in another encoding.
     """
+    spark = inbox.spark
 
-    def load(feed: Feed) -> DataFrame:
-        files = list_feed_files(spark, f"{feed_dir}/{feed.name}", feed, dates, participants)
-        lines = read_lines(spark, files, encoding)
-        parsed = parse_lines(lines, feed)
-        store = partial(_store, covered=[(file.as_of_date, file.participant) for file in files])
-        records, rejects = in_parallel(
-            spark,
-            partial(store, accepted(parsed), f"{output_dir}/{feed.name}"),
-            partial(
-                store,
-                rejected(parsed, feed).drop("feed"),
-                f"{output_dir}/quarantine/feed={feed.name}",
-            ),
-        )
-        accents = F.sum(F.regexp_count("line_text", F.lit(ACCENTED_LETTER))).alias("accents")
-        return union_all(
-            delivered_files(lines, feed, accents),
-            records.withColumn("is_record", F.lit(True)),
-            rejects,
-        ).withColumn("feed", F.lit(feed.name))
-
-    loaded = union_all(*in_parallel(spark, *(partial(load, feed) for feed in FEEDS)))
+    def parse(feed: Feed) -> _Delivery:
+        files = inbox.files(feed, dates, participants)
+        lines = read_lines(spark, files, inbox.settings_of(feed).encoding)
+        return _Delivery(feed, files, lines, checkpointed(parse_lines(lines, inbox.named(feed))))
+
+    deliveries = in_parallel(spark, *(partial(parse, feed) for feed in FEEDS))
+    totals, *_ = in_parallel(
+        spark,
+        lambda: checkpointed(_control_totals(spark, deliveries)),
+        partial(_store_rejects, deliveries, output_dir),
+        *(partial(_store_records, delivery, output_dir) for delivery in deliveries),
+    )
+    loaded_files(spark, output_dir).upsert(totals)
+    return totals.select("feed", "file_name", "as_of_date", *TOTALS)
+
+
+def loaded_files(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """One row per file that has been loaded, with its control totals."""
+    return KeyedTable(spark, f"{output_dir}/files", LISTING | TOTALS, ["feed", *FILE_PARTITION])
+
+
+@dataclass(frozen=True)
+class TypedFeeds(Source):
+    """A source that takes the feeds from `ingest_feeds`' tables, and the rest from ``books``."""
+
+    books: Source
+    path: str
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.books.spark
+
+    def read(self, table: str, dates: Sequence[date] | None = None) -> DataFrame:
+        return self.books.read(table, dates)
+
+    def check(self, table: str) -> None:
+        self.books.check(table)
+
+    def parsed(self, feed: Feed, dates: Sequence[date] | None = None) -> DataFrame:
+        records = read_stored(self.spark, f"{self.path}/{feed.name}", record_layout(feed))
+        rejects = read_stored(self.spark, f"{self.path}/quarantine", REJECTS)
+        own_rejects = rejects.where(F.col("feed") == feed.name).drop("feed")
+        return of_dates(union_all(records, own_rejects), dates)
+
+    def deliveries(self, feed: Feed, dates: Sequence[date] | None = None) -> DataFrame:
+        files = loaded_files(self.spark, self.path).read()
+        return of_dates(files.where(F.col("feed") == feed.name), dates)
+
+
+class _Delivery(NamedTuple):
+    feed: Feed
+    files: list[FeedFile]
+    lines: DataFrame
+    parsed: DataFrame
+
+
+def _store_records(delivery: _Delivery, output_dir: str) -> None:
+    feed, files, _, parsed = delivery
+    covered = [(file.as_of_date, file.participant) for file in files]
+    replace_partitions(accepted(parsed), f"{output_dir}/{feed.name}", FILE_PARTITION, covered)
+
+
+def _store_rejects(deliveries: Sequence[_Delivery], output_dir: str) -> None:
+    rejects = union_all(*(rejected(delivery.parsed, delivery.feed) for delivery in deliveries))
+    covered = [(feed, day, participant) for feed, _, day, participant, _ in _listing(deliveries)]
+    replace_partitions(rejects, f"{output_dir}/quarantine", ["feed", *FILE_PARTITION], covered)
+
+
+def _control_totals(spark: SparkSession, deliveries: Sequence[_Delivery]) -> DataFrame:
+    counted, accents = [], F.regexp_count("line_text", F.lit(ACCENTED_LETTER)).alias("accents")
+    for feed, _, lines, parsed in deliveries:
+        both = union_all(lines.select("file_name", accents), parsed)
+        counted.append(both.withColumn("feed", F.lit(feed.name)))
     return (
-        loaded.groupBy("feed", "file_name", "as_of_date")
+        union_all(*counted)
+        .withColumn("quantity", F.expr("IF(reason IS NULL, quantity, NULL)"))
+        .groupBy("feed", "file_name")
         .agg(
-            F.count("is_record").alias("records"),
+            (F.count("line_no") - F.count("reason")).alias("records"),
             F.count("reason").alias("rejected"),
             total("quantity").alias("total_quantity"),
             F.sum("accents").alias("accented_chars"),
         )
-        # The tables also hold the files of earlier loads, whose lines were not read now.
-        .where("accented_chars IS NOT NULL")
+        .join(literal_table(spark, _listing(deliveries), LISTING), ["feed", "file_name"])
     )
 
 
-def _store(rows: DataFrame, path: str, covered: Sequence[tuple[date, str]]) -> DataFrame:
-    replace_partitions(rows, path, FILE_PARTITION, covered)
-    stored = read_stored(rows.sparkSession, path, dict(rows.dtypes))
-    return stored.where(F.col("as_of_date").isin({day for day, _ in covered}))
+def _listing(deliveries: Sequence[_Delivery]) -> list[tuple]:
+    return [
+        (delivery.feed.name, file.name, file.as_of_date, file.participant, file.version)
+        for delivery in deliveries
+        for file in delivery.files
+    ]

@@ -1,18 +1,68 @@
 """The daily holder files, condensed into periods."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterable
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import total
-from tieout.operators.calendar import consecutive_runs
+from tieout.functions.amounts import QUANTITY, total
+from tieout.operators.calendar import Calendar, consecutive_runs
 from tieout.operators.compare import POSITION
 from tieout.operators.joins import lookup, lookup_table
 from tieout.plans.feeds.readers import read_holder_positions
-from tieout.workspace import checkpointed
+from tieout.rules import DEFAULT_RULES, Rules
+from tieout.sinks.keyed import KeyedTable
+from tieout.sources.schemas import Layout
+from tieout.workspace import checkpointed, fresh_path
+
+PERIODS: Layout = {
+    **dict.fromkeys(["participant", *POSITION], "string"),
+    "valid_from": "date",
+    "valid_to": "date",
+    "days": "bigint",
+    "quantity": QUANTITY,
+}
+FILE_DATES: Layout = {"participant": "string", "as_of_date": "date", "next_date": "date"}
+
+
+class PositionHistory:
+    """The periods of constant custody quantity and each participant's file dates, in storage."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        keys = [*POSITION, "participant", "valid_from"]
+        self.periods = KeyedTable(spark, f"{path}/periods", PERIODS, keys)
+        self.files = KeyedTable(spark, f"{path}/files", FILE_DATES, ["participant", "as_of_date"])
+
+    def rebuild(self, records: DataFrame) -> None:
+        """Replace the history by that of the holder records."""
+        periods, file_dates = constant_periods(records)
+        self.periods.replace(periods)
+        self.files.replace(file_dates)
+
+    def as_of(self, days: Iterable[date]) -> DataFrame:
+        """The positions that held on each of any days, and the ``file_date`` that last gave them.
 
+        They carry over weekends, missing files and past the last file. No holder file is read.
+        """
+        asked = Calendar(days).as_array()
 
-def constant_periods(records: DataFrame) -> DataFrame:
-    """Merge each position's consecutive days of equal quantity into one period."""
+        def on_each_day(rows: DataFrame, start: Column, end: Column) -> DataFrame:
+            # The first test reaches the scan, which can then skip periods outside the days' range.
+            overlaps = (start <= F.array_max(asked)) & (end.isNull() | (end > F.array_min(asked)))
+            covered = F.filter(asked, lambda day: (start <= day) & (end.isNull() | (end > day)))
+            return rows.where(overlaps).withColumn("lookup_date", F.explode(covered))
+
+        periods = on_each_day(self.periods.read(), F.col("valid_from"), F.col("valid_to"))
+        files = on_each_day(self.files.read(), F.col("as_of_date"), F.col("next_date"))
+        keys = ["lookup_date", "participant"]
+        return lookup(periods, lookup_table(files), keys).selectExpr(
+            *keys, *POSITION, "quantity", "valid_from", "as_of_date AS file_date"
+        )
+
+
+def constant_periods(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each position's runs of days with equal quantity, and each participant's days."""
     # Records with a null key give no position, but their dates belong to the calendar.
     daily = checkpointed(
         records.groupBy(*POSITION, "participant", "as_of_date").agg(
@@ -35,9 +85,7 @@ def constant_periods(records: DataFrame) -> DataFrame:
         F.col("day_no"),
         F.max_by("next_date", "as_of_date").alias("valid_to"),
     )
-    return periods.selectExpr(
-        "participant", *POSITION, "start_date AS valid_from", "valid_to", "days", "quantity"
-    )
+    return periods.withColumnRenamed("start_date", "valid_from").select(*PERIODS), calendars
 
 
 def custody_position_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,4 +94,16 @@ def custody_position_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     A period holds from ``valid_from`` until before ``valid_to``, which is null while it lasts.
     Days are those on which the participant sent records, so a missing file interrupts nothing.
     """
-    return constant_periods(read_holder_positions(spark, data_dir))
+    periods, _ = constant_periods(read_holder_positions(spark, data_dir))
+    return periods
+
+
+def custody_position_as_of(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The custody positions on every day from the first holder file to the last, and at the run."""
+    history = PositionHistory(spark, fresh_path(spark, "position-history"))
+    history.rebuild(read_holder_positions(spark, data_dir))
+    filed = Calendar.of(history.files.read()).dates or [rules.run_date]
+    days = (filed[0] + timedelta(step) for step in range((filed[-1] - filed[0]).days + 1))
+    return history.as_of([*days, rules.run_date])

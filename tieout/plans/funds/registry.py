@@ -9,8 +9,10 @@ from tieout.ledgers import Ledgers
 from tieout.operators.graphs import connected_groups, hops_to_group_id
 from tieout.plans.feeds.readers import read_fund_registry
 from tieout.rules import DEFAULT_RULES
-from tieout.sinks.daily import date_batch, pending_days
+from tieout.sinks.daily import date_batch, dates_to_merge, day_by_day
+from tieout.sinks.inputs import input_versions
 from tieout.sinks.keyed import KeyedTable
+from tieout.sources.feeds import REGISTRY
 from tieout.sources.schemas import Layout
 from tieout.workspace import checkpointed, fresh_path
 
@@ -102,15 +104,19 @@ def merge_registry_snapshot(history: KeyedTable, snapshot: DataFrame, day: date)
     )
     versions = F.array(F.when(is_open, closed), F.when(F.isnotnull("listed"), opened))
     changes = latest.join(listed, "tax_id", "full").where(~F.equal_null(current, "listed"))
-    history.upsert(changes.select(F.inline(F.array_compact(versions))), date_batch(day))
+    history.upsert(changes.select(F.inline(F.array_compact(versions))), date_batch(history, day))
 
 
 def update_registry_history(ledgers: Ledgers, path: str) -> DataFrame:
-    """Merge, in date order, the snapshots that the history at ``path`` lacks; return it."""
+    """Merge, in date order, the snapshots that the history at ``path`` lacks; return it.
+
+    If a file has come for a merged date, all dates from that one are merged again.
+    """
     history = registry_history_table(ledgers.spark, path)
-    identities = ledgers.fund_identities.select("as_of_date", "tax_id", *TRACKED)
-    for day, snapshot in pending_days(history, identities):
-        merge_registry_snapshot(history, snapshot, day)
+    if dates := dates_to_merge(history, input_versions(ledgers.source, [REGISTRY]), ledgers.dates):
+        identities = Ledgers(ledgers.source, ledgers.rules, dates).fund_identities
+        for day, snapshot in day_by_day(identities.select("as_of_date", "tax_id", *TRACKED)):
+            merge_registry_snapshot(history, snapshot, day)
     return history.read()
 
 

@@ -1,6 +1,6 @@
-"""Rebuild the reports of many business dates, picking up where a stopped run left off."""
+"""The reports of many business dates: resumed after a stop, and restated after late input."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,14 @@ from tieout.functions.amounts import or_zero, total
 from tieout.ledgers import Ledgers
 from tieout.operators.calendar import Calendar
 from tieout.operators.reports import REPORT_LAYOUTS
-from tieout.plans.reports.daily import input_dates, report_digest, write_dates
+from tieout.operators.rows import union_all
+from tieout.plans.reports.daily import DIGEST, complete_dates, report_digest, write_dates
 from tieout.rules import DEFAULT_RULES, Rules
+from tieout.sinks.inputs import InputLog, input_versions
 from tieout.sinks.keyed import KeyedTable
+from tieout.sources.feeds import FEEDS
 from tieout.sources.tables import Source, TableFolder
-from tieout.workspace import fresh_path
+from tieout.workspace import fresh_path, in_parallel, staged
 
 FINISHED, SKIPPED = "finished", "skipped"
 
@@ -32,25 +35,58 @@ def run_backfill(
     first: date = date.min,
     last: date = date.max,
     dates_per_pass: int = 20,
+    before_writing: Callable[[Sequence[date]], None] = lambda dates: None,
 ) -> list[date]:
-    """Write the reports of every complete, unfinished date in the range; return those dates.
+    """Write the reports of every complete date in the range that is due; return those dates.
 
+    A date is due until it is finished, and again once a file or a lot has come for it since.
     Several dates share one pass over the inputs, and are recorded as finished only once all
     their reports are written. A skipped date is tried again by the next run.
     """
     progress = backfill_progress(source.spark, output_dir)
+    log, versions, complete = in_parallel(
+        source.spark,
+        lambda: InputLog(source.spark, f"{output_dir}/backfill_inputs"),
+        lambda: input_versions(source, FEEDS, source.read("position_history")),
+        lambda: complete_dates(source),
+    )
+    changed = [day for day in log.changed(versions) if first <= day <= last]
     recorded = dict(progress.read().collect())
-    is_complete = input_dates(source)
-    in_range = (day for day in is_complete if first <= day <= last)
-    unfinished = [day for day in in_range if recorded.get(day) != FINISHED]
-    complete = [day for day in unfinished if is_complete[day]]
-    if skipped := [day for day in unfinished if day not in complete and day not in recorded]:
+    if skipped := [day for day in changed if day not in complete and day not in recorded]:
         _record(progress, skipped, SKIPPED)
-    for start in range(0, len(complete), dates_per_pass):
-        dates = complete[start : start + dates_per_pass]
+    due = [day for day in changed if day in complete]
+    before_writing(due)
+    for start in range(0, len(due), dates_per_pass):
+        dates = due[start : start + dates_per_pass]
         write_dates(Ledgers(source, rules, dates), output_dir)
         _record(progress, dates, FINISHED)
-    return complete
+        log.record(versions, dates)
+    return due
+
+
+def restate(source: Source, output_dir: str, rules: Rules) -> DataFrame:
+    """Correct the stored reports for late input, and list the exceptions withdrawn or new.
+
+    Each row is one of `report_digest` whose number of copies changed, from ``rows_before`` to
+    ``rows_after``. A changed quantity thus shows as one row withdrawn and one new. Dates without
+    new input are neither read nor written.
+    """
+    spark, earlier = source.spark, []
+
+    def remember(dates: Sequence[date]) -> None:
+        rows = staged(report_digest(spark, output_dir, dates), "digest")
+        earlier.append(rows.withColumn("is_earlier", F.lit(True)))
+
+    dates = run_backfill(source, output_dir, rules, before_writing=remember)
+    return (
+        union_all(*earlier, staged(report_digest(spark, output_dir, dates), "digest"))
+        .groupBy(*DIGEST)
+        .agg(
+            F.count("is_earlier").alias("rows_before"),
+            F.count_if(F.isnull("is_earlier")).alias("rows_after"),
+        )
+        .where("rows_before <> rows_after")
+    )
 
 
 def backfill_summary(spark: SparkSession, output_dir: str) -> DataFrame:

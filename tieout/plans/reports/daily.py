@@ -1,8 +1,10 @@
 """The daily job: reconcile one business date and write its five exception reports."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial
+from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from tieout.ledgers import Ledgers
 from tieout.operators.calendar import Calendar
 from tieout.operators.reports import REPORT_LAYOUTS
 from tieout.operators.rows import union_all
-from tieout.plans.reports.exceptions import HOLDER_INPUTS, all_reports
+from tieout.plans.reports.exceptions import ALL_INPUTS, all_reports
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sinks.partitions import replace_partitions
 from tieout.sinks.reports import read_report, write_reports
@@ -40,43 +42,80 @@ DIGEST_QUANTITY = {
 }
 
 
+class MissingFile(NamedTuple):
+    """An expected file that did not come. Its name starts with ``*`` if anyone's would do."""
+
+    as_of_date: date
+    feed: str
+    file_name: str
+
+
 def run_daily(
     source: Source,
     output_dir: str,
     rules: Rules,
     business_date: date | None = None,
     strict: bool = False,
+    expected: Mapping[str, Sequence[str] | None] | None = None,
 ) -> date:
     """Reconcile one business date, by default the one before the run date, and return it.
 
-    Nothing is written if a feed has no file for the date or, when ``strict``, if a line is
-    rejected. Running again replaces that date's reports and touches no other date.
+    Nothing is written if there are `missing_files` or, when ``strict``, if a line is rejected.
+    Running again replaces that date's reports and touches no other date.
     """
     day = business_date or rules.business_date
-    delivered = delivered_dates(source, [day])
-    if absent := [feed for feed, dates in delivered.items() if day not in dates]:
-        raise MissingFeedError(f"no {', '.join(absent)} file for {day}")
+    fail_on_missing(missing_files(source, [day], expected))
     write_dates(Ledgers(source, rules, [day]), output_dir, strict)
     return day
 
 
-def delivered_dates(source: Source, dates: Sequence[date] | None = None) -> dict[str, set[date]]:
-    """By feed name, the dates that have a file."""
-    lookups = (partial(source.delivered_dates, feed, dates) for feed in FEEDS)
-    found = in_parallel(source.spark, *lookups)
-    return {feed.name: days for feed, days in zip(FEEDS, found, strict=True)}
+def missing_files(
+    source: Source,
+    dates: Sequence[date],
+    expected: Mapping[str, Sequence[str] | None] | None = None,
+) -> list[MissingFile]:
+    """What the dates lack: by feed name, a file of each ``expected`` participant, or else any."""
+    senders, missing = defaultdict(set), []
+    # One row per file of these dates, and participants have five-digit numbers.
+    for day, participant, name in _deliveries(source, dates).collect():
+        senders[day, name].add(participant)
+    for day, feed in product(sorted(set(dates)), FEEDS):
+        sent, owing = senders[day, feed.name], (expected or {}).get(feed.name)
+        if owing is None:
+            owing = sent or ["*"]
+        ending = f"{day:%y%m%d}_{source.named(feed).ending}"
+        absent = sorted(set(owing) - sent)
+        missing += [MissingFile(day, feed.name, f"{sender}_{ending}") for sender in absent]
+    return missing
+
+
+def fail_on_missing(missing: Sequence[MissingFile]) -> None:
+    """Raise, naming every file, unless none is missing."""
+    if missing:
+        faults = (f"no {feed} file for {day}: {name}" for day, feed, name in missing)
+        raise MissingFeedError("; ".join(faults))
+
+
+def complete_dates(source: Source) -> set[date]:
+    """The dates for which all four feeds have a file."""
+    feeds = _deliveries(source).groupBy("as_of_date").agg(F.collect_set("feed"))
+    return {day for day, names in feeds.collect() if len(names) == len(FEEDS)}
+
+
+def input_dates(source: Source) -> list[date]:
+    """Every date with any lot or file, in order."""
+    return Calendar.of(source.read("position_history"), _deliveries(source)).dates
 
 
-def input_dates(source: Source) -> dict[date, bool]:
-    """Every date with any lot or file, in order, and whether all four feeds have a file for it."""
-    delivered = delivered_dates(source).values()
-    dates = set(Calendar.of(source.read("position_history")).dates).union(*delivered)
-    return {day: all(day in days for days in delivered) for day in sorted(dates)}
+def _deliveries(source: Source, dates: Sequence[date] | None = None) -> DataFrame:
+    columns = ("as_of_date", "participant")
+    files = {feed.name: source.deliveries(feed, dates) for feed in FEEDS}
+    return union_all(*(files[name].selectExpr(*columns, f"'{name}' AS feed") for name in files))
 
 
 def write_dates(ledgers: Ledgers, output_dir: str, strict: bool = False) -> None:
     """Replace the reports and the quarantined lines of the ledgers' dates."""
-    rejects = ledgers.stage(*HOLDER_INPUTS).rejected_lines
+    rejects = ledgers.stage(*ALL_INPUTS).rejected_lines
     if strict:
         fail_on_rejected(rejects)
     covered = [(day,) for day in ledgers.dates]
@@ -93,14 +132,12 @@ def report_digest(
     """Every stored report row, in the few columns that identify it."""
     reports = union_all(
         *(
-            read_report(spark, output_dir, name)
+            read_report(spark, output_dir, name, dates)
             .withColumnRenamed(DIGEST_QUANTITY.get(name, "quantity"), "quantity")
             .withColumn("report", F.lit(name))
             for name in REPORT_LAYOUTS
         )
     )
-    if dates is not None:
-        reports = reports.where(F.col("as_of_date").isin(list(dates)))
     return conform_types(reports, DIGEST)
 
 

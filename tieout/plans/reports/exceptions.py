@@ -1,72 +1,65 @@
-"""The five exception reports, one at a time or all together."""
+"""The five exception reports, one at a time or all together.
 
-from collections.abc import Callable
+Exceptions are few. Each report finds them with plain sums first, and only then looks up names and
+terms, in the input rows that concern them.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.ledgers import Ledgers
-from tieout.operators import reports
+from tieout.operators import holders, instruments, reports
+from tieout.operators.compare import INSTRUMENT_DAY, POSITION_DAY, breaks_only, reconcile, totals
+from tieout.operators.custody import restrict_to_custody_funds
+from tieout.operators.joins import lookup, lookup_table
+from tieout.operators.rows import union_all
 from tieout.rules import DEFAULT_RULES, Rules
+from tieout.workspace import in_parallel, staged
 
 # What the break lists and the dimensions all start from.
 HOLDER_INPUTS = ("book_side", "fund_holdings", "parsed_holders")
+PARSED_FEEDS = ("parsed_omnibus", "parsed_funds", "parsed_holders", "parsed_registry")
+ALL_INPUTS = ("book_side", "directory", *PARSED_FEEDS)
 
 
-def _fund_breaks(ledgers: Ledgers) -> DataFrame:
-    return reports.fund_breaks(
-        ledgers.fund_break_list,
-        ledgers.holder_dimension,
-        ledgers.instrument_dimension,
-        ledgers.rules,
-    )
-
-
-def _managed_breaks(ledgers: Ledgers) -> DataFrame:
-    return reports.managed_breaks(
-        ledgers.managed_break_list,
-        ledgers.persons,
-        ledgers.instrument_dimension,
-        ledgers.live,
-        ledgers.rules,
+def all_reports(ledgers: Ledgers) -> dict[str, DataFrame]:
+    """The five reports by name, with each feed parsed and each exception labelled once."""
+    rules = ledgers.rules
+    ledgers.stage(*ALL_INPUTS)
+    ledgers.stage("one_sided", "fund_break_list", "managed_differences")
+    funds, differences = ledgers.fund_break_list, ledgers.managed_differences
+    breaks = union_all(funds, differences)
+    labels, terms = in_parallel(
+        ledgers.spark,
+        lambda: staged(ledgers.holders_of(breaks), "holders"),
+        lambda: staged(ledgers.instruments_of(union_all(breaks, ledgers.one_sided)), "terms"),
     )
+    described, managed = ledgers.described(terms), _without_funds(differences, labels)
+    flagged = reports.break_membership_flags(terms.where("book_only"), managed, funds)
+    return {
+        "fund_breaks": reports.fund_breaks(funds, labels, described, rules),
+        "managed_breaks": reports.managed_breaks(
+            managed, ledgers.persons, described, ledgers.live, rules
+        ),
+        "own_account_report": reports.own_account_report(ledgers.omnibus_positions, rules),
+        "missing_at_custodian": reports.missing_at_custodian(
+            flagged, ledgers.securities, ledgers.history
+        ),
+        "missing_in_book": reports.missing_in_book(terms.where("custody_only"), rules),
+    }
 
 
-def _own_account_report(ledgers: Ledgers) -> DataFrame:
-    return reports.own_account_report(ledgers.omnibus_positions, ledgers.rules)
-
-
-def _missing_at_custodian(ledgers: Ledgers) -> DataFrame:
-    flagged = reports.break_membership_flags(
-        ledgers.by_instrument.where("book_only"),
-        ledgers.managed_break_list,
-        ledgers.fund_break_list,
-    )
-    return reports.missing_at_custodian(flagged, ledgers.securities, ledgers.history)
-
-
-def _missing_in_book(ledgers: Ledgers) -> DataFrame:
-    return reports.missing_in_book(ledgers.by_instrument.where("custody_only"), ledgers.rules)
-
-
-BUILDERS: dict[str, Callable[[Ledgers], DataFrame]] = {
-    "fund_breaks": _fund_breaks,
-    "managed_breaks": _managed_breaks,
-    "own_account_report": _own_account_report,
-    "missing_at_custodian": _missing_at_custodian,
-    "missing_in_book": _missing_in_book,
-}
-
-
-def all_reports(ledgers: Ledgers) -> dict[str, DataFrame]:
-    """The five reports by name, with everything that they share computed once."""
-    ledgers.stage(*HOLDER_INPUTS)
-    ledgers.stage("by_instrument", "holder_dimension", "fund_break_list", "managed_differences")
-    return {name: build(ledgers) for name, build in BUILDERS.items()}
+def _without_funds(differences: DataFrame, clients: DataFrame) -> DataFrame:
+    return holders.exclude_fund_clients(holders.enrich_holders(differences, clients))
 
 
 def fund_breaks(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Quantity mismatches per fund and instrument, with fund and instrument details."""
-    return _fund_breaks(Ledgers.open(spark, data_dir, rules).stage("book_side", "fund_holdings"))
+    ledgers = Ledgers.open(spark, data_dir, rules).stage("book_side", "fund_holdings", "directory")
+    breaks = ledgers.stage("fund_break_list").fund_break_list
+    described = ledgers.described(ledgers.instruments_of(breaks))
+    return reports.fund_breaks(breaks, ledgers.holders_of(breaks), described, rules)
 
 
 def managed_breaks(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -74,23 +67,46 @@ def managed_breaks(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
 
     A holder with several portfolios shows its whole quantities under each, so don't sum the rows.
     """
-    return _managed_breaks(Ledgers.open(spark, data_dir, rules).stage(*HOLDER_INPUTS))
+    ledgers = Ledgers.open(spark, data_dir, rules).stage(*HOLDER_INPUTS, "directory")
+    differences = ledgers.stage("managed_differences").managed_differences
+    breaks = _without_funds(differences, ledgers.holders_of(differences))
+    described = ledgers.described(ledgers.instruments_of(differences))
+    return reports.managed_breaks(breaks, ledgers.persons, described, ledgers.live, rules)
 
 
 def own_account_report(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Positions left in the firm's own custody account, fund shares aside."""
-    return _own_account_report(Ledgers.open(spark, data_dir, rules))
+    return reports.own_account_report(Ledgers.open(spark, data_dir, rules).omnibus_positions, rules)
 
 
 def missing_at_custodian(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Instruments in the books that the custodian lacks, valued and flagged by break list."""
-    return _missing_at_custodian(Ledgers.open(spark, data_dir, rules).stage(*HOLDER_INPUTS))
+    ledgers = Ledgers.open(spark, data_dir, rules).stage("book_side", "parsed_funds")
+    book_only, funds, managed = in_parallel(
+        spark,
+        lambda: staged(ledgers.one_sided.where("book_only"), "book_only"),
+        lambda: ledgers.fund_holdings,
+        lambda: ledgers.managed_holdings,
+    )
+    concerned = partial(lookup, dimension=book_only, keys=INSTRUMENT_DAY, how="left_semi")
+    book = concerned(ledgers.book_side)
+    by_fund = reconcile(concerned(funds), restrict_to_custody_funds(book, funds), POSITION_DAY)
+    differences = staged(breaks_only(reconcile(concerned(managed), book, POSITION_DAY)))
+    flagged = reports.break_membership_flags(
+        lookup(book_only, instruments.book_terms(book), INSTRUMENT_DAY),
+        _without_funds(differences, ledgers.clients_of(differences)),
+        breaks_only(by_fund),
+    )
+    return reports.missing_at_custodian(flagged, ledgers.securities, ledgers.history)
 
 
 def missing_in_book(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Instruments at the custodian whose book total is absent or zero, fund shares aside."""
-    return _missing_in_book(Ledgers.open(spark, data_dir, rules))
+    ledgers = Ledgers.open(spark, data_dir, rules)
+    booked = totals(ledgers.book_side, INSTRUMENT_DAY).where("quantity <> 0").drop("quantity")
+    unbooked = lookup(ledgers.account_positions, lookup_table(booked), INSTRUMENT_DAY, "left_anti")
+    return reports.missing_in_book(instruments.custody_terms(unbooked), rules)

@@ -1,12 +1,16 @@
 """The reports as sorted, labelled text sheets for the operations desk."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.ledgers import Ledgers
+from tieout.operators.reports import REPORT_LAYOUTS
 from tieout.plans.reports.daily import input_dates
 from tieout.plans.reports.exceptions import all_reports
 from tieout.rules import DEFAULT_RULES, Rules
-from tieout.sinks.reports import sheet_rows, write_sheets
+from tieout.sinks.reports import read_report, sheet_rows, write_sheets
 from tieout.workspace import checkpointed, fresh_path, in_parallel
 
 
@@ -15,12 +19,20 @@ def publish_sheets(ledgers: Ledgers, output_dir: str) -> DataFrame:
     rows, dates = in_parallel(
         ledgers.spark,
         lambda: checkpointed(sheet_rows(all_reports(ledgers))),
-        lambda: ledgers.dates or list(input_dates(ledgers.source)),
+        lambda: ledgers.dates or input_dates(ledgers.source),
     )
     write_sheets(rows, output_dir, dates)
     return rows
 
 
+def publish_stored(
+    spark: SparkSession, report_dir: str, output_dir: str, dates: Sequence[date]
+) -> None:
+    """Replace all sheets of the dates from the stored reports, so that the two cannot differ."""
+    reports = {name: read_report(spark, report_dir, name, dates) for name in REPORT_LAYOUTS}
+    write_sheets(checkpointed(sheet_rows(reports)), output_dir, dates)
+
+
 def publish_report_sheets(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from tieout.operators import reports
 from tieout.plans.books.storage import snapshot_layout
 from tieout.plans.comparisons import reconcile_instruments
 from tieout.plans.reports import missing_in_book
+from tieout.plans.reports.daily import input_dates
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sinks import exports
 from tieout.sinks import reports as stored_reports
@@ -50,7 +51,8 @@ def display_labels(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
 def write_reports(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Store the report of instruments missing in the books by date, and read it back."""
     root, name = fresh_path(spark, "reports"), "missing_in_book"
-    stored_reports.write_reports(spark, {name: missing_in_book(spark, data_dir, rules)}, root, [])
+    rows, dates = missing_in_book(spark, data_dir, rules), input_dates(TableFolder(spark, data_dir))
+    stored_reports.write_reports(spark, {name: rows}, root, dates)
     return stored_reports.read_report(spark, root, name)
 
 

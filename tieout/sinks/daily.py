@@ -1,32 +1,57 @@
-"""Feeding a keyed table one business date at a time."""
+"""Feeding a keyed table one business date at a time, and going back when a merged date changes.
 
-from collections.abc import Iterator
+A batch number is the table's revision followed by the date as ``yyyyMMdd``. Within a revision the
+table thus refuses a date that it has merged; going back starts the next revision.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.calendar import with_calendar
+from tieout.sinks.inputs import InputLog
 from tieout.sinks.keyed import KeyedTable
+from tieout.sources.schemas import empty_table
 
+REVISION = 10**8
 
-def date_batch(day: date) -> int:
-    """A date as a batch number, so that a table refuses a date it has already merged."""
-    return int(f"{day:%Y%m%d}")
+
+def date_batch(table: KeyedTable, day: date) -> int:
+    """The batch number of a date in the table's present revision."""
+    return (table.last_batch() or 0) // REVISION * REVISION + _stamp(day)
 
 
-def last_merged_date(table: KeyedTable) -> date | None:
-    """The date of the table's last batch, or None for a new table."""
-    batch = table.last_batch()
-    return None if batch is None else date.fromisoformat(f"{batch:08d}")
+def dates_to_merge(
+    table: KeyedTable, versions: Mapping[date, int], only: Sequence[date] | None = None
+) -> list[date]:
+    """Take the table back to before the first date whose input changed; return the dates it lacks.
 
+    With ``only``, changes to other dates are left for a later run. Each step can be repeated, so
+    a run may stop anywhere. If the state to go back to has been expired, all dates are merged anew.
+    """
+    log = InputLog(table.spark, f"{table.path}/inputs")
+    if changed := [day for day in log.changed(versions) if only is None or day in only]:
+        if table.has_batch(date_batch(table, changed[0])):
+            _go_back(table, changed[0])
+        log.record(versions, changed)
+    merged = (table.last_batch() or 0) % REVISION
+    return sorted(day for day in log.versions if _stamp(day) > merged)
 
-def pending_days(
-    table: KeyedTable, rows: DataFrame, keep: Column | str = "true"
-) -> Iterator[tuple[date, DataFrame]]:
-    """In order, each date of ``rows`` after the table's last, with its rows that match ``keep``."""
-    if last := last_merged_date(table):
-        rows = rows.where(F.col("as_of_date") > last)
+
+def day_by_day(rows: DataFrame, keep: Column | str = "true") -> Iterator[tuple[date, DataFrame]]:
+    """In order, each date of ``rows`` with its rows that match ``keep``."""
     kept, calendar = with_calendar(rows, keep)
     for day in calendar.dates:
         yield day, kept.where(F.col("as_of_date") == day)
+
+
+def _go_back(table: KeyedTable, before: date) -> None:
+    earlier = next((batch for batch in table.history() if batch % REVISION < _stamp(before)), 0)
+    rows = table.read(earlier) if earlier else empty_table(table.spark, table.layout)
+    table.replace(rows, (table.last_batch() // REVISION + 1) * REVISION + earlier % REVISION)
+
+
+def _stamp(day: date) -> int:
+    return int(f"{day:%Y%m%d}")

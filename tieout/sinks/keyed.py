@@ -1,12 +1,12 @@
 """A Parquet table that takes upserts, for jobs that must resume without counting twice."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.files import list_entries, literal_path
+from tieout.files import is_file, list_entries, literal_path, read_text, write_text
 from tieout.operators.rows import union_all
 from tieout.sources.schemas import Layout, conform_types, ddl, empty_table
 
@@ -19,8 +19,9 @@ class KeyedTable:
 
     An upsert writes only the changed rows, and a read takes the newest row of each key. A batch
     counts once Spark has marked it successful, so a stop midway leaves the table as it was. After
-    ``compact_every`` batches, the next one starts a new base that holds the whole table; older
-    bases are not read again and may be expired. One job at a time may write.
+    ``compact_every`` batches, the partitions that they touched are merged into a new base, whose
+    file ``_inherited`` lists the folders of the others. All else in older bases may be expired.
+    One job at a time may write.
 
     Attributes:
         partition_by: Key columns by which each batch is stored, so that reads can prune.
@@ -35,19 +36,24 @@ class KeyedTable:
     newest_by: Sequence[str] = ()
     compact_every: int = 16
 
+    def history(self) -> Iterator[int]:
+        """The finished batches that have not been expired, latest first."""
+        return (batch for batches in self._bases() for batch in reversed(batches))
+
     def last_batch(self) -> int | None:
         """The number of the last finished upsert, or None for a new table."""
-        return max(self._batches(), default=None)
+        return next(self.history(), None)
 
     def has_batch(self, batch: int) -> bool:
         """Whether this batch, or a later one, is already in the table."""
         last = self.last_batch()
         return last is not None and last >= batch
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later upserts do not change the returned frame."""
-        batches = self._batches()
-        changes = self._changes(batches)
+    def read(self, after_batch: int | None = None) -> DataFrame:
+        """The table now, or after a batch of its `history`. Later upserts leave the frame as is."""
+        batches = next((b for b in self._bases() if after_batch is None or after_batch in b), [])
+        batches = [batch for batch in batches if after_batch is None or batch <= after_batch]
+        changes = self._changes(self._folders(batches))
         # The first batch of a base has each key once and no removals, so it needs no shuffle.
         current = self._newest(changes) if len(batches) > 1 else changes
         return current.selectExpr(*self.layout)
@@ -59,18 +65,39 @@ class KeyedTable:
 
         Batch numbers must ascend; by default the next is used. Repeating one changes nothing.
         """
-        batches = self._batches()
+        batches = next(self._bases(), [])
         if batch is None:
             batch = max(batches, default=-1) + 1
         elif batches and batch <= batches[-1]:
             return
-        changes = conform_types(rows, self.layout).withColumn("_present", F.lit(True))
+        changes = self._as_changes(rows)
         if removed is not None and batches:
             changes = union_all(changes, removed.selectExpr(*self.keys, "false AS _present"))
-        base = batches[0] if batches else batch
-        if len(batches) >= self.compact_every:
-            log = union_all(self._changes(batches), changes.withColumn("batch", F.lit(batch)))
-            changes, base = self._newest(log), batch
+        batches.append(batch)
+        self._write(changes, batches[0], batch)
+        if len(batches) > self.compact_every:
+            self._compact(batches)
+
+    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Make ``rows`` the whole table in one step, as a batch later than all others."""
+        batch = next(self.history(), -1) + 1 if batch is None else batch
+        self._write(self._as_changes(rows), batch, batch)
+
+    def _compact(self, batches: Sequence[int]) -> None:
+        folders = self._folders(batches)
+        if self.partition_by:
+            first, *later = (self._partitions(folder) for folder in folders[-len(batches) :])
+            touched = {_folder_name(folder) for partitions in later for folder in partitions}
+            folders = [*folders[: -len(batches)], *first, *(f for batch in later for f in batch)]
+            untouched = [folder for folder in folders if _folder_name(folder) not in touched]
+            folders = [folder for folder in folders if _folder_name(folder) in touched]
+            write_text(self.spark, self._inherited(batches[-1]), "\n".join(untouched))
+        self._write(self._newest(self._changes(folders)), batches[-1], batches[-1])
+
+    def _as_changes(self, rows: DataFrame) -> DataFrame:
+        return conform_types(rows, self.layout).withColumn("_present", F.lit(True))
+
+    def _write(self, changes: DataFrame, base: int, batch: int) -> None:
         (
             # Whatever lies in this folder is what a failed attempt at the same batch left.
             changes.write.mode("overwrite")
@@ -80,21 +107,33 @@ class KeyedTable:
             .parquet(f"{self.path}/base={base}/batch={batch}")
         )
 
-    def _batches(self) -> list[int]:
-        """The finished batches of the latest base that has any, in ascending order."""
+    def _bases(self) -> Iterator[list[int]]:
+        """For each base that has any, latest first, its finished batches in ascending order."""
         bases = [entry.path for entry in list_entries(self.spark, self.path, "base=*")]
         for base in sorted(bases, key=_folder_number, reverse=True):
             if markers := list(list_entries(self.spark, base, "batch=*/_SUCCESS")):
-                return sorted(_folder_number(marker.parent) for marker in markers)
-        return []
+                yield sorted(_folder_number(marker.parent) for marker in markers)
+
+    def _inherited(self, base: int) -> str:
+        return f"{self.path}/base={base}/_inherited"
+
+    def _folders(self, batches: Sequence[int]) -> list[str]:
+        """Below the table's path: the partitions that a base inherits, then its batches."""
+        own = [f"base={batches[0]}/batch={batch}" for batch in batches]
+        if own and self.partition_by and is_file(self.spark, self._inherited(batches[0])):
+            return read_text(self.spark, self._inherited(batches[0])).splitlines() + own
+        return own
 
-    def _changes(self, batches: Sequence[int]) -> DataFrame:
+    def _partitions(self, folder: str) -> list[str]:
+        entries = list_entries(self.spark, f"{self.path}/{folder}", f"{self.partition_by[0]}=*")
+        return [f"{folder}/{entry.name}" for entry in entries]
+
+    def _changes(self, folders: Sequence[str]) -> DataFrame:
         layout = {**self.layout, **BOOKKEEPING}
-        if not batches:
+        if not folders:
             return empty_table(self.spark, layout)
-        base = f"{self.path}/base={batches[0]}"
-        reader = self.spark.read.schema(ddl(layout)).option("basePath", base)
-        return reader.parquet(*(f"{literal_path(base)}/batch={batch}" for batch in batches))
+        reader = self.spark.read.schema(ddl(layout)).option("basePath", self.path)
+        return reader.parquet(*(literal_path(f"{self.path}/{folder}") for folder in folders))
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         values = [name for name in self.layout if name not in self.keys]
@@ -105,5 +144,9 @@ class KeyedTable:
         return latest.select(*self.keys, "newest.*").where("_present")
 
 
+def _folder_name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
 def _folder_number(path: str) -> int:
     return int(path.rpartition("=")[2])

@@ -4,17 +4,22 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tieout.files import first_entry, literal_path
 from tieout.functions.dates import date_stamp
 from tieout.functions.display import SEPARATOR, sheet_line
 from tieout.operators.reports import REPORT_LAYOUTS
 from tieout.operators.rows import union_all
 from tieout.operators.running import number_rows
 from tieout.sinks.partitions import read_stored, replace_partitions
+from tieout.sources.schemas import Layout, conform_types, empty_table
+from tieout.sources.tables import of_dates
 from tieout.workspace import in_parallel
 
+SHEET_ROWS: Layout = {"sheet": "string", "as_of_date": "date", "row_no": "bigint", "line": "string"}
+
 
 def write_reports(
     spark: SparkSession, reports: Mapping[str, DataFrame], root: str, dates: Sequence[date]
@@ -33,9 +38,11 @@ def write_reports(
     )
 
 
-def read_report(spark: SparkSession, root: str, report: str) -> DataFrame:
-    """All stored dates of one report."""
-    return read_stored(spark, f"{root}/{report}", REPORT_LAYOUTS[report])
+def read_report(
+    spark: SparkSession, root: str, report: str, dates: Sequence[date] | None = None
+) -> DataFrame:
+    """One stored report, for all dates or the given ones."""
+    return of_dates(read_stored(spark, f"{root}/{report}", REPORT_LAYOUTS[report]), dates)
 
 
 def sheet_rows(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -84,6 +91,30 @@ def write_sheets(rows: DataFrame, root: str, dates: Sequence[date]) -> None:
     replace_partitions(text, root, ["sheet", "date_stamp"], covered, "text")
 
 
+def read_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """The `sheet_rows` of all written sheets. A line break inside quotes does not end a row."""
+    if not first_entry(spark, root, "sheet=*/date_stamp=*/part-*"):
+        return empty_table(spark, SHEET_ROWS)
+    lines = spark.read.text(literal_path(root), lineSep="\n").selectExpr(
+        "sheet",
+        "to_date(string(date_stamp), 'yyyyMMdd') AS as_of_date",
+        "_metadata.file_name AS part",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        "value",
+    )
+    part = ["sheet", "as_of_date", "part"]
+    so_far, quotes = Window.partitionBy(*part).orderBy("place"), F.regexp_count("value", F.lit('"'))
+    records = (
+        lines.withColumn("starts_row", (F.sum(quotes).over(so_far) - quotes) % 2 == 0)
+        .withColumn("record", F.count_if("starts_row").over(so_far))
+        .groupBy(*part, "record")
+        .agg(F.expr("listagg(value, '\\n') WITHIN GROUP (ORDER BY place) AS line"))
+    )
+    numbered = number_rows(records, ["sheet", "as_of_date"], ["part", "record"], "line_no")
+    below_header = numbered.withColumn("row_no", F.col("line_no") - 1).where("row_no > 0")
+    return conform_types(below_header, SHEET_ROWS)
+
+
 def _sheet_columns(report: str) -> list[str]:
     """The date names the sheet, so it is not repeated on every line."""
     return [column for column in REPORT_LAYOUTS[report] if column != "as_of_date"]

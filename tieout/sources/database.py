@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tieout.errors import SchemaMismatchError
-from tieout.sources.feeds import Feed, file_dates
 from tieout.sources.schemas import TABLES, conform_types
-from tieout.sources.tables import rows_of_dates
+from tieout.sources.tables import Source, rows_of_dates
 
 # The id on which each table's read is divided between connections.
 SPLIT_COLUMNS = {
@@ -32,7 +32,7 @@ class DatabaseTable:
 
 
 @dataclass(frozen=True)
-class BookDatabase:
+class BookDatabase(Source):
     """A source that reads large tables over several connections, with filters pushed down.
 
     ``properties`` are JDBC connection properties such as the user and password. If the feeds are
@@ -47,7 +47,15 @@ class BookDatabase:
 
     def read(self, table: str, dates: Sequence[date] | None = None) -> DataFrame:
         remote = self._remote(table)
-        rows = self._load(remote.name, **self._split(table))
+        if dates and "as_of_date" in TABLES[table]:
+            # A range on the stored column reaches the database; a test after a cast cannot.
+            name, start, end = remote.column("as_of_date"), min(dates), max(dates) + timedelta(1)
+            within = f" WHERE {name} >= {{d '{start}'}} AND {name} < {{d '{end}'}}"
+            rows = self._load(remote.name, **self._split(table, within))
+            start, end = (F.lit(day).cast(rows.select(name).dtypes[0][1]) for day in (start, end))
+            rows = rows.where((rows[name] >= start) & (rows[name] < end))
+        else:
+            rows = self._load(remote.name, **self._split(table))
         renamed = rows.select(*(rows[remote.column(name)].alias(name) for name in TABLES[table]))
         return rows_of_dates(conform_types(renamed, TABLES[table]), table, dates)
 
@@ -57,20 +65,17 @@ class BookDatabase:
         if absent := [name for name in TABLES[table] if remote.column(name).lower() not in found]:
             raise SchemaMismatchError(f"{remote.name} has no column for {', '.join(absent)}")
 
-    def delivered_dates(self, feed: Feed, dates: Sequence[date] | None = None) -> set[date]:
-        return file_dates(self.read(feed.table, dates), feed)
-
     def _remote(self, table: str) -> DatabaseTable:
         return self.tables.get(table, DatabaseTable(table))
 
-    def _split(self, table: str) -> dict[str, object]:
+    def _split(self, table: str, within: str = "") -> dict[str, object]:
         """Reader arguments that divide the table's id range; none for a small or empty table."""
         if table not in SPLIT_COLUMNS:
             return {}
         remote = self._remote(table)
         column = remote.column(SPLIT_COLUMNS[table])
-        bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {remote.name}) bounds"
-        low, high = self._load(bounds).first()
+        bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {remote.name}{within}"
+        low, high = self._load(f"({bounds}) bounds").first()
         if low is None:
             return {}
         return {

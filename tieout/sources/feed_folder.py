@@ -1,10 +1,11 @@
 """The custodian's text files, read as numbered lines."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import codecs
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.errors import MissingFeedError
@@ -12,7 +13,7 @@ from tieout.files import list_entries, literal_path
 from tieout.operators.joins import lookup, lookup_table
 from tieout.operators.rows import union_all
 from tieout.sources.feeds import FEEDS, Feed
-from tieout.sources.schemas import FEED_LINES, conform_types, empty_table
+from tieout.sources.schemas import FEED_LINES, conform_types, empty_table, literal_table
 from tieout.sources.tables import Source
 from tieout.workspace import staged
 
@@ -28,6 +29,24 @@ class FeedFile:
     size: int
     participant: str
     as_of_date: date
+    version: int
+
+
+@dataclass(frozen=True)
+class FeedSettings:
+    """Where and how one feed's files come.
+
+    Attributes:
+        folder: Its folder, if that is not the subfolder of the feed's name.
+        ending: What follows participant and date in its file names, if not the usual.
+        encoding: Any single-byte encoding that Python knows.
+        participants: Who must send a file every day. By default any one file will do.
+    """
+
+    folder: str | None = None
+    ending: str | None = None
+    encoding: str = LATIN_1
+    participants: Sequence[str] | None = None
 
 
 def list_feed_files(
@@ -39,7 +58,8 @@ def list_feed_files(
 ) -> list[FeedFile]:
     """The folder's well-named files for a feed, optionally of some dates and participants."""
     chosen = []
-    for entry in list_entries(spark, folder, f"{'[0-9]' * 5}_{'[0-9]' * 6}_{feed.ending}"):
+    pattern = f"{'[0-9]' * 5}_{'[0-9]' * 6}_{literal_path(feed.ending)}"
+    for entry in list_entries(spark, folder, pattern):
         participant, stamp, _ = entry.name.split("_", 2)
         try:
             day = date.fromisoformat(f"20{stamp}")
@@ -47,7 +67,8 @@ def list_feed_files(
             continue
         is_wanted_day = dates is None or day in dates
         if is_wanted_day and (participants is None or participant in participants):
-            chosen.append(FeedFile(entry.path, entry.name, entry.size, participant, day))
+            version = entry.modified << 20 ^ entry.size
+            chosen.append(FeedFile(entry.path, entry.name, entry.size, participant, day, version))
     return chosen
 
 
@@ -72,68 +93,127 @@ def read_lines(spark: SparkSession, files: Sequence[FeedFile], encoding: str) ->
     Large files are read in splits, side by side. Each split counts its own lines, and the counts
     of the splits before it turn those into line numbers. ``received_at`` is the file's
     modification time. An empty file reads as one blank line, so that it counts as delivered.
+    Lines end with LF or CRLF.
     """
     parts = [empty_table(spark, FEED_LINES)]
     if paths := [literal_path(file.path) for file in files if file.size]:
-        parts.append(_numbered_lines(spark.read.text(paths), encoding))
+        parts.append(_numbered_lines(spark.read.text(paths, lineSep="\n"), encoding))
     if names := [file.name for file in files if not file.size]:
         blank = spark.range(1).select(F.explode(F.lit(names)).alias("file_name"))
         parts.append(blank.selectExpr("file_name", "1 AS line_no", "'' AS line_text"))
     return conform_types(union_all(*parts), FEED_LINES)
 
 
+def differences_from_latin_1(encoding: str) -> dict[str, str]:
+    """For each byte that an encoding reads otherwise: its Latin-1 character, and its own."""
+    decoded = {chr(byte): bytes([byte]).decode(encoding, "ignore") for byte in range(256)}
+    if "".join(decoded.values()).isascii():
+        raise ValueError(f"{encoding} is no single-byte encoding with accented letters")
+    return {latin: own for latin, own in decoded.items() if own not in ("", latin)}
+
+
+@dataclass(frozen=True)
+class Inbox:
+    """The custodian's files: each feed in ``path/{feed name}``, or as its ``settings`` say."""
+
+    spark: SparkSession
+    path: str
+    settings: Mapping[str, FeedSettings] = field(default_factory=dict)
+
+    def settings_of(self, feed: Feed) -> FeedSettings:
+        """The feed's settings, with the defaults filled in."""
+        given = self.settings.get(feed.name, FeedSettings())
+        folder = given.folder or f"{self.path}/{feed.name}"
+        return replace(given, folder=folder, ending=given.ending or feed.ending)
+
+    def named(self, feed: Feed) -> Feed:
+        return replace(feed, ending=self.settings_of(feed).ending)
+
+    def files(
+        self, feed: Feed, dates: Sequence[date] | None, participants: Sequence[str] | None = None
+    ) -> list[FeedFile]:
+        folder = self.settings_of(feed).folder
+        return list_feed_files(self.spark, folder, self.named(feed), dates, participants)
+
+    def lines(self, feed: Feed, dates: Sequence[date] | None) -> DataFrame:
+        return read_lines(self.spark, self.files(feed, dates), self.settings_of(feed).encoding)
+
+
 @dataclass(frozen=True)
-class FeedFolders:
-    """A source that reads each feed from ``path/{feed name}`` and other tables from ``books``."""
+class FeedFolders(Source):
+    """A source that reads the feeds from an `Inbox` and other tables from ``books``."""
 
     books: Source
     path: str
-    encoding: str = LATIN_1
+    settings: Mapping[str, FeedSettings] = field(default_factory=dict)
 
     @property
     def spark(self) -> SparkSession:
         return self.books.spark
 
+    @property
+    def inbox(self) -> Inbox:
+        return Inbox(self.spark, self.path, self.settings)
+
     def read(self, table: str, dates: Sequence[date] | None = None) -> DataFrame:
         for feed in FEEDS:
             if feed.table == table:
-                folder = f"{self.path}/{feed.name}"
-                return scan_dated_feed(self.spark, folder, feed, dates, encoding=self.encoding)
+                return self.inbox.lines(feed, dates)
         return self.books.read(table, dates)
 
     def check(self, table: str) -> None:
         if all(feed.table != table for feed in FEEDS):
             self.books.check(table)
 
-    def delivered_dates(self, feed: Feed, dates: Sequence[date] | None = None) -> set[date]:
-        files = list_feed_files(self.spark, f"{self.path}/{feed.name}", feed, dates)
-        return {file.as_of_date for file in files}
+    def named(self, feed: Feed) -> Feed:
+        return self.inbox.named(feed)
+
+    def deliveries(self, feed: Feed, dates: Sequence[date] | None = None) -> DataFrame:
+        files = self.inbox.files(feed, dates)
+        rows = [(file.as_of_date, file.participant, file.version) for file in files]
+        layout = {"as_of_date": "date", "participant": "string", "version": "bigint"}
+        return literal_table(self.spark, rows, layout)
 
 
 def _numbered_lines(text: DataFrame, encoding: str) -> DataFrame:
     split = ["split_start", "file_name"]
     # The text reader hands over each line's bytes unchecked, so they can be decoded afterwards.
-    lines = staged(
-        text.select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.decode(F.col("value").cast("binary"), encoding).alias("line_text"),
-        ),
-        "lines",
+    raw = text.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.monotonically_increasing_id().alias("row_id"),
+        (F.octet_length("value") + 1).alias("size"),
+        F.col("value").cast("binary").alias("raw"),
     )
-    earlier_splits = (
-        Window.partitionBy("file_name")
-        .orderBy("split_start")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    lines_before = F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0))
+    without_return = F.expr("substring(raw, 1, length(raw) - int(endswith(raw, X'0D')))")
+    lines = staged(raw.withColumn("raw", _decoded(without_return, encoding)), "lines")
+
+    in_order = Window.partitionBy("file_name").orderBy("split_start")
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lines_before = F.sum("lines").over(in_order) - F.col("lines")
+    # The reader swallows a leading UTF-8 byte order mark, and nothing else; it shows in the sizes.
+    lost_mark = F.sum("size").over(whole_file) < F.col("file_size")
     offsets = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.min("row_id").alias("first_id"))
-        .select(*split, (lines_before + 1 - F.col("first_id")).alias("line_offset"))
+        lines.groupBy(*split, "file_size")
+        .agg(*map(F.expr, ["count(*) AS lines", "min(row_id) AS first_id", "sum(size) AS size"]))
+        .withColumn("line_offset", lines_before + 1 - F.col("first_id"))
+        .select(*split, "line_offset", lost_mark.alias("lost_mark"))
     )
-    return lookup(lines, lookup_table(offsets), split, "inner").selectExpr(
-        "file_name", "row_id + line_offset AS line_no", "line_text", "received_at"
+    line_no = F.col("row_id") + F.col("line_offset")
+    mark = F.when(F.col("lost_mark") & (line_no == 1), _decoded(F.lit(codecs.BOM_UTF8), encoding))
+    return lookup(lines, lookup_table(offsets), split, "inner").select(
+        "file_name",
+        line_no.alias("line_no"),
+        F.concat_ws("", mark, "raw").alias("line_text"),
+        "received_at",
     )
+
+
+def _decoded(raw: Column, encoding: str) -> Column:
+    """Spark itself decodes only a few encodings, so the others go by way of Latin-1."""
+    text, differences = F.decode(raw, LATIN_1), differences_from_latin_1(encoding)
+    if differences:
+        return F.translate(text, "".join(differences), "".join(differences.values()))
+    return text

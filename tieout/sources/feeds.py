@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.errors import RejectedLinesError
-from tieout.functions.amounts import is_readable_quantity, parse_decimal_comma
+from tieout.functions.amounts import QUANTITY, is_readable_quantity, parse_decimal_comma
 from tieout.functions.dates import format_compact_date, parse_compact_date
 from tieout.functions.text import has_content, normalize_tax_id, trimmed
-from tieout.operators.calendar import Calendar
 from tieout.operators.joins import lookup_table
 from tieout.operators.rows import evaluated_once
+from tieout.sources.schemas import Layout
 
 FIELD_SEPARATOR = ";"
 
@@ -30,6 +30,7 @@ FIELD_PARSERS = {
     "maturity_date": parse_compact_date,
     "quantity": parse_decimal_comma,
 }
+FIELD_TYPES = {"issue_date": "date", "maturity_date": "date", "quantity": QUANTITY}
 # Nearly every job filters on these, so they are parsed up front; the others only where used.
 FILTERED_FIELDS = ("tax_id", "instrument_code", "instrument_type")
 
@@ -95,22 +96,22 @@ def file_date(feed: Feed) -> Column:
 
 def lines_of_dates(lines: DataFrame, feed: Feed, dates: Sequence[date]) -> DataFrame:
     """The lines of the well-named files of the given business dates."""
-    if len(dates) == 1:
-        # A plain suffix test reaches the scan, which can then skip other days' row groups.
-        lines = lines.where(F.col("file_name").endswith(f"_{dates[0]:%y%m%d}_{feed.ending}"))
-    return lines.where(file_date(feed).isin(list(dates)))
+    # Plain suffix tests reach the scan, which can then skip other days' row groups.
+    suffixes = [f"endswith(file_name, '_{day:%y%m%d}_{feed.ending}')" for day in dates]
+    return lines.where(" OR ".join(suffixes) or "false").where(file_date(feed).isin(list(dates)))
 
 
-def file_dates(lines: DataFrame, feed: Feed) -> set[date]:
-    """The business dates that have a well-named file. Only the file names are read."""
-    files = with_file_identity(lines.select("file_name").distinct(), feed)
-    return set(Calendar.of(files).dates)
+def record_layout(feed: Feed) -> Layout:
+    """The columns of a feed's `accepted` records."""
+    origin = {"file_name": "string", "line_no": "bigint", "participant": "string"}
+    fields = {name: FIELD_TYPES.get(name, "string") for name in feed.fields}
+    return {**origin, "as_of_date": "date", **fields}
 
 
-def delivered_files(lines: DataFrame, feed: Feed, *measures: Column) -> DataFrame:
-    """One row per well-named file, with its line count, its arrival and any further aggregates."""
+def delivered_files(lines: DataFrame, feed: Feed) -> DataFrame:
+    """One row per well-named file, with its line count and its arrival."""
     files = lines.groupBy("file_name").agg(
-        F.count("*").alias("line_count"), F.max("received_at").alias("received_at"), *measures
+        F.count("*").alias("line_count"), F.max("received_at").alias("received_at")
     )
     return with_file_identity(files, feed)
 

@@ -1,6 +1,10 @@
 """The declared schema of every input table. Nothing is inferred."""
 
+import json
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tieout.errors import SchemaMismatchError
 from tieout.functions.amounts import QUANTITY
@@ -60,6 +64,13 @@ def empty_table(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.range(0).selectExpr(*columns).limit(0)
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], layout: Layout) -> DataFrame:
+    """A list that the application holds, such as dates or file names, as a typed table."""
+    text = json.dumps([dict(zip(layout, row, strict=True)) for row in rows], default=str)
+    records = F.from_json(F.lit(text), f"array<struct<{ddl(layout)}>>", {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(records))
+
+
 def conform_types(rows: DataFrame, layout: Layout) -> DataFrame:
     """The layout's columns, in its order and cast to its types."""
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in layout.items()))

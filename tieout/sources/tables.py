@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.files import is_file, literal_path
-from tieout.sources.feeds import FEEDS, Feed, file_dates, lines_of_dates
+from tieout.sources.feeds import FEEDS, Feed, delivered_files, lines_of_dates, parse_lines
 from tieout.sources.schemas import TABLES, check_schema, ddl
 
 
@@ -24,8 +24,26 @@ class Source(Protocol):
     def check(self, table: str) -> None:
         """Fail if the stored table does not match its declared schema."""
 
-    def delivered_dates(self, feed: Feed, dates: Sequence[date] | None = None) -> set[date]:
-        """The business dates, of all or of those given, that have a well-named file of the feed."""
+    def named(self, feed: Feed) -> Feed:
+        """The feed with the file ending that it has here."""
+        return feed
+
+    def parsed(self, feed: Feed, dates: Sequence[date] | None = None) -> DataFrame:
+        """A feed's lines as `parse_lines` gives them."""
+        return parse_lines(self.read(feed.table, dates), self.named(feed))
+
+    def deliveries(self, feed: Feed, dates: Sequence[date] | None = None) -> DataFrame:
+        """The ``as_of_date``, ``participant`` and ``version`` of each well-named file of the feed.
+
+        The version is a number that changes when the file is delivered anew.
+        """
+        files = delivered_files(self.read(feed.table, dates), feed)
+        return files.withColumn("version", F.xxhash64("line_count", "received_at"))
+
+
+def of_dates(rows: DataFrame, dates: Sequence[date] | None) -> DataFrame:
+    """The rows whose ``as_of_date`` is among the dates, or all rows."""
+    return rows if dates is None else rows.where(F.col("as_of_date").isin(list(dates)))
 
 
 def rows_of_dates(rows: DataFrame, table: str, dates: Sequence[date] | None) -> DataFrame:
@@ -35,13 +53,11 @@ def rows_of_dates(rows: DataFrame, table: str, dates: Sequence[date] | None) ->
     for feed in FEEDS:
         if feed.table == table:
             return lines_of_dates(rows, feed, dates)
-    if "as_of_date" in TABLES[table]:
-        return rows.where(F.col("as_of_date").isin(list(dates)))
-    return rows
+    return of_dates(rows, dates) if "as_of_date" in TABLES[table] else rows
 
 
 @dataclass(frozen=True)
-class TableFolder:
+class TableFolder(Source):
     """A folder with one ``{table}.parquet`` per table, each a file or a folder of files.
 
     ``files_per_batch`` limits how many new files a stream takes into one micro-batch.
@@ -58,9 +74,6 @@ class TableFolder:
     def check(self, table: str) -> None:
         check_schema(self.spark.read.parquet(self._location(table)), table)
 
-    def delivered_dates(self, feed: Feed, dates: Sequence[date] | None = None) -> set[date]:
-        return file_dates(self.read(feed.table, dates), feed)
-
     def stream(self, table: str) -> DataFrame:
         """The table as a stream of the files that appear in it."""
         reader = self.spark.readStream.schema(ddl(TABLES[table]))

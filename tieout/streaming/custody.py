@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.errors import SplitFileError
 from tieout.functions.amounts import QUANTITY, total
 from tieout.functions.dates import is_weekday, next_business_day, weekday_number
 from tieout.operators.calendar import consecutive_runs
@@ -59,7 +60,10 @@ class FeedReadiness(UpsertJob):
 
 
 class LatestCustody(UpsertJob):
-    """Keeps each position as of the latest date that lists it. A file must arrive in one batch."""
+    """Keeps each position as of the latest date that lists it.
+
+    Header and trailer are known by position, so a file that returns in a later batch is an error.
+    """
 
     layout = {
         "participant": "string",
@@ -82,6 +86,7 @@ class LatestCustody(UpsertJob):
         return self.source.stream(HOLDER.table)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
+        self._claim_files(rows, batch)
         daily = checkpointed(
             read_records(rows, HOLDER)
             .groupBy(*self.keys, "as_of_date")
@@ -103,6 +108,15 @@ class LatestCustody(UpsertJob):
         positions = lookup(self.table.read(), self.latest_dates.read(), ["participant"])
         return positions.selectExpr(*self.layout, "as_of_date = latest_date AS is_current")
 
+    def _claim_files(self, rows: DataFrame, batch: int) -> None:
+        layout = {"file_name": "string"}
+        seen = KeyedTable(self.spark, f"{self.folder}/files", layout, ["file_name"])
+        if not seen.has_batch(batch):
+            names = checkpointed(with_file_identity(rows.select("file_name").distinct(), HOLDER))
+            if again := keep_listed(seen.read(), names, ["file_name"]).first():
+                raise SplitFileError(f"{again.file_name} came in two batches; it must come whole")
+            seen.upsert(names, batch)
+
 
 class OwnAccountAlerts(UpsertJob):
     """Keeps the own account's daily balances, and redraws the alerts of those that change."""

@@ -1,5 +1,6 @@
 """Fund-processing requests: forwarding them, and watching their volume and retries."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tieout.functions.messages import body_bytes, encode_message, message_length
+from tieout.operators.calendar import with_calendar
 from tieout.operators.joins import keep_listed
 from tieout.operators.rows import union_all
 from tieout.sinks.partitions import read_stored
+from tieout.sources.tables import of_dates
 from tieout.streaming.job import StreamJob, UpsertJob
-from tieout.workspace import checkpointed
 
 TRAFFIC_WINDOW = "5 minutes"
 BURST_GAP_SECONDS = 300
@@ -59,9 +61,13 @@ class RequestTraffic(UpsertJob):
 
 
 class RequestRetries(UpsertJob):
-    """Keeps the bursts of each body. Lone requests are stored too: a late twin may still come."""
+    """Keeps the bursts of each body. Lone requests are stored too: a late twin may still come.
+
+    Bursts are stored by day and cut at midnight, so a batch reads only the days of its requests.
+    """
 
     layout = {
+        "as_of_date": "date",
         "body_hash": "string",
         "first_request_id": "bigint",
         "first_at": "timestamp_ntz",
@@ -69,7 +75,8 @@ class RequestRetries(UpsertJob):
         "requests": "bigint",
         "body_bytes": "bigint",
     }
-    keys = ("body_hash", "first_request_id")
+    keys = ("body_hash", "first_request_id", "as_of_date")
+    partition_by = ("as_of_date",)
 
     def changes(self) -> DataFrame:
         body = body_bytes("body")
@@ -86,17 +93,19 @@ class RequestRetries(UpsertJob):
         # Requests in one gap-long slot always share a burst. Fusing them first leaves a body at
         # most one row per slot, however many requests it has.
         slot = F.window("first_at", f"{BURST_GAP_SECONDS} seconds")["start"]
-        arrivals = checkpointed(_fuse(rows.withColumn("burst", slot)))
-        stored = keep_listed(self.table.read(), arrivals, ["body_hash"])
-        self.table.upsert(join_bursts(union_all(stored, arrivals)), batch, removed=stored)
+        arrivals, calendar = with_calendar(_fuse(rows.withColumn("burst", slot)))
+        body_day = ["body_hash", "as_of_date"]
+        stored = keep_listed(of_dates(self.table.read(), calendar.dates), arrivals, body_day)
+        self.table.upsert(join_bursts(union_all(stored, arrivals), body_day), batch, removed=stored)
 
     def result(self) -> DataFrame:
-        return self.table.read().where("requests > 1").drop("body_hash")
+        bursts = join_bursts(self.table.read(), ["body_hash"]).where("requests > 1")
+        return bursts.select(*self.layout).drop("body_hash", "as_of_date")
 
 
-def join_bursts(bursts: DataFrame) -> DataFrame:
-    """Fuse the bursts of a body that overlap or lie within the gap of each other."""
-    by_start = Window.partitionBy("body_hash").orderBy("first_at", "first_request_id")
+def join_bursts(bursts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fuse the bursts with equal keys that overlap or lie within the gap of each other."""
+    by_start = Window.partitionBy(*keys).orderBy("first_at", "first_request_id")
     reach = F.max("last_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     starts_anew = F.col("first_at") > reach + F.lit(timedelta(seconds=BURST_GAP_SECONDS))
     marked = bursts.withColumn("starts_anew", starts_anew)
@@ -112,6 +121,7 @@ def _fuse(parts: DataFrame) -> DataFrame:
             F.max("last_at").alias("last_at"),
             F.sum("requests").alias("requests"),
         )
+        .withColumn("as_of_date", F.to_date("first_at"))
         .drop("burst")
     )
 
