@@ -27,7 +27,7 @@ def tokenizer_file(name="byte_bpe_50k.json"):
 def test_remembering_words_changes_no_id(monkeypatch, name):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 50_000)
     rng = random.Random(0)
-    bits = [*"ab1.'éà語😀\0   \n\n\t\r\x85\xa0\u2003\u3000", "'s", "the", "<|endoftext|>"]
+    bits = [*"aZ1.,×'éà語😀\0   \n\n\t\r\x85\xa0\u2003\u3000", "'s", "the", "<|endoftext|>"]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = Encoder(tokenizer)
     for _ in range(10):

@@ -1,6 +1,7 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tieout.llm.frames import utf8
@@ -17,7 +19,9 @@ from tieout.llm.words import cut_bytes, ragged, text_slices
 
 SLICE_BYTES = 4 << 20
 REMEMBERED_BYTES = 48 << 20
-WORDS_PER_CALL = 5000
+WORDS_PER_CALL, WORDS_PER_TEXT = 5000, 50
+# What an added token must not contain if words are to be encoded on their own.
+UNSAFE = re.compile("[^!-~]|[.,]")
 
 PIECES = "doc_id long, piece int, start long, length long, tokens binary"
 
@@ -57,14 +61,15 @@ def token_pieces(
                 )
 
     doc_id = F.col(id_column).cast("long").alias("doc_id")
-    return docs.select(doc_id, utf8(text_column).alias("text")).mapInArrow(cut, PIECES)
+    text = utf8(F.make_valid_utf8(text_column)).alias("text")
+    return docs.select(doc_id, text).mapInArrow(cut, PIECES)
 
 
 class Encoder:
     """Gives exactly a tokenizer's ids, but asks it only once for each distinct word.
 
-    That is sound for byte-level tokenizers, where no token runs from a visible character into
-    white space. Any other tokenizer is asked for whole texts.
+    That is sound for byte-level tokenizers, where no token runs across one of the `_word_ends`.
+    Any other tokenizer is asked for whole texts. Texts must be valid UTF-8.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -72,25 +77,19 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
         self.tokenizer = tokenizer
-        self.by_word = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(token.rstrip or token.content.split() != [token.content] for token in added)
-        )
+        self.token_bytes = _token_bytes(tokenizer)
         self._forget()
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids end to end, and how many each text has."""
+        if self.token_bytes is None:
+            ids = self._ask(texts)
+            return ids.flatten().to_numpy(), np.diff(ids.offsets)
         if self.words.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
             self._forget()
         data, offsets = b"".join(texts), np.cumsum([0, *map(len, texts)])
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self.by_word:
-            is_cut[2:-1] = _word_ends(np.frombuffer(data, np.uint8))
+        is_cut = _word_ends(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -98,14 +97,24 @@ class Encoder:
         numbered = pc.dictionary_encode(pa.concat_arrays([self.words, cut_bytes(data, cuts)]))
         self.words = numbered.dictionary
         calls = range(known, len(self.words), WORDS_PER_CALL)
-        new_ids = [self._ask(self.words[at : at + WORDS_PER_CALL]) for at in calls]
+        new_ids = [self._learn(self.words[at : at + WORDS_PER_CALL]) for at in calls]
         self.ids = pa.concat_arrays([self.ids, *new_ids])
         ids = self.ids.take(numbered.indices[known:])
         bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
         return ids.flatten().to_numpy(), np.diff(bounds)
 
-    def _ask(self, words: pa.Array) -> pa.Array:
-        decoded = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. Short texts are dear, so words that cannot fuse are asked together."""
+        data = b"".join(words.to_numpy(zero_copy_only=False))
+        offsets = np.cumsum(np.r_[0, pc.binary_length(words).to_numpy()])
+        is_cut = ~_word_ends(data)[offsets]
+        is_cut[::WORDS_PER_TEXT] = True
+        ids = self._ask(cut_bytes(data, offsets[is_cut]).to_pylist()).flatten()
+        token_ends = np.cumsum(self.token_bytes[ids.to_numpy()])
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_ends, offsets, "right"), ids)
+
+    def _ask(self, texts: list[bytes]) -> pa.Array:
+        decoded = [text.decode() for text in texts]
         encodings = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], self.ids.type)
 
@@ -114,12 +123,38 @@ class Encoder:
         self.ids = pa.array([], pa.large_list(pa.uint32()))
 
 
-def _word_ends(codes: np.ndarray) -> np.ndarray:
-    """From the third byte on: is it a space or line feed right after a visible character?
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes each id stands for; None unless the tokenizer is a plain byte-level one."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    is_plain = (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and not any(
+            added.lstrip or added.rstrip or added.single_word or UNSAFE.search(added.content)
+            for added in tokenizer.get_added_tokens_decoder().values()
+        )
+    )
+    if not is_plain:
+        return None
+    vocabulary = tokenizer.get_vocab()
+    return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
+
+def _word_ends(data: bytes) -> np.ndarray:
+    """For each offset, the end included, whether the byte-level splitter is certain to cut there.
 
-    Visible for certain are ASCII from ``!`` to ``~`` and all of U+00C0 to U+07FF.
+    It does between a visible character and a space or line feed, and between an ASCII letter and a
+    point or comma. Visible for certain are ASCII from ``!`` to ``~`` and all of U+00C0 to U+07FF.
     """
+    codes = np.frombuffer(b"\0\0" + data + b"\0", np.uint8)
     before_last, last, current = codes[:-2], codes[1:-1], codes[2:]
-    in_ascii = (last >= 0x21) & (last <= 0x7E)
-    of_two_bytes = (before_last >= 0xC3) & (before_last <= 0xDF) & (last >= 0x80)
-    return (in_ascii | of_two_bytes) & ((current == 0x20) | (current == 0x0A))
+    in_ascii = (last >= ord("!")) & (last <= ord("~"))
+    of_two_bytes = (before_last >= 0xC3) & (before_last <= 0xDF)
+    is_letter = (last | 0x20) - np.uint8(ord("a")) < 26
+    before_blank = (in_ascii | of_two_bytes) & ((current == ord(" ")) | (current == ord("\n")))
+    return before_blank | is_letter & ((current == ord(".")) | (current == ord(",")))
