@@ -36,7 +36,7 @@ PIVOTS_TRIED = 2
 BLOCK_DOCUMENTS = 1000
 # A document takes one place in a block for every so many of its shingles.
 SHINGLES_PER_PLACE = 400
-PRODUCT_COLUMNS = 2048
+PRODUCT_COLUMNS, STRIP_ROWS = 2048, 128
 
 SKETCHES = "doc_id long, doc_key long, text_key long, size long, set_key binary, bands array<long>"
 
@@ -201,15 +201,19 @@ def _tile_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     hopeful = _reaches(usable, usable + sizes, threshold)
     lefts, rights = (side[hopeful[side]] for side in tile_sides(tile))
 
-    common = np.zeros((len(lefts), len(rights)), np.int64)
+    common = np.zeros((len(lefts), len(rights)), np.int32)
     if common.size:
         chunks = np.flatnonzero(run_starts(column // PRODUCT_COLUMNS))[1:]
         for owners, columns in zip(np.split(owner, chunks), np.split(column, chunks), strict=True):
             holds = np.zeros((len(sets), columns[-1] - columns[0] + 1), np.float32)
             holds[owners, columns - columns[0]] = 1
-            common += (holds[lefts] @ holds[rights].T).astype(np.int64)
-    near, far = np.nonzero(_reaches(common, sizes[lefts, None] + sizes[rights], threshold))
-    joined = union_find(len(roots), root_of[lefts[near]], root_of[rights[far]])
+            common += (holds[lefts] @ holds[rights].T).astype(np.int32)
+    joined = np.arange(len(roots))
+    for top in range(0, len(lefts), STRIP_ROWS):
+        strip, shared = lefts[top : top + STRIP_ROWS], common[top : top + STRIP_ROWS].astype(int)
+        near, far = np.nonzero(_reaches(shared, sizes[strip, None] + sizes[rights], threshold))
+        ends = joined[root_of[strip[near]]], joined[root_of[rights[far]]]
+        joined = union_find(len(roots), *ends)[joined]
     moved = joined != np.arange(len(roots))
     return pa.table({"node": roots[moved], "neighbour": roots[joined[moved]]})
 

@@ -40,19 +40,26 @@ def signatures(sets: list[np.ndarray], slots: int) -> np.ndarray:
     lowest = np.full((len(sets), slots), EMPTY)
     elements = np.concatenate(sets)
     owner = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
-    shuffles = np.tile(np.arange(slots, dtype=np.uint8), len(elements))
-    shuffle_at = np.arange(len(elements)) * slots
+    shuffles = shuffle_at = None
     for rank in range(slots):
         elements = elements + GOLDEN
         draws = mix(elements)
-        pick = shuffle_at + rank + ((draws & 0xFFFFFFFF) * (slots - rank) >> 32).view(np.int64)
-        slot = shuffles[pick]
-        shuffles[pick] = shuffles[shuffle_at + rank]
+        slot = pick = rank + ((draws & 0xFFFFFFFF) * (slots - rank) >> 32).view(np.int64)
+        if rank:
+            slot = shuffles[shuffle_at + pick]
+            shuffles[shuffle_at + pick] = shuffles[shuffle_at + rank]
         np.minimum.at(lowest.reshape(-1), owner * slots + slot, draws >> 8 | np.uint64(rank << 56))
         going = np.flatnonzero((lowest == EMPTY).any(axis=1)[owner])
         if not len(going):
             break
-        elements, owner, shuffle_at = elements[going], owner[going], shuffle_at[going]
+        elements, owner = elements[going], owner[going]
+        if rank:
+            shuffle_at = shuffle_at[going]
+        else:
+            # Only small sets get this far, so only their shuffles are ever written out.
+            shuffles = np.tile(np.arange(slots, dtype=np.uint8), len(going))
+            shuffle_at = np.arange(len(going)) * slots
+            shuffles[shuffle_at + pick[going]] = 0
     return lowest
 
 

@@ -59,6 +59,10 @@ def token_pieces(
                     {"doc_id": batch["doc_id"][part].take(owner), "piece": piece.astype(np.int32)}
                     | {"start": starts, "length": ends - starts, "tokens": tokens.cast(pa.binary())}
                 )
+        # The worker lives on into other stages, and its allocators would keep the words' memory.
+        del encoder
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     doc_id = F.col(id_column).cast("long").alias("doc_id")
     text = utf8(F.make_valid_utf8(text_column)).alias("text")
@@ -79,6 +83,9 @@ class Encoder:
         tokenizer.no_padding()
         self.tokenizer = tokenizer
         self.token_bytes = _token_bytes(tokenizer)
+        if self.token_bytes is not None:
+            # The model's own word cache would never hit, and is not freed with the model.
+            tokenizer.model._resize_cache(0)
         self._forget()
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
