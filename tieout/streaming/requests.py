@@ -93,8 +93,8 @@ class RequestRetries(UpsertJob):
         # Requests in one gap-long slot always share a burst. Fusing them first leaves a body at
         # most one row per slot, however many requests it has.
         slot = F.window("first_at", f"{BURST_GAP_SECONDS} seconds")["start"]
-        arrivals, calendar = with_calendar(_fuse(rows.withColumn("burst", slot)))
         body_day = ["body_hash", "as_of_date"]
+        arrivals, calendar = with_calendar(_fuse(rows.withColumn("burst", slot), body_day))
         stored = keep_listed(of_dates(self.table.read(), calendar.dates), arrivals, body_day)
         self.table.upsert(join_bursts(union_all(stored, arrivals), body_day), batch, removed=stored)
 
@@ -109,12 +109,12 @@ def join_bursts(bursts: DataFrame, keys: Sequence[str]) -> DataFrame:
     reach = F.max("last_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     starts_anew = F.col("first_at") > reach + F.lit(timedelta(seconds=BURST_GAP_SECONDS))
     marked = bursts.withColumn("starts_anew", starts_anew)
-    return _fuse(marked.withColumn("burst", F.count_if("starts_anew").over(by_start)))
+    return _fuse(marked.withColumn("burst", F.count_if("starts_anew").over(by_start)), keys)
 
 
-def _fuse(parts: DataFrame) -> DataFrame:
+def _fuse(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
-        parts.groupBy("body_hash", "body_bytes", "burst")
+        parts.groupBy(*keys, "body_bytes", "burst")
         .agg(
             F.expr("min(struct(first_at, first_request_id)).first_request_id AS first_request_id"),
             F.min("first_at").alias("first_at"),
