@@ -93,8 +93,8 @@ class RequestRetries(UpsertJob):
         # Requests in one gap-long slot always share a burst. Fusing them first leaves a body at
         # most one row per slot, however many requests it has.
         slot = F.window("first_at", f"{BURST_GAP_SECONDS} seconds")["start"]
+        arrivals, calendar = with_calendar(_fuse(rows.withColumn("burst", slot), ["body_hash"]))
         body_day = ["body_hash", "as_of_date"]
-        arrivals, calendar = with_calendar(_fuse(rows.withColumn("burst", slot), body_day))
         stored = keep_listed(of_dates(self.table.read(), calendar.dates), arrivals, body_day)
         self.table.upsert(join_bursts(union_all(stored, arrivals), body_day), batch, removed=stored)
 
