@@ -58,8 +58,12 @@ def components(items, linked):
     return label
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def uses_python(rows):
-    return re.search("Python|Arrow|Pandas", rows._jdf.queryExecution().executedPlan().toString())
+    return re.search("Python|Arrow|Pandas", plan_of(rows))
 
 
 def run_sql(data_dir, sql):

@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import clashes_survive, documents, table, with_clashes
-from tieout.llm.ordinal import SparseRows, fit_ordinal
+from tests.llm.support import clashes_survive, documents, plan_of, table, with_clashes
+from tieout.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from tieout.llm.quality import grade_documents, train_quality_model
 from tieout.llm.queries import graded_by_labels, read_table
 
@@ -57,3 +57,10 @@ def test_without_ratings_all_grades_are_equally_likely(spark):
     assert grade_documents(nothing, model, 1, 0.5).collect() == []
     (row,) = grade_documents(documents(spark, [(1, "text")]), model, 3, 0.5).collect()
     assert (row.expected_grade, row.tail_probability) == pytest.approx((1.5, 0.25), abs=1e-3)
+
+
+def test_selecting_grades_each_text_once_and_other_filters_reach_the_scan(spark, small_dir):
+    docs = read_table(spark, small_dir, "documents")
+    graded = grade_documents(docs, OrdinalModel(np.zeros(1), np.zeros(1)), 1, 0.5)
+    plan = plan_of(graded.where("kept AND lang = 'en'"))
+    assert plan.count("ArrowEvalPython") == 1 and "EqualTo(lang,en)" in plan

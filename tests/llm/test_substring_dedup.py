@@ -4,7 +4,15 @@ import random
 
 import pytest
 
-from tests.llm.support import clashes_survive, documents, prose, run_sql, with_clashes, words_of
+from tests.llm.support import (
+    clashes_survive,
+    documents,
+    plan_of,
+    prose,
+    run_sql,
+    with_clashes,
+    words_of,
+)
 from tests.support import bag
 from tieout.llm.queries import substring_dedup
 from tieout.llm.substring_dedup import remove_repeats
@@ -62,6 +70,13 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     )
 
 
+def test_filtering_on_the_result_does_not_cut_the_texts_twice(spark):
+    cut = remove_repeats(documents(spark, [(1, "a b"), (2, "a b c")]), window=2)
+    changed = cut.where("n_removed > 0").select("text")
+    assert plan_of(changed).count("ArrowEvalPython") == 1
+    assert changed.collect() == [("c",)]
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.frames import carrying, utf8, with_results
+from tieout.llm.frames import carrying, computed_once, utf8, with_results
 from tieout.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from tieout.llm.words import Words, run_starts, text_slices
 from tieout.operators.joins import keep_listed
@@ -99,9 +99,9 @@ def grade_documents(
         fields = [tails.sum(axis=1), tails[:, min_grade - 1]]
         return pa.StructArray.from_arrays(fields, ["mean", "tail"])
 
-    graded = carrying(docs, grade=F.arrow_udf(grade, "mean double, tail double")(utf8(text_column)))
+    graded = F.arrow_udf(grade, "mean double, tail double")(utf8(text_column))
     return with_results(
-        graded,
+        carrying(docs, grade=computed_once(graded)),
         expected_grade="grade.mean",
         tail_probability="grade.tail",
         kept=F.col("grade.tail") >= min_probability,
