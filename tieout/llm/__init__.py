@@ -9,4 +9,6 @@ Nothing else in the library imports this package. All operators follow the same
   answer. Rows that share only an id are different documents, and null ids come after all others.
 - Intermediate tables go to ``spark.checkpoint.dir``, so a lost executor costs only a retry.
 - A task holds a bounded shard of rows, or one document if that is larger.
+- Operators that read texts in Python lower ``spark.sql.execution.arrow.maxBytesPerBatch`` to 4 MB
+  for the session, unless it is already set.
 """

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,7 @@ from tieout.workspace import staged
 DOCUMENT = ["doc_key", "text_key"]
 LAST_ID = 2**63 - 1
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def carrying(rows: DataFrame, **working: Column) -> DataFrame:
@@ -30,6 +31,16 @@ def with_results(rows: DataFrame, **results: Column | str) -> DataFrame:
     return rows.select(*columns.values())
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, send rows to Python in batches of `BATCH_BYTES`, unless the session has a limit.
+
+    A task holds several copies of a batch outside the heap. With whole documents, Spark's default
+    of 64 MB makes that hundreds of megabytes a core. No row is cut, however long it is.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+
+
 def computed_once(result: Column) -> Column:
     """A Python function's result, as a column that can be both filtered on and selected.
 

@@ -22,6 +22,7 @@ from tieout.llm.frames import (
     per_group,
     stored,
     tile_sides,
+    use_small_batches,
     with_results,
 )
 from tieout.llm.superminhash import MAX_SLOTS, band_hashes, shingle_sets, signatures
@@ -64,6 +65,7 @@ def near_duplicate_groups(
         raise ValueError("a shingle needs a word, and the similarity must lie in (0, 1]")
     if not 0 < bands * band_slots <= MAX_SLOTS:
         raise ValueError(f"a signature has 1 to {MAX_SLOTS} slots")
+    use_small_batches(docs.sparkSession)
     threshold = Fraction(similarity).limit_denominator(10**6)
     texts = identified(docs, id_column, text_column).drop("row")
     sketch = partial(_sketch, width=shingle_words, bands=bands, band_slots=band_slots)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.frames import carrying, computed_once, utf8, with_results
+from tieout.llm.frames import carrying, computed_once, use_small_batches, utf8, with_results
 from tieout.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from tieout.llm.words import Words, run_starts, text_slices
 from tieout.operators.joins import keep_listed
@@ -53,6 +53,7 @@ def train_quality_model(
     """
     if grades < 2:
         raise ValueError("an ordinal model needs two grades or more")
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
     rated = (
         ratings.where(F.col("grade").between(0, grades - 1))
@@ -90,6 +91,7 @@ def grade_documents(
     """
     if not 0 < min_grade <= len(model.thresholds):
         raise ValueError("min_grade must be one of the model's grades above 0")
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def grade(texts: pa.Array) -> pa.Array:

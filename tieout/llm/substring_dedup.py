@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.fm_index import FMIndex
-from tieout.llm.frames import DOCUMENT, computed_once, identified, spread, stored, with_results
+from tieout.llm.frames import (
+    DOCUMENT,
+    computed_once,
+    identified,
+    spread,
+    stored,
+    use_small_batches,
+    with_results,
+)
 from tieout.llm.words import Words, gram_hashes, ragged, run_starts, text_slices
 from tieout.operators.batches import dense_ids, in_shards
 from tieout.operators.joins import lookup
@@ -52,6 +60,7 @@ def remove_repeats(
     after it along; all else is unchanged. Texts shorter than a window lose nothing, a null text
     stays null, and a repeated row is not a repeat of itself.
     """
+    use_small_batches(docs.sparkSession)
     rows = identified(docs, id_column, text_column)
     intervals = repeated_intervals(rows.select(*DOCUMENT, "text"), window, shard_passages)
     per_document = intervals.groupBy(*DOCUMENT).agg(

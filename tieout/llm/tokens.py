@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tieout.llm.frames import utf8
+from tieout.llm.frames import use_small_batches, utf8
 from tieout.llm.words import cut_bytes, ragged, text_slices
 
 SLICE_BYTES = 4 << 20
@@ -42,6 +42,7 @@ def token_pieces(
     the end id alone. Every row is a document, whatever its id. The tokenizer's JSON file is read
     where the application starts and sent to the executors.
     """
+    use_small_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
