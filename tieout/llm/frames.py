@@ -41,15 +41,6 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
 
 
-def computed_once(result: Column) -> Column:
-    """A Python function's result, as a column that can be both filtered on and selected.
-
-    Spark would otherwise copy the call into the filter, doubling the work and a task's Python
-    workers. Filters on other columns still reach the scan.
-    """
-    return F.explode(F.array(result))
-
-
 def utf8(text: Column | str) -> Column:
     """A text's bytes; none if it is null."""
     return F.coalesce(text, F.lit("")).cast("binary")

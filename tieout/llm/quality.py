@@ -7,10 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.frames import carrying, computed_once, use_small_batches, utf8, with_results
+from tieout.llm.frames import carrying, use_small_batches, utf8, with_results
 from tieout.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from tieout.llm.words import Words, run_starts, text_slices
 from tieout.operators.joins import keep_listed
+from tieout.operators.rows import evaluated_once
 
 FEATURE_BITS = 20
 MAX_EXAMPLES = 12_000
@@ -101,9 +102,9 @@ def grade_documents(
         fields = [tails.sum(axis=1), tails[:, min_grade - 1]]
         return pa.StructArray.from_arrays(fields, ["mean", "tail"])
 
-    graded = F.arrow_udf(grade, "mean double, tail double")(utf8(text_column))
+    graded = F.arrow_udf(grade, "mean double, tail double")("text")
     return with_results(
-        carrying(docs, grade=computed_once(graded)),
+        carrying(docs, text=utf8(text_column)).select("row", evaluated_once(grade=graded)),
         expected_grade="grade.mean",
         tail_probability="grade.tail",
         kept=F.col("grade.tail") >= min_probability,

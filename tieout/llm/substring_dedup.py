@@ -20,19 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.fm_index import FMIndex
-from tieout.llm.frames import (
-    DOCUMENT,
-    computed_once,
-    identified,
-    spread,
-    stored,
-    use_small_batches,
-    with_results,
-)
+from tieout.llm.frames import DOCUMENT, identified, spread, stored, use_small_batches, with_results
 from tieout.llm.words import Words, gram_hashes, ragged, run_starts, text_slices
 from tieout.operators.batches import dense_ids, in_shards
 from tieout.operators.joins import lookup
-from tieout.operators.rows import union_all
+from tieout.operators.rows import evaluated_once, union_all
 
 WINDOW_WORDS = 20
 SHARD_PASSAGES = 12_000
@@ -70,7 +62,7 @@ def remove_repeats(
     marked = lookup(rows.drop("text"), per_document, DOCUMENT)
     cut = F.arrow_udf(_cut_intervals, CUT)(F.coalesce(text, F.lit("")).cast("binary"), "intervals")
     return with_results(
-        marked.withColumn("cut", computed_once(cut)),
+        marked.select("row", evaluated_once(cut=cut)),
         **{text_column: F.when(text.isNotNull(), F.col("cut.text").cast("string"))},
         n_words="cut.n_words",
         n_removed="cut.n_removed",
