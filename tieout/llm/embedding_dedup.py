@@ -9,6 +9,8 @@ Being exact, the screen takes one product per pair of blocks, and its shuffle gr
 vectors times the blocks. Raise ``block_vectors`` as far as a task's memory allows.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -88,20 +90,13 @@ def _quantise_block(block: pa.Table) -> pa.Table:
     return pa.table(kept | {"codes": packed, "scale": scales, "error": errors})
 
 
-def _sides(tile: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
-    """The rows of the tile's low block, in strips of bounded work, and those of its high block."""
-    lefts, rights = tile_sides(tile)
-    height = max(STRIP_PRODUCTS // max(len(rights), 1), 1)
-    return np.split(lefts, range(height, len(lefts), height)), rights
-
-
-def _screen(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """The tile's nodes for which the bound leaves a link possible."""
-    codes = np.frombuffer(b"".join(tile["codes"].to_pylist()), np.int8).reshape(len(tile), -1)
+def _possible_links(
+    tile: pa.Table, codes: np.ndarray, scales: np.ndarray, errors: np.ndarray, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """In strips: rows of the low block, those of the high one, and the pairs the bound allows."""
     # Floating point multiplies integers fastest, and exactly while their sums fit its mantissa.
     codes = codes.astype(np.float32 if codes.shape[1] * 127**2 < 1 << 24 else float)
-    scales, errors = tile["scale"].to_numpy(), tile["error"].to_numpy()
-    strips, rights = _sides(tile)
+    lows, rights = tile_sides(tile)
     right_codes, right_errors = codes[rights].T, errors[rights]
     right_scales = scales[rights].astype(codes.dtype)
 
@@ -109,8 +104,8 @@ def _screen(tile: pa.Table, min_cosine: float) -> pa.Table:
         bound = errors[rows, None] + far_errors + errors[rows, None] * far_errors
         return products * scales[rows, None] + bound >= min_cosine - ROUNDING
 
-    suspect = np.zeros(len(tile), bool)
-    for lefts in strips:
+    height = max(STRIP_PRODUCTS // max(len(rights), 1), 1)
+    for lefts in np.split(lows, range(height, len(lows), height)):
         products = codes[lefts] @ right_codes
         products *= right_scales
         _, own_row, own_column = np.intersect1d(lefts, rights, True, return_indices=True)
@@ -118,21 +113,35 @@ def _screen(tile: pa.Table, min_cosine: float) -> pa.Table:
         best = products.max(axis=1, keepdims=True, initial=-np.inf)
         worth_a_look = may_link(best, lefts, errors.max())[:, 0]
         lefts = lefts[worth_a_look]
-        possible = may_link(products[worth_a_look], lefts, right_errors)
+        yield lefts, rights, may_link(products[worth_a_look], lefts, right_errors)
+
+
+def _screen(tile: pa.Table, min_cosine: float) -> pa.Table:
+    """The tile's nodes that have any of the `_possible_links`."""
+    codes = np.frombuffer(b"".join(tile["codes"].to_pylist()), np.int8).reshape(len(tile), -1)
+    scales, errors = tile["scale"].to_numpy(), tile["error"].to_numpy()
+    suspect = np.zeros(len(tile), bool)
+    for lefts, rights, possible in _possible_links(tile, codes, scales, errors, min_cosine):
         suspect[lefts[possible.any(axis=1)]] = suspect[rights[possible.any(axis=0)]] = True
     return tile.select([*TILE, "block", "node"]).filter(suspect)
 
 
 def _confirm(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Per linked node of the tile: how many rows it links with there, and its root among them."""
+    """Per linked node of the tile: how many rows it links with there, and its root among them.
+
+    Screening the suspects again is cheaper than shuffling their pairs. Only the pairs that pass
+    are computed in double precision.
+    """
     matrix, lengths = as_matrix(tile["vector"])
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    strips, rights = _sides(tile)
-    right_matrix = matrix[rights].T
+    quantised = quantise(matrix / lengths[:, None])
     links, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for lefts in strips:
-        cosines = matrix[lefts] @ right_matrix / (lengths[lefts, None] * lengths[rights])
-        linked = (cosines >= min_cosine) & (lefts[:, None] != rights)
+    for lefts, rights, possible in _possible_links(tile, *quantised, min_cosine):
+        linked = np.zeros_like(possible)
+        for row, left in enumerate(lefts):
+            others = rights[possible[row]]
+            cosines = matrix[others] @ matrix[left] / (lengths[left] * lengths[others])
+            linked[row, possible[row]] = cosines >= min_cosine
         links[lefts] += linked @ copies[rights]
         if tile["low"][0] != tile["high"][0]:
             links[rights] += copies[lefts] @ linked
