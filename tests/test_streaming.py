@@ -101,6 +101,26 @@ def test_late_files_join_and_split_alerts(spark, tmp_path):
     assert alerts_after(2, [15], "-1") == [(16, 20, 21)]
 
 
+def test_a_long_alert_is_revised_without_reading_its_far_days(spark, tmp_path):
+    job = new_job(spark, OwnAccountAlerts, tmp_path)
+
+    def check_after(part, quantities):
+        rows = []
+        for day, quantity in quantities.items():
+            line = feed_line(OMNIBUS, "60001003", "CDB", "A", "", "", str(quantity))
+            rows += feed_file(OMNIBUS, date(2023, 3, day), [line])
+        folder = write_tables(tmp_path / "in", part, omnibus_lines=rows)
+        alerts = bag(job.catch_up())
+        assert alerts and alerts == bag(specified(folder, "stream_own_account_alerts"))
+
+    check_after(0, {day: day for day in range(1, 24) if day != 14})
+    (first_day,) = (tmp_path / "out").rglob("as_of_date=2023-03-01/part-*")
+    # Corrupted for the test: a later batch fails if it opens this file.
+    first_day.write_bytes(b"x" * first_day.stat().st_size)
+    check_after(1, {14: 14})
+    check_after(2, {24: 24})
+
+
 def test_a_late_request_joins_two_bursts(spark, tmp_path):
     job, noon = new_job(spark, RequestRetries, tmp_path), datetime(2023, 3, 24, 12)
 

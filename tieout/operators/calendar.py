@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,11 @@ class Calendar:
         days = union_all(*(frame.select("as_of_date") for frame in frames)).distinct()
         return cls(row.as_of_date for row in days.collect())
 
+    def widened(self, weekdays: int) -> "Calendar":
+        """These dates, which must be weekdays, and so many weekdays to either side of each."""
+        steps = range(-weekdays, weekdays + 1)
+        return Calendar(np.busday_offset(day, step).item() for day in self.dates for step in steps)
+
     def as_array(self) -> Column:
         """All dates, as an array literal."""
         return F.lit([day.isoformat() for day in self.dates]).cast("array<date>")

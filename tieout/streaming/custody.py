@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tieout.errors import SplitFileError
 from tieout.functions.amounts import QUANTITY, total
 from tieout.functions.dates import is_weekday, next_business_day, weekday_number
-from tieout.operators.calendar import consecutive_runs
+from tieout.operators.calendar import consecutive_runs, with_calendar
 from tieout.operators.compare import POSITION, totals
 from tieout.operators.custody import own_account_positions
 from tieout.operators.joins import keep_listed, lookup
@@ -14,6 +14,7 @@ from tieout.operators.rows import union_all
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sinks.keyed import KeyedTable
 from tieout.sources.feeds import FUND, HOLDER, OMNIBUS, REGISTRY, read_records, with_file_identity
+from tieout.sources.tables import of_dates
 from tieout.streaming.job import UpsertJob
 from tieout.workspace import checkpointed
 
@@ -119,7 +120,11 @@ class LatestCustody(UpsertJob):
 
 
 class OwnAccountAlerts(UpsertJob):
-    """Keeps the own account's daily balances, and redraws the alerts of those that change."""
+    """Keeps the own account's daily balances, and redraws the alerts of those that change.
+
+    Whether a day belongs to an alert depends only on the two weekdays to either side. A batch thus
+    reads the balances that near to its own dates, and takes all other days from the stored alerts.
+    """
 
     layout = {
         "account": "string",
@@ -135,7 +140,8 @@ class OwnAccountAlerts(UpsertJob):
     @property
     def balances(self) -> KeyedTable:
         layout = {**dict.fromkeys(PARKED, "string"), "as_of_date": "date", "quantity": QUANTITY}
-        return KeyedTable(self.spark, f"{self.folder}/balances", layout, [*PARKED, "as_of_date"])
+        path, keys = f"{self.folder}/balances", [*PARKED, "as_of_date"]
+        return KeyedTable(self.spark, path, layout, keys, partition_by=["as_of_date"])
 
     def changes(self) -> DataFrame:
         omnibus = read_records(self.source.stream(OMNIBUS.table), OMNIBUS)
@@ -143,10 +149,21 @@ class OwnAccountAlerts(UpsertJob):
         return totals(own, self.balances.keys)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        changed = checkpointed(rows)
+        changed, calendar = with_calendar(rows)
         self.balances.upsert(changed, batch)
-        alerts = parking_alerts(keep_listed(self.balances.read(), changed, PARKED))
-        self.table.upsert(alerts, batch, removed=keep_listed(self.table.read(), changed, PARKED))
+        near = calendar.widened(2)
+        balances = keep_listed(of_dates(self.balances.read(), near.dates), changed, PARKED)
+
+        span = F.filter(F.sequence("start_date", "last_date"), is_weekday)
+        overlapping = self.table.read().where(F.arrays_overlap(span, near.as_array()))
+        revised = keep_listed(overlapping, changed, PARKED)
+        # Of an alert's farther days, only the last can end a run and so show its quantity.
+        farther = revised.select(
+            *PARKED,
+            F.explode(F.array_except(span, near.as_array())).alias("as_of_date"),
+            F.col("last_quantity").alias("quantity"),
+        )
+        self.table.upsert(parking_alerts(union_all(balances, farther)), batch, removed=revised)
 
 
 def parking_alerts(balances: DataFrame) -> DataFrame:
