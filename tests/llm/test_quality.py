@@ -1,10 +1,12 @@
 """The ordinal quality model: its fit, and its accuracy on labels that it has not seen."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import clashes_survive, documents, plan_of, table, with_clashes
+from tests.llm.support import clashes_survive, documents, plan_of, prose, table, with_clashes
 from tieout.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from tieout.llm.quality import grade_documents, train_quality_model
 from tieout.llm.queries import graded_by_labels, read_table
@@ -37,6 +39,20 @@ def test_held_out_junk_goes_and_clean_documents_stay(spark, sample_dir):
     assert means == sorted(means)
 
 
+def test_a_few_ratings_catch_unseen_inflections_of_a_telling_word(spark):
+    rng = random.Random(0)
+
+    def text(is_rude):
+        # Made up for the test: an insult that never has the same ending twice.
+        insults = [f"grobl{rng.randrange(10**9)}" for _ in range(3 * is_rude)]
+        return " ".join(prose(rng, rng.randrange(100, 300)) + insults)
+
+    docs = documents(spark, [(at, text(at % 8 == 0)) for at in range(1000)])
+    rated = ratings(spark, [(at, int(at % 8 > 0)) for at in range(200)])
+    graded = grade_documents(docs, train_quality_model(docs, rated, 2), 1, 0.5)
+    assert all(row.kept == (row.doc_id % 8 > 0) for row in graded.collect())
+
+
 def test_odd_rows_and_ratings(spark):
     good, bad = "A plain sentence, with words in it.", "BUY!! NOW!! $$$ BUY!! NOW!!"
     rows = [(at, good if at % 2 else bad) for at in range(40)]

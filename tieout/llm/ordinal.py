@@ -6,11 +6,15 @@ sigmoid(score - thresholds[k - 1]), the thresholds ascending.
 
 from collections import deque
 from collections.abc import Callable, Sequence
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 
 REMEMBERED_STEPS = 6
+# The log likelihood ratio at which a difference between two grades is as likely real as chance.
+EVEN_EVIDENCE = 6.0
+IDLE_SPREAD = 0.3
 
 
 class SparseRows(NamedTuple):
@@ -48,7 +52,7 @@ def fit_ordinal(
     2012), so a few telling words can outweigh many idle ones. One made-up row without features
     per grade keeps the thresholds finite when a grade has no examples.
     """
-    spreads = _rate_spreads(examples, grades, dimension) ** 2
+    spreads = _weight_spreads(examples, grades, dimension)
     used = np.flatnonzero(spreads)
     anchors = SparseRows(np.arange(grades + 1), np.zeros(grades, np.int32), np.zeros(grades))
     examples = [*examples, (anchors, np.arange(grades))]
@@ -83,21 +87,28 @@ def fit_ordinal(
     return model._replace(weights=model.weights.astype(np.float32))
 
 
-def _rate_spreads(
+def _weight_spreads(
     examples: Sequence[tuple[SparseRows, np.ndarray]], grades: int, dimension: int
 ) -> np.ndarray:
-    """Per feature, the widest smoothed log ratio between its rates in two grades.
+    """Per feature, the scale of its weight's prior; 0 if fewer than two rows have the feature.
 
-    It is 0 for a feature that fewer than two rows have.
+    It grows with the squared log ratio between the feature's rates in two grades, as far as that
+    is more than chance. Among a million features, many rare ones fall in one grade by accident.
     """
-    seen, sizes = np.zeros((grades, dimension), np.float32), np.zeros((grades, 1), np.float32)
+    seen, sizes = np.zeros((grades, dimension), np.float32), np.zeros(grades)
     for rows, grade in examples:
         cells = np.repeat(grade, np.diff(rows.bounds)) * dimension + rows.columns
         np.add.at(seen.reshape(-1), cells, np.float32(1))
-        sizes[:, 0] += np.bincount(grade, minlength=grades)
-    totals = seen.sum(axis=0)
-    surprise = np.log1p(seen) - np.log1p(totals * sizes / max(sizes.sum(), 1))
-    return np.ptp(surprise, axis=0) * (totals > 1)
+        sizes += np.bincount(grade, minlength=grades)
+    used, spreads = np.flatnonzero(seen.sum(axis=0) > 1), np.zeros(dimension)
+    for pair in map(list, combinations(np.flatnonzero(sizes), 2)):
+        found, shares = seen[np.ix_(pair, used)], sizes[pair, None] / sizes[pair].sum()
+        expected = shares * np.maximum(found.sum(axis=0), 1)
+        evidence = np.sum(found * np.log(np.maximum(found, 1) / expected), axis=0)
+        log_ratio = np.ptp(np.log(found / shares + 2), axis=0)
+        spreads[used] = np.maximum(spreads[used], log_ratio**2 * _sigmoid(evidence - EVEN_EVIDENCE))
+    spreads[used] += IDLE_SPREAD
+    return spreads
 
 
 def _minimise(

@@ -17,6 +17,7 @@ FEATURE_BITS = 20
 MAX_EXAMPLES = 12_000
 PENALTY = 0.3
 ITERATIONS = 40
+STEM_BYTES = (4, 5, 6)
 
 CHARACTER_CLASSES = (
     string.ascii_lowercase,
@@ -112,38 +113,51 @@ def grade_documents(
 
 
 def text_features(texts: list[bytes]) -> SparseRows:
-    """Each text's bare words, word shapes and degree of repetition.
+    """Each text's bare words, their stems, word shapes and degree of repetition.
 
-    A word or shape counts with the square root of its share of the text, so that length does not
-    move the score. A shape is the classes of a word's first two and last two bytes.
+    A word, stem or shape counts with the square root of its share of the text, so that length does
+    not move the score. A stem is a word's first few bytes, and carries what is learnt about a word
+    over to its unseen inflections. A shape is the classes of a word's first two and last two bytes.
     """
     bare, written = Words(texts, BARE_WORDS), Words(texts)
-    reserved = SHAPES + REPETITION_DEGREES
-    hashed = ((bare.hashes() >> 32) * ((1 << FEATURE_BITS) - reserved) >> 32).view(np.int64)
-    word_keys, word_values = _root_shares(hashed + reserved, bare.counts)
+    word_keys, word_values = _root_shares(_hashed_features(bare.hashes()), bare.counts)
+    stems = [
+        _root_shares(_hashed_features(hashes), bare.counts, words)
+        for words, hashes in map(bare.stems, STEM_BYTES)
+    ]
 
     classes = np.frombuffer(written.data.translate(_class_table()), np.uint8)
     shapes = np.zeros(len(written.starts), np.int64)
     for at in (written.starts, written.starts + 1, written.ends - 2, written.ends - 1):
         shapes = shapes << 3 | classes[at]
-    shape_keys, shape_values = _root_shares(shapes, written.counts)
 
     distinct = np.bincount(word_keys >> FEATURE_BITS, minlength=len(texts))
     degree = np.minimum(np.log2((bare.counts + 1) / (distinct + 1)), REPETITION_DEGREES - 1)
     first_keys = np.arange(len(texts) + 1) << FEATURE_BITS
-    keys = np.r_[word_keys, shape_keys, first_keys[:-1] + SHAPES + degree.astype(np.int64)]
-    values = np.r_[word_values, shape_values, np.ones(len(texts))].astype(np.float32)
+    repetition = first_keys[:-1] + SHAPES + degree.astype(np.int64), np.ones(len(texts), np.float32)
+    kinds = (word_keys, word_values), *stems, _root_shares(shapes, written.counts), repetition
+    keys, values = map(np.concatenate, zip(*kinds, strict=True))
     order = np.argsort(keys, kind="stable")
     columns = (keys[order] & (1 << FEATURE_BITS) - 1).astype(np.int32)
     return SparseRows(np.searchsorted(keys[order], first_keys), columns, values[order])
 
 
-def _root_shares(features: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys of text and feature, and the root of the feature's share of that text."""
-    keys = np.sort(np.repeat(np.arange(len(counts)) << FEATURE_BITS, counts) | features)
+def _hashed_features(hashes: np.ndarray) -> np.ndarray:
+    reserved = SHAPES + REPETITION_DEGREES
+    return ((hashes >> 32) * ((1 << FEATURE_BITS) - reserved) >> 32).view(np.int64) + reserved
+
+
+def _root_shares(
+    features: np.ndarray, counts: np.ndarray, words: np.ndarray | slice = slice(None)
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of text and feature, and the root of the feature's share of that text.
+
+    The texts have ``counts`` words, and ``words`` are those among them that have the features.
+    """
+    keys = np.sort(np.repeat(np.arange(len(counts)) << FEATURE_BITS, counts)[words] | features)
     firsts = np.flatnonzero(run_starts(keys))
     shares = np.diff(firsts, append=len(keys)) / counts[keys[firsts] >> FEATURE_BITS]
-    return keys[firsts], np.sqrt(shares)
+    return keys[firsts], np.sqrt(shares, dtype=np.float32)
 
 
 def _class_table() -> bytes:

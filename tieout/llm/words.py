@@ -34,25 +34,31 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, over all its bytes."""
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-
-        def chunk_hashes(at: np.ndarray, ends: np.ndarray) -> np.ndarray:
-            left = (ends - at).view(np.uint64)
-            return mix(mix(eights[at] << (64 - 8 * np.minimum(left, 8))) + left)
-
-        hashes = chunk_hashes(self.starts, self.ends)
+        hashes = self._chunk_hashes(self.starts, self.ends)
         long = np.flatnonzero(self.ends - self.starts > 8)
         owner, chunk = ragged((self.ends[long] - self.starts[long] - 1) // 8)
         word = long[owner]
-        np.add.at(hashes, word, chunk_hashes(self.starts[word] + 8 * (chunk + 1), self.ends[word]))
+        later = self._chunk_hashes(self.starts[word] + 8 * (chunk + 1), self.ends[word])
+        np.add.at(hashes, word, later)
         return hashes
 
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words that have at least ``size`` bytes, up to 8, and a hash of those first bytes."""
+        long = np.flatnonzero(self.ends - self.starts >= size)
+        return long, mix(self._chunk_hashes(self.starts[long], self.starts[long] + size))
+
     def symbols(self) -> np.ndarray:
         """The words numbered from 0, equal numbers for exactly the equal words."""
         words_and_gaps = cut_bytes(self.data, np.append(self.edges, len(self.data)))
         words = words_and_gaps.take(np.arange(0, len(self.edges), 2))
         return pc.dictionary_encode(words).indices.to_numpy().astype(np.int64)
 
+    def _chunk_hashes(self, at: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A hash of up to eight bytes from each offset, and of how many are left to its end."""
+        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+        left = (ends - at).view(np.uint64)
+        return mix(mix(eights[at] << (64 - 8 * np.minimum(left, 8))) + left)
+
 
 def cut_bytes(data: bytes, cuts: np.ndarray) -> pa.LargeBinaryArray:
     """The stretches of ``data`` between consecutive cuts, without a copy."""
