@@ -1,6 +1,9 @@
 """Proportionately fair mixing of sources."""
 
+import random
 from collections import Counter
+from fractions import Fraction
+from math import ceil, floor
 
 import pyarrow as pa
 import pytest
@@ -9,7 +12,8 @@ from hypothesis import strategies as st
 
 from tests.llm.support import DOCUMENTS, clashes_survive, table, with_clashes
 from tests.support import bag
-from tieout.llm.mixing import earliest_deadline_first, mix_sources, mixture, tempered_weights
+from tieout.llm.mixing import mix_sources, mixture, tempered_weights
+from tieout.llm.pfair import Shares, earliest_deadline_first, fair_schedule
 
 
 def sourced(spark, rows):
@@ -26,10 +30,38 @@ def largest_lag(order, weights):
 
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
 def test_no_source_is_ever_a_block_off_its_share(shares):
-    slots = earliest_deadline_first(shares)
-    order = [source for _, source in sorted((at, n) for n, own in enumerate(slots) for at in own)]
-    assert [len(own) for own in slots] == shares
-    assert largest_lag(order * 2, dict(enumerate(shares))) < 1
+    turns = earliest_deadline_first(Shares(shares), [0] * len(shares), range(2 * sum(shares)))
+    order = [number for _, number, *_ in turns]
+    assert Counter(order[: sum(shares)]) == dict(enumerate(shares))
+    assert largest_lag(order, dict(enumerate(shares))) < 1
+
+
+def plain_schedule(weights, slots):
+    exact = [Fraction(str(weight)) for weight in weights]
+    gaps, taken = [sum(exact) / weight for weight in exact], [0] * len(weights)
+    for slot in range(slots):
+        times = [(ceil((taken[n] + 1) * g), n, floor(taken[n] * g)) for n, g in enumerate(gaps)]
+        deadline, number, release = min(time for time in times if time[2] <= slot)
+        yield slot, number, taken[number], release, deadline
+        taken[number] += 1
+
+
+@pytest.mark.parametrize("stretch_slots", [1, 7, 100])
+@pytest.mark.parametrize("sources", [1, 5, 40])
+def test_stretches_give_exactly_the_sequential_order(spark, sources, stretch_slots):
+    rng = random.Random(stretch_slots)
+    weights = [rng.choice([1, 3, 1000 ** rng.random()]) for _ in range(sources)]
+    schedule = fair_schedule(spark, Shares(weights), 1234, stretch_slots)
+    assert bag(schedule) == bag(plain_schedule(weights, 1234))
+
+
+def test_a_long_mixture_meets_every_quota_even_of_one_row(spark):
+    source = "CASE WHEN id = 0 THEN 'rare' WHEN id % 3 = 0 THEN 'small' ELSE 'large' END AS source"
+    docs = spark.range(200_000).selectExpr("id AS doc_id", "'t' AS text", source)
+    quotas = {"large": 100_003, "small": 60_001, "rare": 1}
+    mixed = mixture(docs, quotas, max_rows=sum(quotas.values()))
+    order = mixed.toArrow()["source"].to_pylist()
+    assert Counter(order) == quotas and largest_lag(order, quotas) < 1
 
 
 @pytest.mark.usefixtures("many_partitions")

@@ -1,24 +1,19 @@
 """Interleave sources so that every stretch from the start holds them in their target shares.
 
-This is proportionate fairness (Baruah et al., Algorithmica 1996). Block j of a source with share
-w may not come before slot floor(j / w) and must come before ceil((j + 1) / w); the released block
-with the earliest deadline goes first. At every point, each source is then less than one block from
-its share. The order repeats with a period, so only one period is worked out; every row finds its
-own slot from its rank in its source.
+Each row finds its block from its rank in its source, and the block its slot in `fair_schedule`.
+At every point of the mixture, each source is less than one block from its exact share.
 """
 
-import heapq
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
-from math import floor, lcm
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.llm.frames import carrying, with_results
+from tieout.llm.frames import carrying, stored, with_results
+from tieout.llm.pfair import Shares, fair_schedule
+from tieout.operators.joins import lookup
 
-MAX_PERIOD = 1 << 16
 MAX_SOURCES = 10_000
 
 Source = str | None
@@ -39,45 +34,43 @@ def mix_sources(
     mixture ends where the first source cannot fill its next block, or at ``max_rows``. The rows up
     to there are selected and have the positions from 0 without gaps; no row is used twice.
 
-    Null is a source like any other. A source without weight is not selected and has no times, and
-    the weight of a source without rows is ignored. Shares that need a period above `MAX_PERIOD`
-    are rounded down to that resolution. Tied and repeated rows get a position each.
+    Null is a source like any other. A source without weight is not selected, and the weight of a
+    source without rows is ignored. Weights are never rounded. Only selected rows have times and a
+    position; tied and repeated rows get a position each.
     """
     if block_rows < 1 or any(weight < 0 for weight in weights.values()):
         raise ValueError("blocks need a row, and weights must not be negative")
-    sizes = source_sizes(rows, source_column)
-    shares = _period_shares({source: weights.get(source, 0) for source in sizes})
-    slots = dict(zip(shares, earliest_deadline_first(list(shares.values())), strict=True))
-    period = sum(shares.values())
-
-    def slot_of(source: Source, block: int) -> int:
-        return block // shares[source] * period + slots[source][block % shares[source]]
-
-    end = min((slot_of(source, sizes[source] // block_rows) for source in shares), default=0)
-    end = end if max_rows is None else min(end, max_rows // block_rows)
-    turns = [(at, *turn) for at, source in enumerate(shares) for turn in enumerate(slots[source])]
-    sources = [(source, at, share) for at, (source, share) in enumerate(shares.items())]
-    sources = _small_table(rows, sources, listed=pa.string(), number=pa.int32(), share=pa.int64())
-    turns = _small_table(rows, turns, number=pa.int32(), turn=pa.int32(), slot=pa.int32())
+    spark, sizes = rows.sparkSession, source_sizes(rows, source_column)
+    stock = {source: size // block_rows for source, size in sizes.items() if weights.get(source)}
+    shares = Shares([weights[source] for source in stock])
+    slots = min([sum(stock.values()), *map(shares.deadline, range(len(stock)), stock.values())])
+    slots = slots if max_rows is None else min(slots, max_rows // block_rows)
+
+    sources = pa.table(
+        {
+            "number": pa.array(range(len(stock)), pa.int64()),
+            "name": pa.array(list(stock), pa.string()),
+            "stock": pa.array(stock.values(), pa.int64()),
+        }
+    )
+    sources = F.broadcast(spark.createDataFrame(sources))
+    schedule = stored(fair_schedule(spark, shares, slots).join(sources, "number"), "schedule")
+    (end,) = schedule.where("block >= stock").selectExpr(f"ifnull(min(slot), {slots})").first()
+    served = schedule.where(F.col("slot") < end).withColumn("source", F.struct("name"))
 
     drawn = carrying(
-        rows, source=F.col(source_column).cast("string"), draw=F.xxhash64(F.lit(seed), *shuffle_by)
-    )
-    timed = (
-        _ranked(drawn)
-        .join(sources, F.col("source").eqNullSafe(F.col("listed")), "left")
-        .withColumn("block", F.expr(f"rank DIV {block_rows}"))
-        .withColumn("turn", F.expr("CAST(block % share AS INT)"))
-        .join(turns, ["number", "turn"], "left")
-        .withColumn("slot", F.expr(f"block DIV share * {period} + slot"))
+        rows,
+        source=F.struct(F.col(source_column).cast("string").alias("name")),
+        draw=F.xxhash64(F.lit(seed), *shuffle_by),
     )
+    blocks = _ranked(drawn).withColumn("block", F.expr(f"rank DIV {block_rows}"))
     return with_results(
-        timed,
+        lookup(blocks, served, ["source", "block"]),
         block="block",
-        release=F.expr(f"block * {period} DIV share"),
-        deadline=F.expr(f"((block + 1) * {period} + share - 1) DIV share"),
-        position=F.expr(f"IF(slot < {end}, slot * {block_rows} + rank % {block_rows}, NULL)"),
-        selected=F.expr(f"ifnull(slot < {end}, false)"),
+        release="release",
+        deadline="deadline",
+        position=F.expr(f"slot * {block_rows} + rank % {block_rows}"),
+        selected=F.isnotnull("slot"),
     )
 
 
@@ -119,31 +112,6 @@ def source_sizes(rows: DataFrame, source_column: str = "source") -> dict[Source,
     return sizes
 
 
-def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
-    """The slots of each source in one period, in which it has so many blocks as its share."""
-    period = sum(shares)
-    slots = [[] for _ in shares]
-    unreleased, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, source = heapq.heappop(unreleased)
-            deadline = -(-(len(slots[source]) + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(unreleased, (len(slots[source]) * period // shares[source], source))
-    return slots
-
-
-def _period_shares(weights: Mapping[Source, float]) -> dict[Source, int]:
-    """Each source's blocks per period, for the sources that have any."""
-    exact = {source: Fraction(str(weight)) for source, weight in weights.items() if weight}
-    total = sum(exact.values())
-    period = min(lcm(*((weight / total).denominator for weight in exact.values())), MAX_PERIOD)
-    shares = {source: floor(weight / total * period) for source, weight in exact.items()}
-    return {source: share for source, share in shares.items() if share}
-
-
 def _ranked(drawn: DataFrame) -> DataFrame:
     """Add each row's ``rank`` by ``draw`` in its source, from 0.
 
@@ -158,9 +126,3 @@ def _ranked(drawn: DataFrame) -> DataFrame:
     in_range = F.row_number().over(Window.partitionBy("range").orderBy("draw"))
     ranked = drawn.withColumn("in_range", in_range).join(carries, "range")
     return ranked.selectExpr("row", "source", "before + in_range - 1 AS rank")
-
-
-def _small_table(like: DataFrame, rows: list[tuple], **types: pa.DataType) -> DataFrame:
-    """Rows bounded by `MAX_PERIOD`, as a table to broadcast."""
-    columns = [pa.array([row[at] for row in rows], kind) for at, kind in enumerate(types.values())]
-    return F.broadcast(like.sparkSession.createDataFrame(pa.table(columns, names=list(types))))
