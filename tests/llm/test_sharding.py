@@ -3,6 +3,7 @@
 import random
 from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import clashes_survive, documents, run_sql, uses_python, with_clashes
@@ -40,6 +41,15 @@ def test_a_huge_text_leaves_shards_empty_and_files_keep_the_order(spark, tmp_pat
     assert ids == {"shard=0": [0, 1], "shard=2": [2], "shard=4": [3]}
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_several_tasks_write_one_shard_and_file_names_keep_the_order(spark, tmp_path):
+    docs = documents(spark, [(at * 7 % 500, "text") for at in range(500)])
+    write_shards(sharded(docs, 2), str(tmp_path / "out"))
+    files = sorted(tmp_path.glob("out/shard=*/*.parquet"))
+    ids = [pq.read_table(file)["doc_id"].to_pylist() for file in files]
+    assert sum(ids, []) == list(range(500)) and max(map(len, ids)) < 125
+
+
 def test_an_empty_table(spark):
     assert sharded(documents(spark, []), 4).collect() == []
 

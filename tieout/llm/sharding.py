@@ -54,8 +54,12 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, order: Sequence[st
 
 
 def write_shards(sharded: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Write the rows of `assign_shards` to a new folder, one file per shard, in slot order."""
-    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
+    """Write the rows of `assign_shards` to a new folder, with a subfolder per shard.
+
+    A shard's files, taken by name, hold its rows in slot order. Tasks write ranges of slots, so a
+    few large shards still use the whole cluster.
+    """
+    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").format(file_format).save(path)
 
 
