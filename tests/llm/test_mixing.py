@@ -1,6 +1,7 @@
 """Proportionately fair mixing of sources."""
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from math import ceil, floor
@@ -88,6 +89,13 @@ def test_the_order_does_not_depend_on_partitioning(spark):
     assert len(ordered[0]) == 3 and largest_lag([row.source for row in ordered], weights) < 1
 
 
+def test_the_rows_are_shuffled_only_once(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    mix_sources(sourced(spark, [(1, "t", "a"), (2, "u", "a")]), {"a": 1}).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("row#" in columns for columns in shuffled) == 1
+
+
 def test_tempering_asks_no_source_for_more_than_it_has():
     sizes = {"huge": 9000, "large": 4000, "tiny": 1}
     assert tempered_weights(sizes, 0.5, 0.5) == {"tiny": 1, "large": 2600, "huge": 3900}

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from tieout.llm.frames import carrying, stored, with_results
 from tieout.llm.pfair import Shares, fair_schedule
 from tieout.operators.joins import lookup
+from tieout.operators.rows import union_all
 
 MAX_SOURCES = 10_000
+DRAW = ["draw", "source"]
 
 Source = str | None
 
@@ -63,14 +65,17 @@ def mix_sources(
         source=F.struct(F.col(source_column).cast("string").alias("name")),
         draw=F.xxhash64(F.lit(seed), *shuffle_by),
     )
-    blocks = _ranked(drawn).withColumn("block", F.expr(f"rank DIV {block_rows}"))
+    blocks = _ranked(drawn.drop("row")).withColumn("block", F.expr(f"rank DIV {block_rows}"))
+    position = F.expr(f"slot * {block_rows} + rank % {block_rows} AS position")
+    place = F.struct("block", "release", "deadline", position).alias("place")
+    places = lookup(blocks, served, ["source", "block"]).select(*DRAW, place)
     return with_results(
-        lookup(blocks, served, ["source", "block"]),
-        block="block",
-        release="release",
-        deadline="deadline",
-        position=F.expr(f"slot * {block_rows} + rank % {block_rows}"),
-        selected=F.isnotnull("slot"),
+        _handed_out(drawn, places),
+        block="place.block",
+        release="place.release",
+        deadline="place.deadline",
+        position="place.position",
+        selected=F.isnotnull("place.position"),
     )
 
 
@@ -125,4 +130,15 @@ def _ranked(drawn: DataFrame) -> DataFrame:
     carries = drawn.groupBy("range").count().select("range", before.alias("before"))
     in_range = F.row_number().over(Window.partitionBy("range").orderBy("draw"))
     ranked = drawn.withColumn("in_range", in_range).join(carries, "range")
-    return ranked.selectExpr("row", "source", "before + in_range - 1 AS rank")
+    return ranked.selectExpr(*DRAW, "before + in_range - 1 AS rank")
+
+
+def _handed_out(drawn: DataFrame, places: DataFrame) -> DataFrame:
+    """Give each row one ``place`` of its draw, of which there are as many as rows.
+
+    Numbering tied rows and then joining would shuffle the texts twice; stacked, they move once.
+    """
+    both = union_all(drawn, places).repartition(*DRAW)
+    copy = F.row_number().over(Window.partitionBy(*DRAW, F.isnull("row")).orderBy("draw"))
+    place = F.first("place", ignorenulls=True).over(Window.partitionBy(*DRAW, "copy"))
+    return both.withColumn("copy", copy).withColumn("place", place).where("row IS NOT NULL")
