@@ -15,7 +15,7 @@ from tieout.operators.compare import (
     breaks_only,
     reconcile,
 )
-from tieout.operators.joins import keep_listed, lookup_table
+from tieout.operators.joins import keep_listed, lookup, lookup_table, sieve
 from tieout.operators.rows import union_all
 from tieout.rules import Rules
 from tieout.sources.feeds import (
@@ -123,11 +123,19 @@ class Ledgers:
         """Clients with their tax ids and flags."""
         return holders.client_directory(self.table("book_clients"), self.persons, self.rules)
 
+    @cached_property
+    def owners(self) -> DataFrame:
+        """The persons whose positions are reconciled."""
+        return book.exclude_clients(self.persons, self.table("excluded_clients"))
+
+    @cached_property
+    def scoped_securities(self) -> DataFrame:
+        """The securities whose positions are reconciled."""
+        return book.securities_in_scope(self.securities, self.live, self.rules)
+
     def in_scope(self, positions: DataFrame) -> DataFrame:
         """Apply the scope rules to lots, or sums of lots, and identify holder and instrument."""
-        owners = book.exclude_clients(self.persons, self.table("excluded_clients"))
-        securities = book.securities_in_scope(self.securities, self.live, self.rules)
-        return book.identify_positions(positions, owners, securities)
+        return book.identify_positions(positions, self.owners, self.scoped_securities)
 
     @cached_property
     def book_positions(self) -> DataFrame:
@@ -137,14 +145,14 @@ class Ledgers:
     @cached_property
     def book_side(self) -> DataFrame:
         """The positions in scope without their long texts: the book side of every comparison."""
-        return self.book_positions.selectExpr(
-            *POSITION_DAY,
-            "client_id",
-            "security_id",
-            "maturity_date",
-            "quantity",
-            "description IS NOT NULL AS has_description",
+        owners = lookup_table(self.owners.select("client_id", "tax_id"))
+        securities = self.scoped_securities.selectExpr(
+            "security_id", "instrument_code", "description IS NOT NULL AS has_description"
         )
+        sums = book.sum_book_lots(self.history)
+        details = "client_id", "security_id", "maturity_date", "quantity", "has_description"
+        positions = book.identify_positions(sums, owners, securities, owners_last=True)
+        return positions.select(*POSITION_DAY, *details)
 
     # The custodian's files
 
@@ -208,6 +216,14 @@ class Ledgers:
         positions = custody.exclude_fund_shares(self.fund_positions, self.rules)
         return custody.attach_fund_identity(positions, identities)
 
+    @cached_property
+    def fund_side(self) -> DataFrame:
+        """`fund_holdings` without names and terms: the custody side of the funds' comparison."""
+        identities = lookup_table(self.fund_identities.select(*custody.FUND_NAME_DAY, "tax_id"))
+        positions = custody.exclude_fund_shares(self.fund_positions, self.rules)
+        identified = custody.attach_fund_identity(positions, identities, ["tax_id"])
+        return identified.select(*POSITION_DAY, "quantity")
+
     @cached_property
     def managed_holdings(self) -> DataFrame:
         """The holders' records, fund shares aside."""
@@ -240,8 +256,8 @@ class Ledgers:
     @cached_property
     def by_fund(self) -> DataFrame:
         """The fund feed against the books of the funds that it reports."""
-        reported = custody.restrict_to_custody_funds(self.book_side, self.fund_holdings)
-        return reconcile(self.fund_holdings, reported, POSITION_DAY)
+        reported = custody.restrict_to_custody_funds(self.book_side, self.fund_side)
+        return reconcile(self.fund_side, reported, POSITION_DAY)
 
     @cached_property
     def by_managed(self) -> DataFrame:
@@ -307,19 +323,31 @@ class Ledgers:
         """The positions on which the holder feed and the whole book differ."""
         return breaks_only(self.by_managed)
 
+    @cached_property
+    def portfolio_differences(self) -> DataFrame:
+        """`managed_differences` without the holders that are funds and nothing else.
+
+        The holder feed never lists a fund, so each of its positions would count as a difference
+        and be labelled, only to be dropped.
+        """
+        funds = lookup_table(holders.fund_only_holders(self.persons, self.directory))
+        sides = self.managed_holdings, self.book_side
+        managed = (lookup(side, funds, ["tax_id"], "left_anti") for side in sides)
+        return breaks_only(reconcile(*managed, POSITION_DAY))
+
     @cached_property
     def managed_break_list(self) -> DataFrame:
-        """Those differences per client, without the funds, which the holder feed never lists."""
+        """The differences per client, without the funds, which the holder feed never lists."""
         enriched = holders.enrich_holders(self.managed_differences, self.holder_dimension)
         return holders.exclude_fund_clients(enriched)
 
     # The same dimensions for a few stored rows, built from only the input that concerns them
 
     def instruments_of(self, rows: DataFrame) -> DataFrame:
-        """`by_instrument` for the codes and dates of ``rows``."""
-        accounts = custody.account_positions(self.omnibus_positions, self.fund_holdings, self.rules)
-        sides = (keep_listed(side, rows, INSTRUMENT_DAY) for side in (accounts, self.book_side))
-        return instruments.compare_instruments(*sides)
+        """`by_instrument` for the codes and dates of ``rows``, and perhaps a few more."""
+        sides = self.account_positions, self.book_side
+        narrowed = (sieve(side, rows, INSTRUMENT_DAY) for side in sides)
+        return instruments.compare_instruments(*narrowed)
 
     def clients_of(self, rows: DataFrame) -> DataFrame:
         """The holding clients and the active funds of the tax ids and dates of ``rows``."""
@@ -327,7 +355,9 @@ class Ledgers:
 
     def holders_of(self, rows: DataFrame) -> DataFrame:
         """`holder_dimension` for the tax ids and dates of some breaks."""
-        feeds = self.holder_positions, self.fund_holdings
-        names = holders.custody_names(*(keep_listed(feed, rows, HOLDER_DAY) for feed in feeds))
+        # All of a fund's holdings bear the name of its one registry record for the day.
+        registered = sieve(self.fund_identities, rows, HOLDER_DAY)
+        funds = keep_listed(registered, self.fund_side, HOLDER_DAY)
+        names = holders.custody_names(sieve(self.holder_positions, rows, HOLDER_DAY), funds)
         pairs = holders.pair_listed_holders(rows, self.clients_of(rows), names)
         return holders.backfill_client_id(holders.keep_active_holders(pairs, self.directory))

@@ -45,11 +45,17 @@ def securities_in_scope(securities: DataFrame, live: DataFrame, rules: Rules) ->
     )
 
 
-def identify_positions(positions: DataFrame, owners: DataFrame, securities: DataFrame) -> DataFrame:
+def identify_positions(
+    positions: DataFrame, owners: DataFrame, securities: DataFrame, owners_last: bool = False
+) -> DataFrame:
     """Keep the positions of the given owners and securities, and add what is known of both.
 
     Scope is decided on the two dimensions, once per client and security instead of once per lot.
     Securities come last so that their descriptions never cross a shuffle with the positions.
+    Without descriptions, ``owners_last`` does the same for the tax ids.
     """
+    if owners_last:
+        coded = lookup(positions, securities, ["security_id"], "inner")
+        return lookup(coded, owners, ["client_id"], "inner")
     owned = lookup(positions, owners, ["client_id"], "inner")
     return lookup(owned, securities, ["security_id"], "inner")

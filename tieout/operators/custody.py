@@ -1,10 +1,12 @@
 """Scope and identity of the custodian's records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.compare import HOLDER_DAY
-from tieout.operators.joins import keep_listed, lookup
+from tieout.operators.joins import lookup, lookup_table, sieve
 from tieout.operators.rows import dedupe_first, union_sources
 from tieout.rules import Rules
 
@@ -42,12 +44,15 @@ def fund_identities(registry: DataFrame) -> DataFrame:
     return dedupe_first(dedupe_first(registry, HOLDER_DAY, LINE_ORDER), FUND_NAME_DAY, LINE_ORDER)
 
 
-def attach_fund_identity(positions: DataFrame, identities: DataFrame) -> DataFrame:
-    """Add ``tax_id`` and ``fund_name`` from that day's registry. Unregistered funds stay."""
-    funds = identities.select(*FUND_NAME_DAY, "tax_id", "fund_name")
+def attach_fund_identity(
+    positions: DataFrame, identities: DataFrame, columns: Sequence[str] = ("tax_id", "fund_name")
+) -> DataFrame:
+    """Add the ``columns`` of that day's registry. Unregistered funds stay."""
+    funds = identities.select(*FUND_NAME_DAY, *columns)
     return lookup(positions, funds, FUND_NAME_DAY)
 
 
 def restrict_to_custody_funds(book: DataFrame, fund_holdings: DataFrame) -> DataFrame:
     """The book positions of the funds for which the custodian reports anything that day."""
-    return keep_listed(book, fund_holdings, HOLDER_DAY)
+    reported = lookup_table(fund_holdings.select(*HOLDER_DAY).distinct())
+    return lookup(sieve(book, reported, HOLDER_DAY), reported, HOLDER_DAY, "left_semi")

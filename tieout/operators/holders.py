@@ -7,7 +7,7 @@ from tieout.functions.text import normalize_tax_id, trimmed
 from tieout.operators.calendar import Calendar
 from tieout.operators.compare import HOLDER_DAY
 from tieout.operators.instruments import FILE_ORDER
-from tieout.operators.joins import drop_listed, keep_listed, lookup
+from tieout.operators.joins import drop_listed, lookup, lookup_table, sieve
 from tieout.operators.rows import first_non_null, union_all, union_sources
 from tieout.rules import Rules
 
@@ -51,10 +51,10 @@ def holder_clients(holding: DataFrame, directory: DataFrame, calendar: Calendar)
 
 
 def clients_of(rows: DataFrame, book: DataFrame, directory: DataFrame) -> DataFrame:
-    """`holder_clients` for the tax ids and dates of ``rows`` only."""
+    """`holder_clients` for the tax ids and dates of ``rows``. Look up no others in it."""
     listed = rows.select(*HOLDER_DAY).distinct()
     funds = lookup(directory.where("is_fund"), listed, ["tax_id"], "inner")
-    return _flag_clients(keep_listed(book, rows, HOLDER_DAY), funds)
+    return _flag_clients(sieve(book, rows, HOLDER_DAY), funds)
 
 
 def _flag_clients(holding: DataFrame, funds: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def keep_active_holders(holders: DataFrame, directory: DataFrame) -> DataFrame:
         .groupBy("tax_id")
         .agg(F.min("client_id").alias("active_client_id"))
     )
-    return lookup(holders, active, ["tax_id"], "inner")
+    return lookup(holders, lookup_table(active), ["tax_id"], "inner")
 
 
 def backfill_client_id(active_holders: DataFrame) -> DataFrame:
@@ -105,11 +105,18 @@ def exclude_fund_clients(rows: DataFrame) -> DataFrame:
     return rows.where("is_fund IS NOT TRUE")
 
 
+def fund_only_holders(persons: DataFrame, directory: DataFrame) -> DataFrame:
+    """The tax ids whose persons are all active funds: `exclude_fund_clients` leaves them no row."""
+    funds = directory.where("is_fund")
+    others = drop_listed(sieve(persons, funds, ["tax_id"]), funds, ["client_id", "tax_id"])
+    return drop_listed(funds.select("tax_id").distinct(), others, ["tax_id"])
+
+
 def backfill_holder_name(rows: DataFrame, persons: DataFrame) -> DataFrame:
     """Fill a missing name from the books, for clients that hold a position that day."""
     names = persons.selectExpr("client_id", "holder_name AS book_name")
     return (
-        lookup(rows, names, ["client_id"])
+        lookup(rows, lookup_table(names), ["client_id"])
         .withColumn("holder_name", F.expr("coalesce(holder_name, IF(in_book, book_name, NULL))"))
         .drop("book_name")
     )

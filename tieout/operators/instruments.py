@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.text import clean_code, short_description, trimmed
 from tieout.operators.compare import INSTRUMENT_DAY, flag_one_sided, reconcile
-from tieout.operators.joins import lookup
+from tieout.operators.joins import lookup, lookup_table
 from tieout.operators.rows import dedupe_first, first_non_null
 from tieout.rules import Rules
 
@@ -59,7 +59,7 @@ def attach_master_type(rows: DataFrame, live: DataFrame) -> DataFrame:
     """Add the ``instrument_type`` of each code's lowest live security, null if it has none."""
     typed = live.select("instrument_code", "security_id", "instrument_type")
     first = dedupe_first(typed, ["instrument_code"], ["security_id"]).drop("security_id")
-    return lookup(rows, first, ["instrument_code"])
+    return lookup(rows, lookup_table(first), ["instrument_code"])
 
 
 def compare_instruments(custody: DataFrame, book: DataFrame) -> DataFrame:

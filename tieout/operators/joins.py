@@ -9,6 +9,7 @@ from tieout.workspace import measured
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 FIXED_FIELD_BYTES = 16
+SIEVE_WORDS = 2**20
 
 
 def lookup(
@@ -36,6 +37,24 @@ def lookup(
     )
 
 
+def sieve(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Without shuffling ``rows``: all those whose keys occur in ``listed``, and a few others.
+
+    The listed keys set bits in a table of bounded size, a Bloom filter, which is broadcast. Rows
+    with equal keys pass or fail together, so aggregates by those keys stay exact. More unlisted
+    keys pass as the list grows into tens of millions; a listed key is never lost.
+    """
+    widened = rows.select(*keys).union(listed.select(*keys)).schema
+    key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in widened))
+    word = F.pmod(F.shiftright(key_hash, 18), F.lit(SIEVE_WORDS))
+    places = (F.shiftright(key_hash, at).bitwiseAND(63).cast("int") for at in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = listed.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    passes = [word == F.col("sieve_word"), bits.bitwiseAND(F.col("sieve_bits")) == bits]
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def keep_listed(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``listed``."""
     return lookup(rows, listed.select(*keys).distinct(), keys, "left_semi")

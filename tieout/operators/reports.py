@@ -8,7 +8,7 @@ from tieout.operators.compare import HOLDER_DAY, INSTRUMENT_DAY
 from tieout.operators.custody import exclude_fund_shares, own_account_positions
 from tieout.operators.holders import backfill_holder_name, enrich_holders
 from tieout.operators.instruments import attach_master_type, attach_short_name, enrich_instruments
-from tieout.operators.joins import flag_listed, keep_listed, lookup
+from tieout.operators.joins import flag_listed, keep_listed, lookup, sieve
 from tieout.rules import Rules
 from tieout.sources.schemas import Layout
 
@@ -131,7 +131,8 @@ def missing_at_custodian(
 ) -> DataFrame:
     """Value the flagged book-only codes, once per held security. Don't sum across securities."""
     priced = attach_unit_price(attach_short_name(flagged, securities), securities)
-    return shape_report(keep_held_securities(priced, history), "missing_at_custodian")
+    lots = sieve(history, sieve(securities, flagged, ["instrument_code"]), ["security_id"])
+    return shape_report(keep_held_securities(priced, lots), "missing_at_custodian")
 
 
 def missing_in_book(custody_only: DataFrame, rules: Rules) -> DataFrame:

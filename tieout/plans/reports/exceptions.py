@@ -10,9 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.ledgers import Ledgers
 from tieout.operators import holders, instruments, reports
-from tieout.operators.compare import INSTRUMENT_DAY, POSITION_DAY, breaks_only, reconcile, totals
+from tieout.operators.compare import (
+    HOLDER_DAY,
+    INSTRUMENT_DAY,
+    POSITION_DAY,
+    breaks_only,
+    reconcile,
+    totals,
+)
 from tieout.operators.custody import restrict_to_custody_funds
-from tieout.operators.joins import lookup, lookup_table
+from tieout.operators.joins import lookup, lookup_table, sieve
 from tieout.operators.rows import union_all
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.workspace import in_parallel, staged
@@ -20,15 +27,16 @@ from tieout.workspace import in_parallel, staged
 # What the break lists and the dimensions all start from.
 HOLDER_INPUTS = ("book_side", "fund_holdings", "parsed_holders")
 PARSED_FEEDS = ("parsed_omnibus", "parsed_funds", "parsed_holders", "parsed_registry")
+BREAK_INPUTS = ("book_side", "directory", "parsed_funds", "fund_identities")
 ALL_INPUTS = ("book_side", "directory", *PARSED_FEEDS)
 
 
 def all_reports(ledgers: Ledgers) -> dict[str, DataFrame]:
     """The five reports by name, with each feed parsed and each exception labelled once."""
     rules = ledgers.rules
-    ledgers.stage(*ALL_INPUTS)
-    ledgers.stage("one_sided", "fund_break_list", "managed_differences")
-    funds, differences = ledgers.fund_break_list, ledgers.managed_differences
+    ledgers.stage(*ALL_INPUTS).stage("fund_identities").stage("fund_side")
+    ledgers.stage("one_sided", "fund_break_list", "portfolio_differences")
+    funds, differences = ledgers.fund_break_list, ledgers.portfolio_differences
     breaks = union_all(funds, differences)
     labels, terms = in_parallel(
         ledgers.spark,
@@ -36,9 +44,15 @@ def all_reports(ledgers: Ledgers) -> dict[str, DataFrame]:
         lambda: staged(ledgers.instruments_of(union_all(breaks, ledgers.one_sided)), "terms"),
     )
     described, managed = ledgers.described(terms), _without_funds(differences, labels)
-    flagged = reports.break_membership_flags(terms.where("book_only"), managed, funds)
+    fund_labels = sieve(labels, funds, HOLDER_DAY)
+    fund_terms = ledgers.described(sieve(terms, funds, INSTRUMENT_DAY))
+    book_only = terms.where("book_only")
+    unheld = sieve(differences, book_only, INSTRUMENT_DAY)
+    flagged = reports.break_membership_flags(
+        book_only, _without_funds(unheld, sieve(labels, unheld, HOLDER_DAY)), funds
+    )
     return {
-        "fund_breaks": reports.fund_breaks(funds, labels, described, rules),
+        "fund_breaks": reports.fund_breaks(funds, fund_labels, fund_terms, rules),
         "managed_breaks": reports.managed_breaks(
             managed, ledgers.persons, described, ledgers.live, rules
         ),
@@ -56,7 +70,7 @@ def _without_funds(differences: DataFrame, clients: DataFrame) -> DataFrame:
 
 def fund_breaks(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Quantity mismatches per fund and instrument, with fund and instrument details."""
-    ledgers = Ledgers.open(spark, data_dir, rules).stage("book_side", "fund_holdings", "directory")
+    ledgers = Ledgers.open(spark, data_dir, rules).stage(*BREAK_INPUTS).stage("fund_side")
     breaks = ledgers.stage("fund_break_list").fund_break_list
     described = ledgers.described(ledgers.instruments_of(breaks))
     return reports.fund_breaks(breaks, ledgers.holders_of(breaks), described, rules)
@@ -67,8 +81,8 @@ def managed_breaks(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
 
     A holder with several portfolios shows its whole quantities under each, so don't sum the rows.
     """
-    ledgers = Ledgers.open(spark, data_dir, rules).stage(*HOLDER_INPUTS, "directory")
-    differences = ledgers.stage("managed_differences").managed_differences
+    ledgers = Ledgers.open(spark, data_dir, rules).stage(*BREAK_INPUTS, "parsed_holders")
+    differences = ledgers.stage("portfolio_differences").portfolio_differences
     breaks = _without_funds(differences, ledgers.holders_of(differences))
     described = ledgers.described(ledgers.instruments_of(differences))
     return reports.managed_breaks(breaks, ledgers.persons, described, ledgers.live, rules)
