@@ -31,6 +31,13 @@ from tieout.sources.feeds import (
 from tieout.sources.tables import Source, TableFolder
 from tieout.workspace import in_parallel, staged
 
+PARSED_FEEDS = {
+    "parsed_omnibus": OMNIBUS,
+    "parsed_funds": FUND,
+    "parsed_holders": HOLDER,
+    "parsed_registry": REGISTRY,
+}
+
 
 class Ledgers:
     """Both sides of a reconciliation, for all business dates or for the given ones.
@@ -51,7 +58,11 @@ class Ledgers:
         self.rules = rules
         self.dates = dates
         self._tables = tables
-        self._staged: set[str] = set()
+        self._staged = {
+            name
+            for name, feed in PARSED_FEEDS.items()
+            if source.stores_parsed_feeds and feed.table not in tables
+        }
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, rules: Rules) -> "Ledgers":

@@ -17,7 +17,7 @@ from tieout.sources.feed_folder import FeedFile, Inbox, read_lines
 from tieout.sources.feeds import FEEDS, Feed, accepted, parse_lines, record_layout, rejected
 from tieout.sources.schemas import Layout, literal_table
 from tieout.sources.tables import Source, of_dates
-from tieout.workspace import checkpointed, in_parallel
+from tieout.workspace import checkpointed, in_parallel, staged
 
 ACCENTED_LETTER = "[À-ÿ]"
 
@@ -56,7 +56,8 @@ def ingest_feeds(
     def parse(feed: Feed) -> _Delivery:
         files = inbox.files(feed, dates, participants)
         lines = read_lines(spark, files, inbox.settings_of(feed).encoding)
-        return _Delivery(feed, files, lines, checkpointed(parse_lines(lines, inbox.named(feed))))
+        parsed = staged(parse_lines(lines, inbox.named(feed)), "parsed")
+        return _Delivery(feed, files, lines, parsed)
 
     deliveries = in_parallel(spark, *(partial(parse, feed) for feed in FEEDS))
     totals, *_ = in_parallel(
@@ -81,6 +82,8 @@ class TypedFeeds(Source):
     books: Source
     path: str
 
+    stores_parsed_feeds = True
+
     @property
     def spark(self) -> SparkSession:
         return self.books.spark

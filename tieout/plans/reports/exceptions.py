@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.ledgers import Ledgers
+from tieout.ledgers import PARSED_FEEDS, Ledgers
 from tieout.operators import holders, instruments, reports
 from tieout.operators.compare import (
     HOLDER_DAY,
@@ -26,7 +26,6 @@ from tieout.workspace import in_parallel, staged
 
 # What the break lists and the dimensions all start from.
 HOLDER_INPUTS = ("book_side", "fund_holdings", "parsed_holders")
-PARSED_FEEDS = ("parsed_omnibus", "parsed_funds", "parsed_holders", "parsed_registry")
 BREAK_INPUTS = ("book_side", "directory", "parsed_funds", "fund_identities")
 ALL_INPUTS = ("book_side", "directory", *PARSED_FEEDS)
 

@@ -17,6 +17,8 @@ class Source(Protocol):
     """Anything that can supply the input tables in their declared schemas."""
 
     spark: SparkSession
+    # Whether `parsed` only reads typed tables, so that a copy of its result would save no work.
+    stores_parsed_feeds: bool = False
 
     def read(self, table: str, dates: Sequence[date] | None = None) -> DataFrame:
         """A table, cut down to the given business dates if it is a dated one."""
