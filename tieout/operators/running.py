@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import or_zero
-from tieout.workspace import checkpointed
+from tieout.workspace import checkpointed, staged
 
 
 def running_sum(
@@ -38,9 +38,31 @@ def number_rows(
     """Number each group's rows from 1 without gaps. Ties are numbered consecutively."""
     # The tie-breaker lets a flood of equal rows span ranges. It is stored before it is shuffled
     # on, so that a retried task cannot hand out different values.
-    distinct = checkpointed(rows.withColumn("tie_breaker", F.monotonically_increasing_id()))
-    numbered = running_sum(distinct, groups, [*order, "tie_breaker"], **{name: F.expr("1L")})
-    return numbered.drop("tie_breaker")
+    distinct = staged(rows.withColumn("tie_breaker", F.monotonically_increasing_id()), "unsorted")
+    keys = [*groups, *order, "tie_breaker"]
+    in_order = distinct.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("tie_breaker")
+    places = {"range_no": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    ranges = staged(in_order.withColumns(places), "sorted")
+    return number_across_parts(ranges, groups, "range_no", name).drop("range_no")
+
+
+def number_across_parts(rows: DataFrame, groups: Sequence[str], part: str, name: str) -> DataFrame:
+    """Turn ``name``, consecutive within each part of a group, into the group's numbers from 1.
+
+    The rows are read twice and never shuffled: one offset per group and part is broadcast.
+    """
+    part_key = F.struct(*groups, part)
+    rows_before = F.sum("size").over(Window.partitionBy(*groups).orderBy(part)) - F.col("size")
+    offsets = (
+        rows.groupBy(*groups, part)
+        .agg(F.count("*").alias("size"), F.min(name).alias("first"))
+        .select(part_key.alias("part_key"), (rows_before + 1 - F.col("first")).alias("part_offset"))
+    )
+    return (
+        rows.join(F.broadcast(offsets), part_key == F.col("part_key"))
+        .withColumn(name, F.col(name) + F.col("part_offset"))
+        .drop("part_key", "part_offset")
+    )
 
 
 def _running(

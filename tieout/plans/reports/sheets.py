@@ -11,14 +11,14 @@ from tieout.plans.reports.daily import input_dates
 from tieout.plans.reports.exceptions import all_reports
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sinks.reports import read_report, sheet_rows, write_sheets
-from tieout.workspace import checkpointed, fresh_path, in_parallel
+from tieout.workspace import fresh_path, in_parallel
 
 
 def publish_sheets(ledgers: Ledgers, output_dir: str) -> DataFrame:
     """Replace all sheets of the ledgers' dates, and return the published rows."""
     rows, dates = in_parallel(
         ledgers.spark,
-        lambda: checkpointed(sheet_rows(all_reports(ledgers))),
+        lambda: sheet_rows(all_reports(ledgers)),
         lambda: ledgers.dates or input_dates(ledgers.source),
     )
     write_sheets(rows, output_dir, dates)
@@ -30,7 +30,7 @@ def publish_stored(
 ) -> None:
     """Replace all sheets of the dates from the stored reports, so that the two cannot differ."""
     reports = {name: read_report(spark, report_dir, name, dates) for name in REPORT_LAYOUTS}
-    write_sheets(checkpointed(sheet_rows(reports)), output_dir, dates)
+    write_sheets(sheet_rows(reports), output_dir, dates)
 
 
 def publish_report_sheets(

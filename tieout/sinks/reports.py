@@ -12,11 +12,11 @@ from tieout.functions.dates import date_stamp
 from tieout.functions.display import SEPARATOR, sheet_line
 from tieout.operators.reports import REPORT_LAYOUTS
 from tieout.operators.rows import union_all
-from tieout.operators.running import number_rows
+from tieout.operators.running import number_across_parts, number_rows
 from tieout.sinks.partitions import read_stored, replace_partitions
 from tieout.sources.schemas import Layout, conform_types, empty_table
 from tieout.sources.tables import of_dates
-from tieout.workspace import in_parallel
+from tieout.workspace import in_parallel, staged
 
 SHEET_ROWS: Layout = {"sheet": "string", "as_of_date": "date", "row_no": "bigint", "line": "string"}
 
@@ -110,8 +110,8 @@ def read_sheets(spark: SparkSession, root: str) -> DataFrame:
         .groupBy(*part, "record")
         .agg(F.expr("listagg(value, '\\n') WITHIN GROUP (ORDER BY place) AS line"))
     )
-    numbered = number_rows(records, ["sheet", "as_of_date"], ["part", "record"], "line_no")
-    below_header = numbered.withColumn("row_no", F.col("line_no") - 1).where("row_no > 0")
+    numbered = number_across_parts(staged(records), ["sheet", "as_of_date"], "part", "record")
+    below_header = numbered.withColumn("row_no", F.col("record") - 1).where("row_no > 0")
     return conform_types(below_header, SHEET_ROWS)
 
 
