@@ -1,6 +1,7 @@
 """Joins of a large table to a dimension that stay balanced when one key is hot."""
 
 from collections.abc import Sequence
+from operator import eq
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,21 +21,24 @@ def lookup(
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
     downstream relies on the join's partitioning. Neither holds when the dimension was just
     aggregated on the keys, or the result is grouped by them. Joining on a hash of the keys as
-    well gives the join a partitioning of its own, and a 64-bit sort prefix. A dimension that
-    Spark finds small is still broadcast.
+    well gives the join a partitioning of its own, and a 64-bit sort prefix. The hash stands only
+    in the condition: as a column, it would add eight incompressible bytes to every shuffled row.
+    A dimension that Spark finds small is still broadcast. ``how`` is an inner or a left join.
 
     Equal values of different types hash differently, so the keys are hashed in the type that
     Spark widens both sides to.
     """
-    key_hash = F.xxhash64(*keys)
+    aliases = {key: f"dimension_{key}" for key in keys}
+    own, other = [F.col(key) for key in keys], [F.col(aliases[key]) for key in keys]
     if any(rows.schema[key].dataType != dimension.schema[key].dataType for key in keys):
         widened = rows.select(*keys).union(dimension.select(*keys)).schema
-        key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in widened))
-    return (
-        rows.withColumn("key_hash", key_hash)
-        .join(dimension.withColumn("key_hash", key_hash), ["key_hash", *keys], how)
-        .drop("key_hash")
+        own = [F.col(key.name).cast(key.dataType) for key in widened]
+        other = [F.col(aliases[key.name]).cast(key.dataType) for key in widened]
+    matches = [F.xxhash64(*own) == F.xxhash64(*other), *map(eq, own, other)]
+    joined = rows.select(*keys, *(name for name in rows.columns if name not in keys)).join(
+        dimension.withColumnsRenamed(aliases), matches, how
     )
+    return joined.drop(*aliases.values())
 
 
 def sieve(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -51,4 +51,6 @@ def _overwrite(
     rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str, mode: str
 ) -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    if file_format == "parquet":
+        writer = writer.option("compression", "zstd")
     writer.partitionBy(*partition_by).format(file_format).save(path)

@@ -18,6 +18,9 @@ from tieout.errors import WorkspaceError
 
 Result = TypeVar("Result")
 
+# Only Spark reads these files, so they can use the delta encodings that some other readers lack.
+STAGE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder. Only a local session may use a temporary one."""
@@ -44,7 +47,7 @@ def staged(rows: DataFrame, label: str = "stage") -> DataFrame:
     """
     spark = rows.sparkSession
     path = fresh_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.options(**STAGE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
